@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumscope.plans import activity
 from forumscope.plans.normalize import PUBLISHED_COLUMNS
-from forumscope.plans.views import run_sql
 from forumscope.queries.sql import VIEWS
 from forumscope.sources.forum import Forum
 
@@ -56,8 +55,7 @@ def sql_over_view(spark: SparkSession, data: str, statement: str = CLOSURES_PER_
 
     The default statement counts each year's questions and how many of them were closed.
     """
-    forum = Forum(spark, data)
-    return run_sql(statement, typed_questions=forum.questions, forum_tags=forum.tags)
+    return Forum(spark, data).sql(statement)
 
 
 SQL_OVER_VIEW_SQL = f"""{VIEWS}

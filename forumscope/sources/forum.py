@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forumscope.plans.normalize import type_questions
+from forumscope.plans.views import run_sql
 from forumscope.sources.files import Folder, escape_glob
 
 QUESTION_FIELDS = (
@@ -50,6 +51,10 @@ class Forum:
         # A plain path would have to be a folder; a pattern may also match a single file.
         return reader.parquet(f"{escape_glob(self._folder.path)}/{{{name}.parquet}}")
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the views ``typed_questions`` and ``forum_tags``."""
+        return run_sql(statement, typed_questions=self.questions, forum_tags=self.tags)
+
     @property
     def questions(self) -> DataFrame:
         """The typed questions."""
