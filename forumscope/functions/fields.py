@@ -6,28 +6,37 @@ Each rule gives null for unreadable text, whatever the session's ANSI mode and t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted forms of a date (yyyy-MM-ddTHH:mm:ss, then anything) and of a score.
-TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+# The accepted form of a score.
 SCORE_PATTERN = r"\A *[+-]?\d+(?:\.\d+)? *\z"
-TIMESTAMP_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 
 # What exports write in place of the owner when the account is gone.
 MISSING_OWNERS = ("", "NA")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The date and time that ``text`` starts with, as written: zones and fractions are ignored."""
-    written = F.substring(text, 1, TIMESTAMP_LENGTH)
-    return F.when(text.rlike(TIMESTAMP_PATTERN), written.try_cast("timestamp_ntz"))
+def parse_timestamp(column: str) -> Column:
+    """The real ``yyyy-MM-ddTHH:mm:ss`` that a text starts with, as written; any suffix is ignored.
+
+    Spark's cast checks digits and calendar, but also takes looser forms like ``2014-3-9 1:02Z``.
+    None of those begins with a four-digit year, has the ``T`` in its place, fills 19 characters and
+    can then take a fraction. Testing that is several times faster than matching a pattern.
+    """
+    text = f"`{column}`"
+    return F.expr(
+        f"""CASE WHEN {text} BETWEEN '0001-' AND '9999-99'
+                  AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = 'T'
+            THEN try_cast(rpad({text}, 19, '?') || '.0' AS timestamp_ntz) END"""
+    )
 
 
-def parse_score(text: Column) -> Column:
-    """The plain decimal number in ``text``; exponents, ``NaN`` and trailing words are refused."""
+def parse_score(column: str) -> Column:
+    """The plain decimal number in a text; exponents, ``NaN`` and trailing words are refused."""
+    text = F.col(column)
     return F.when(text.rlike(SCORE_PATTERN), text.try_cast("double"))
 
 
-def asker(owner: Column) -> Column:
+def asker(column: str) -> Column:
     """The owner's id if it names an account, else null."""
+    owner = F.col(column)
     return F.when(~owner.isin(*MISSING_OWNERS), owner)
 
 

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 CONTROL_SPACES = r"\x09-\x0D"
 
 
-def tokenize(title: Column) -> Column:
+def tokenize(column: str) -> Column:
     """Lower-case a title and split it at every single white-space character.
 
     Punctuation stays attached, so ``c#`` and ``c++`` survive. Leading and repeated white space
     give empty tokens and trailing white space gives none, as with Spark ML's ``Tokenizer``.
     Unlike that transformer this compiles to generated code, and a null title has no tokens.
     """
-    is_blank = title.isNull() | title.rlike(rf"\A[ {CONTROL_SPACES}]+\z")
-    # Splitting at one plain character spares Spark from compiling a pattern for every row.
+    title = F.col(column)
+    # Splitting at a plain space spares Spark from compiling a pattern for every row, and nearly all
+    # titles have no other white space that would need replacing first.
+    is_plain = title.rlike(rf"\A *+[^{CONTROL_SPACES}]++\z")
+    is_blank = title.isNull() | title.rlike(rf"\A[ {CONTROL_SPACES}]++\z")
     spaced = F.regexp_replace(F.lower(title), f"[{CONTROL_SPACES}]", " ")
-    return F.when(is_blank, no_words()).otherwise(F.split(F.rtrim(spaced), " "))
+    return (
+        F.when(is_plain, F.split(F.rtrim(F.lower(title)), " "))
+        .when(is_blank, no_words())
+        .otherwise(F.split(F.rtrim(spaced), " "))
+    )
 
 
 def no_words() -> Column:

@@ -1,12 +1,13 @@
 """Operators over baskets: the items that share a key in a table of ``(key, item)`` rows.
 
 Nearly all baskets are short and are gathered by one shuffle. A key with very many rows, such as a
-placeholder id, is cut into pieces first, so no task holds more than a piece of it. Items are not
-null.
+placeholder id, is found first and kept as rows or cut into pieces, so that no task holds all of it.
+Items are not null.
 """
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -18,20 +19,69 @@ from forumscope.operators.lists import keep_listed
 from forumscope.sources.workspace import checkpoint
 
 
-def pair_counts(rows: DataFrame, key: str, item: str) -> DataFrame:
-    """``(a, b, n)``: how many baskets hold both of two different items, with ``a < b``.
+class Cooccurrence(NamedTuple):
+    """Baskets counted per pair ``(a, b, n)`` with ``a < b``, per item ``(item, n)``, and in all."""
 
-    Pairs exist only inside the task that counts them; what is shuffled is their partial counts.
+    pairs: DataFrame
+    items: DataFrame
+    total: int
+
+
+class Baskets:
+    """The different items of each key.
+
+    A basket of more than ``groupRows`` different items is wide. ``wide`` holds those baskets as
+    ``(key, item, size)`` rows, and is None if there are none.
     """
-    limit = GROUP_ROWS.of(rows)
-    ordinary, crowded = split_crowded(_keyed(rows, key, item), "key", limit)
-    baskets = ordinary.groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("position", "a"))
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    pairs = firsts.select("a", F.explode(later_items).alias("b"))
-    if crowded is not None:
-        pairs = pairs.unionByName(_pairs_by_piece(crowded.distinct(), limit))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
+
+    def __init__(self, rows: DataFrame, key: str, item: str):
+        self._limit = GROUP_ROWS.of(rows)
+        self._short, crowded = split_crowded(_keyed(rows, key, item), "key", self._limit)
+        self.wide: DataFrame | None = None
+        if crowded is not None:
+            members = checkpoint(_with_size(checkpoint(crowded.distinct()), F.count("*")))
+            is_wide = F.col("size") > self._limit
+            self._short = self._short.unionByName(members.where(~is_wide).drop("size"))
+            # Inside a struct, a null key joins with itself like any other.
+            wide = members.where(is_wide).withColumn("key", F.struct("key"))
+            self.wide = None if wide.isEmpty() else wide
+
+    def short_pair_counts(self) -> DataFrame:
+        """``(a, b, n)``: in how many baskets that are not wide two items meet, with ``a < b``."""
+        return _count(self._short_pairs(with_margins=False))
+
+    def cooccurrence(self, min_count: int = 1) -> Cooccurrence:
+        """Count, in one pass over all baskets, the pairs that at least ``min_count`` of them hold.
+
+        Pairs exist only inside the task that counts them; what is shuffled is partial counts. A
+        pair that needs two baskets is in one besides the widest, so with ``min_count`` above 1 the
+        widest basket's pairs are never formed.
+        """
+        pairs, widest = self._short_pairs(with_margins=True), None
+        if self.wide is not None:
+            widest, others = _split_widest(self.wide) if min_count > 1 else (None, self.wide)
+            margins = self.wide.select("key", F.explode(F.array("item", F.lit(None))).alias("a"))
+            margins = margins.distinct().select("a", F.lit(None))
+            pairs = pairs.union(margins).union(_pairs_by_piece(others, self._limit))
+        counts = checkpoint(_count(pairs))
+        pairs = counts.where(F.isnotnull("b"))
+        if widest is not None:
+            pairs = _add_basket(pairs, widest)
+        items = counts.where(F.isnotnull("a") & F.isnull("b")).drop("b").toDF("item", "n")
+        total = counts.where(F.isnull("a")).collect()
+        return Cooccurrence(pairs.where(F.col("n") >= min_count), items, total[0].n if total else 0)
+
+    def _short_pairs(self, with_margins: bool) -> DataFrame:
+        """The pairs of each short basket. As in a rollup, a margin's null stands for any item."""
+
+        def padded(items: Column) -> Column:
+            return F.array_append(items, None) if with_margins else items
+
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        baskets = self._short.groupBy("key").agg(items)
+        firsts = baskets.select("items", F.posexplode(padded(F.col("items"))).alias("place", "a"))
+        later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+        return firsts.select("a", F.explode(padded(later_items)).alias("b"))
 
 
 def sentences(rows: DataFrame, key: str, item: str) -> DataFrame:
@@ -54,17 +104,18 @@ def frequent_sets(
 ) -> DataFrame:
     """``(items, n, support)`` for the sets of two or more items that enough baskets contain.
 
-    Rare items go first, since they are in no frequent set. Fewer than ``mean basket size /
+    Rare items go first, since they are in no frequent set. At most ``mean basket size /
     min_support`` items remain, which bounds every basket that FP-growth then sees.
     """
-    members = checkpoint(_keyed(rows, key, item).distinct())
-    total = members.select("key").distinct().count()
+    rows = _keyed(rows, key, item)
+    total = rows.select("key").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total), 1)
-    frequent = members.groupBy("item").count().where(F.col("count") >= needed).select("item")
+    # An item is in no more baskets than rows, and rows are cheaper to count.
+    candidates = rows.groupBy("item").count().where(F.col("count") >= needed).select("item")
     baskets = checkpoint(
-        keep_listed(members, "item", frequent)
+        keep_listed(rows, "item", candidates)
         .groupBy("key")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_set("item").alias("items"))
         .where(F.size("items") > 1)
         .select("items")
     )
@@ -87,25 +138,45 @@ def _keyed(rows: DataFrame, key: str, item: str) -> DataFrame:
     return rows.select(F.col(key).alias("key"), F.col(item).alias("item"))
 
 
-def _with_piece_count(rows: DataFrame, size: Column, limit: int) -> DataFrame:
-    """Add ``pieces``: into how many pieces of ``limit`` items the row's basket must be cut."""
-    counts = rows.groupBy(F.col("key").alias("_key")).agg(F.ceil(size / limit).alias("pieces"))
-    return rows.join(lookup_side(counts), F.col("key").eqNullSafe(F.col("_key"))).drop("_key")
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
+
+
+def _with_size(rows: DataFrame, size: Column) -> DataFrame:
+    """Add the aggregate ``size`` of each row's basket."""
+    sizes = rows.groupBy(F.col("key").alias("_key")).agg(size.alias("size"))
+    return rows.join(lookup_side(sizes), F.col("key").eqNullSafe(F.col("_key"))).drop("_key")
+
+
+def _split_widest(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The items of the widest basket, and the rows of the others."""
+    key = lookup_side(wide.orderBy(F.desc("size"), "key").limit(1).select("key"))
+    return wide.join(key, "key", "left_semi").select("item"), wide.join(key, "key", "left_anti")
+
+
+def _add_basket(counts: DataFrame, items: DataFrame) -> DataFrame:
+    """Count one more basket, of the given items, for the pairs that are already known."""
+    held = lookup_side(items.withColumn("held", F.lit(1)))
+    return (
+        counts.join(held.toDF("a", "holds_a"), "a", "left")
+        .join(held.toDF("b", "holds_b"), "b", "left")
+        .selectExpr("a", "b", "n + coalesce(holds_a * holds_b, 0) AS n")
+    )
 
 
-def _pairs_by_piece(members: DataFrame, limit: int) -> DataFrame:
-    """The pairs of crowded baskets. Each two pieces of a basket meet in a task of their own."""
+def _pairs_by_piece(wide: DataFrame, limit: int) -> DataFrame:
+    """The pairs of wide baskets. Each two pieces of a basket meet in a row of their own."""
+    piece_count = F.ceil(F.col("size") / limit)
     pieces = (
-        _with_piece_count(members, F.count("*"), limit)
-        .groupBy("key", "pieces", F.pmod(F.xxhash64("item"), "pieces").alias("piece"))
+        wide.groupBy("key", "size", F.pmod(F.xxhash64("item"), piece_count).alias("piece"))
         .agg(F.collect_list("item").alias("items"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), piece_count - 1)))
     )
 
     def side(first: str, second: str, name: str) -> DataFrame:
         meeting = F.struct("key", F.col(first).alias("first"), F.col(second).alias("second"))
         named = pieces.select(meeting.alias("meeting"), F.col("items").alias(name))
-        return named.repartition(shuffle_partitions(members), "meeting")
+        return named.repartition(shuffle_partitions(wide), "meeting")
 
     return (
         side("piece", "partner", "left")
@@ -121,13 +192,13 @@ def _deal(rows: DataFrame, limit: int) -> DataFrame:
 
     Identical rows are counted and then numbered, which gives the same pieces when a task is rerun.
     """
-    counted = rows.groupBy("key", "item").agg(F.count("*").alias("copies"))
+    counted = checkpoint(rows.groupBy("key", "item").agg(F.count("*").alias("copies")))
     last = F.col("copies") - 1
     runs = (
-        _with_piece_count(counted, F.sum("copies"), limit)
+        _with_size(counted, F.sum("copies"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(limit))))
         .repartition(shuffle_partitions(rows), "key", "item", "first")
     )
     numbers = F.sequence("first", F.least(last, F.col("first") + limit - 1))
-    piece = F.pmod(F.xxhash64("item", "copy"), "pieces")
+    piece = F.pmod(F.xxhash64("item", "copy"), F.ceil(F.col("size") / limit))
     return runs.withColumn("copy", F.explode(numbers)).select("key", "item", piece.alias("piece"))

@@ -1,62 +1,41 @@
-"""Algorithms on undirected, weighted graphs given as ``(a, b, weight)`` rows, one per link.
+"""Undirected, weighted graphs, and the merging of nodes that finds groups in them.
 
-The graph stays distributed throughout. Every step is a many-to-one join or an aggregation that
+A graph stays distributed throughout. Every step is a many-to-one join or an aggregation that
 combines before its shuffle, so a hub linked to most other nodes does not end up in one task.
 """
 
-import itertools
-import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.limits import NODE_LINKS
-from forumscope.operators.joins import lookup_side
 from forumscope.sources.workspace import checkpoint, stage
 
-STEPS_PER_CHECKPOINT = 8
 
+class Graph(NamedTuple):
+    """``links`` has one ``(a, b, weight)`` row per two linked nodes.
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 2e-8) -> DataFrame:
-    """``(node, strength, centrality)``: the weighted PageRank of every linked node.
-
-    A random walk on an undirected graph has real eigenvalues, so Chebyshev acceleration (Golub and
-    Varga, 1961) applies. It shrinks the starting error by ``tolerance`` in a number of steps that
-    is known in advance: 32 by default, where plain power iteration would take 110.
+    ``cliques`` may hold ``(clique, node, size)`` rows. A clique adds 1 to the weight between each
+    two of its nodes, and is kept in this form because it has too many pairs to list.
     """
-    arcs = checkpoint(_both_ways(links))
-    salts = F.ceil(F.count("*") / NODE_LINKS.of(links)).alias("salts")
-    nodes = lookup_side(arcs.groupBy("node").agg(F.sum("weight").alias("strength"), salts))
-    count, total, most_salts = nodes.agg(F.count("*"), F.sum("strength"), F.max("salts")).first()
-    if not count:
-        return nodes.select("node", "strength", F.lit(0.0).alias("centrality"))
-
-    # An arc of share 0 from each node to itself hands the node's own state on to the next step.
-    flows = arcs.join(nodes, "node").select(
-        "node",
-        F.pmod(F.xxhash64("other"), "salts").alias("salt"),
-        "other",
-        (F.col("weight") / F.col("strength")).alias("share"),
+
+    links: DataFrame
+    cliques: DataFrame | None = None
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link as two ``(node, other, weight)`` arcs."""
+    return links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
+
+
+def strengths(arcs: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
+    """``(node, strength, degree)``: the summed weight of each node, and about its number of arcs."""
+    weights = arcs.select("node", "weight")
+    if cliques is not None:
+        weights = weights.union(cliques.select("node", F.col("size") - 1))
+    return weights.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.count("*").alias("degree")
     )
-    loops = nodes.select("node", F.lit(0), F.col("node").alias("other"), F.lit(0.0))
-    flows = checkpoint(flows.union(loops))
-
-    jump = (1 - damping) / count
-    guess = jump + damping * F.col("strength") / total
-    state = checkpoint(nodes.withColumns({"centrality": guess, "before": guess}))
-    for step, weight in enumerate(_chebyshev_weights(damping, tolerance), start=1):
-        walked = _walk(state, flows, salted=most_salts > 1)
-        plain = jump + damping * F.col("inflow")
-        state = walked.select(
-            "node",
-            "strength",
-            "salts",
-            (weight * plain + (1 - weight) * F.col("before")).alias("centrality"),
-            F.col("centrality").alias("before"),
-        )
-        if step % STEPS_PER_CHECKPOINT == 0:
-            state = checkpoint(state)
-    return state.select("node", "strength", "centrality")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -65,7 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node merges into the neighbour with the smallest hash (Bögeholz et al.,
     2020). The graph shrinks by a constant factor each time, even if it is one long chain.
     """
-    arcs = checkpoint(_both_ways(links))
+    arcs = checkpoint(both_ways(links))
     nodes = arcs.select("node").distinct()
     merges = []
     while not arcs.isEmpty():
@@ -75,115 +54,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             for end in ("node", "other")
         )
         lowest = F.min(F.least(own, other))["node"].alias("group")
-        merges.append(lookup_side(arcs.groupBy("node").agg(lowest)))
-        arcs = stage(_merge_nodes(arcs, merges[-1]).where(F.col("node") != F.col("other")))
-    return _named_groups(nodes, merges)
+        merges.append(stage(arcs.groupBy("node").agg(lowest)))
+        arcs = checkpoint(merge_nodes(arcs, merges[-1]).where("node != other"))
+    return named_groups(nodes, merges)
 
 
-def communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
-    """``(node, strength, group)``: a division of the linked nodes with high modularity.
+def merge_nodes(arcs: DataFrame, merge: DataFrame) -> DataFrame:
+    """The arcs between the groups of ``merge``, a table of ``(node, group)``.
 
-    In each pass every node joins the stronger neighbour that adds most to modularity, and the
-    groups become the next pass's nodes, as in the Louvain method (Blondel et al., 2008). Moves made
-    at the same time can cancel out, so a pass counts only if modularity really rose, and the search
-    ends once less than ``min_gain`` is left. ``group`` is the group's smallest node.
+    Arcs within a group become one arc from the group to itself.
     """
-    arcs = checkpoint(_both_ways(links))
-    nodes = sizes = lookup_side(_strengths(arcs))
-    total, modularity = _modularity(sizes)
-    merges, one_in = [], 1
-    for seed in itertools.count():
-        moves = lookup_side(_best_moves(arcs, sizes, total))
-        promised = moves.agg(F.sum("gain")).first()[0] or 0.0
-        if promised / one_in < min_gain:
-            break
-        drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(one_in)) == 0
-        merge = moves.select("node", F.when(drawn, F.col("target")).otherwise(F.col("node")))
-        merge = merge.toDF("node", "group")
-        merged = stage(_merge_nodes(arcs, merge))
-        merged_sizes = lookup_side(_strengths(merged))
-        gain = _modularity(merged_sizes)[1] - modularity
-        if gain > 0:
-            merges.append(merge)
-            arcs, sizes, modularity = merged, merged_sizes, modularity + gain
-        if gain < min_gain:
-            one_in *= 2
-    if modularity < 0:
-        # One group of all nodes has modularity 0.
-        merges = [nodes.select("node", F.lit(nodes.first()["node"]).alias("group"))]
-    return nodes.join(_named_groups(nodes, merges), "node").select("node", "strength", "group")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each link as two ``(node, other, weight)`` arcs."""
-    forth = F.struct(F.col("a").alias("node"), F.col("b").alias("other"))
-    back = F.struct(F.col("b").alias("node"), F.col("a").alias("other"))
-    return links.select(F.inline(F.array(forth, back)), "weight")
-
-
-def _chebyshev_weights(radius: float, tolerance: float) -> list[float]:
-    """How far each step leans from the state two steps back towards the plain update."""
-    rate = radius / (1 + math.sqrt(1 - radius**2))
-    steps = math.ceil(math.log(tolerance / 2, rate))
-    weights = [1.0, 2 / (2 - radius**2)]
-    while len(weights) < steps:
-        weights.append(4 / (4 - radius**2 * weights[-1]))
-    return weights
-
-
-def _walk(state: DataFrame, flows: DataFrame, salted: bool) -> DataFrame:
-    """Add ``inflow`` to the nodes' state: the centrality that one step of the walk brings in."""
-    carried = [name for name in state.columns if name != "node"]
-    keys = ["node"]
-    if salted:
-        state = state.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        keys.append("salt")
-    is_loop = F.col("node") == F.col("other")
-    return (
-        flows.join(state.hint("shuffle_hash"), keys)
-        .groupBy("other")
-        .agg(
-            F.sum(F.col("centrality") * F.col("share")).alias("inflow"),
-            *(F.max(F.when(is_loop, F.col(name))).alias(name) for name in carried),
-        )
-        .withColumnRenamed("other", "node")
-    )
-
-
-def _strengths(arcs: DataFrame) -> DataFrame:
-    """Each node's summed weight, and the part of it on links that were merged into the node."""
-    inside = F.when(F.col("node") == F.col("other"), F.col("weight")).otherwise(0)
-    return arcs.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.sum(inside).alias("inside")
-    )
-
-
-def _modularity(sizes: DataFrame) -> tuple[float, float]:
-    """The graph's total strength, and the modularity of taking each node as a group."""
-    total, inside, squares = sizes.agg(
-        F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2))
-    ).first()
-    return (float(total), inside / total - squares / total**2) if total else (1.0, 0.0)
-
-
-def _best_moves(arcs: DataFrame, sizes: DataFrame, total: float) -> DataFrame:
-    """``(node, target, gain)``: each node's best stronger neighbour, or itself if none pays."""
-    own, other = F.col("strength"), F.col("other_strength")
-    sized = arcs.join(sizes.select("node", "strength"), "node").join(
-        sizes.select(F.col("node").alias("other"), own.alias("other_strength")), "other"
-    )
-    gain = 2 * (F.col("weight") / total - (own / total) * (other / total))
-    # Moving only uphill keeps two nodes from swapping places.
-    uphill = (other > own) | ((other == own) & (F.xxhash64("other") > F.xxhash64("node")))
-    move = F.when(uphill & (gain > 0), F.struct(gain.alias("gain"), F.xxhash64("other"), "other"))
-    return sized.groupBy("node").agg(
-        F.coalesce(F.max(move)["other"], "node").alias("target"),
-        F.max(move)["gain"].alias("gain"),
-    )
-
-
-def _merge_nodes(arcs: DataFrame, merge: DataFrame) -> DataFrame:
-    """The graph whose nodes are the groups of ``merge``, a table of ``(node, group)``."""
     return (
         arcs.join(merge, "node")
         .join(merge.toDF("other", "other_group"), "other")
@@ -193,7 +73,7 @@ def _merge_nodes(arcs: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
-def _named_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+def named_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """``(node, group, size)`` after all ``merges``, each group named after its smallest node."""
     groups = merges[0] if merges else nodes.select("node", F.col("node").alias("group"))
     for merge in merges[1:]:
@@ -201,5 +81,4 @@ def _named_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
         groups = groups.select("node", F.coalesce("merged", "group").alias("group"))
     groups = checkpoint(groups)
     names = groups.groupBy("group").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    named = groups.join(lookup_side(names), "group")
-    return named.select("node", F.col("name").alias("group"), "size")
+    return groups.join(stage(names), "group").select("node", F.col("name").alias("group"), "size")

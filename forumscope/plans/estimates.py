@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumscope.functions.text import tokenize
 from forumscope.operators.lists import drop_listed
-from forumscope.plans.normalize import asked, dated, named_tags, per_tag, scored, with_asker
+from forumscope.plans.normalize import asked, dated, per_tag, scored, with_asker
 from forumscope.plans.scores import PERCENTILES
 from forumscope.plans.trends import each_year_with_total
 from forumscope.plans.words import per_word
@@ -31,7 +31,7 @@ SUMMARY_BUCKETS = 1 << 16
 def approx_distinct_profile(questions: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The exact number of questions and about that of askers and words, per year and overall."""
     # An empty word in front of each title stands for the question itself, so one scan serves all.
-    tokens = F.array_prepend(F.array_remove(tokenize(F.col("title")), ""), "")
+    tokens = F.array_prepend(F.array_remove(tokenize("title"), ""), "")
     rows = with_asker(dated(questions)).select("year", "asker", F.explode(tokens).alias("word"))
     is_question = F.col("word") == ""
     rows = drop_listed(rows, "word", stop_words.where(~is_question))
@@ -50,10 +50,8 @@ def approx_distinct_profile(questions: DataFrame, stop_words: DataFrame) -> Data
 
 def approx_askers_per_tag(questions: DataFrame, tags: DataFrame) -> DataFrame:
     """``(tag, askers)``: about how many different people ask about each tag."""
-    # Repeated tag rows cannot change a distinct count, so they need no shuffle of their own.
-    tagged = asked(questions).join(named_tags(tags), "id")
     askers = F.hll_sketch_estimate(_distinct_sketch(F.col("asker")))
-    return tagged.groupBy("tag").agg(askers.alias("askers"))
+    return per_tag(asked(questions), tags).groupBy("tag").agg(askers.alias("askers"))
 
 
 def approx_score_quantiles(questions: DataFrame, tags: DataFrame) -> DataFrame:

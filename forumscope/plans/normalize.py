@@ -15,13 +15,13 @@ def with_date_parts(raw: DataFrame) -> DataFrame:
         "month": F.month("created_at"),
         "hour": F.hour("created_at"),
     }
-    parsed = raw.withColumn("created_at", parse_timestamp(F.col("creation_date")))
+    parsed = raw.withColumn("created_at", parse_timestamp("creation_date"))
     return parsed.withColumns(parts).drop("creation_date")
 
 
 def with_numeric_score(raw: DataFrame) -> DataFrame:
     """Make the text ``score`` a number."""
-    return raw.withColumn("score", parse_score(F.col("score")))
+    return raw.withColumn("score", parse_score("score"))
 
 
 def type_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -33,7 +33,7 @@ def type_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     typed = (
         with_date_parts(with_numeric_score(raw))
-        .withColumn("closed_at", parse_timestamp(F.col("closed_date")))
+        .withColumn("closed_at", parse_timestamp("closed_date"))
         .drop("closed_date")
     )
     if not strict:
@@ -46,7 +46,7 @@ def type_questions(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 def with_rejection_reason(raw: DataFrame) -> DataFrame:
     """Add ``reason`` to raw questions: why each is unusable, or null if it is usable."""
-    created_at, score = parse_timestamp(F.col("creation_date")), parse_score(F.col("score"))
+    created_at, score = parse_timestamp("creation_date"), parse_score("score")
     return raw.withColumn("reason", rejection_reason(created_at, score))
 
 
@@ -62,7 +62,7 @@ def scored(questions: DataFrame) -> DataFrame:
 
 def with_asker(questions: DataFrame) -> DataFrame:
     """Add ``asker``: the owner's id, or null if the account is unknown."""
-    return questions.withColumn("asker", asker(F.col("owner_user_id")))
+    return questions.withColumn("asker", asker("owner_user_id"))
 
 
 def asked(questions: DataFrame) -> DataFrame:

@@ -9,15 +9,19 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.operators import graph
-from forumscope.operators.baskets import frequent_sets, pair_counts
-from forumscope.operators.joins import lookup_side
-from forumscope.plans.normalize import distinct_tags, named_tags
+from forumscope.operators.baskets import Baskets, Cooccurrence, frequent_sets
+from forumscope.operators.communities import communities
+from forumscope.operators.graph import Graph, connected_components
+from forumscope.operators.joins import broadcast_if_small
+from forumscope.operators.pagerank import pagerank
+from forumscope.plans.normalize import named_tags
 
 
-def tag_links(tags: DataFrame) -> DataFrame:
-    """``(a, b, weight)`` for every two linked tags, with ``a < b``."""
-    return pair_counts(named_tags(tags), "id", "tag").withColumnRenamed("n", "weight")
+def tag_graph(tags: DataFrame) -> Graph:
+    """The tag network. An id with very many different tags stays one clique, not a list of links."""
+    baskets = _baskets(tags)
+    cliques = None if baskets.wide is None else baskets.wide.toDF("clique", "node", "size")
+    return Graph(baskets.short_pair_counts().toDF("a", "b", "weight"), cliques)
 
 
 def tag_cooccurrence(tags: DataFrame) -> DataFrame:
@@ -26,20 +30,20 @@ def tag_cooccurrence(tags: DataFrame) -> DataFrame:
     ``jaccard`` divides ``n`` by the baskets with either tag, and ``lift`` by the number that
     independent tags would share.
     """
-    baskets = named_tags(tags).select("id").distinct().count()
-    n, uses_a, uses_b = F.col("weight"), F.col("uses_a"), F.col("uses_b")
-    return _with_uses(tag_links(tags), _uses(tags)).select(
+    counts = _baskets(tags).cooccurrence()
+    n, uses_a, uses_b = F.col("n"), F.col("uses_a"), F.col("uses_b")
+    return _pairs_with_uses(counts).select(
         F.col("a").alias("tag_a"),
         F.col("b").alias("tag_b"),
-        n.alias("n"),
+        n,
         (n / (uses_a + uses_b - n)).alias("jaccard"),
-        (n * float(baskets) / (uses_a.cast("double") * uses_b)).alias("lift"),
+        (n * float(counts.total) / (uses_a.cast("double") * uses_b)).alias("lift"),
     )
 
 
 def tag_pagerank(tags: DataFrame) -> DataFrame:
     """``(tag, strength, centrality)``: each linked tag's summed link weight and PageRank."""
-    return graph.pagerank(tag_links(tags)).withColumnRenamed("node", "tag")
+    return pagerank(tag_graph(tags)).withColumnRenamed("node", "tag")
 
 
 def tag_communities(tags: DataFrame) -> DataFrame:
@@ -47,7 +51,7 @@ def tag_communities(tags: DataFrame) -> DataFrame:
 
     A community is named after its first tag.
     """
-    return graph.communities(tag_links(tags)).toDF("tag", "strength", "community")
+    return communities(tag_graph(tags)).toDF("tag", "strength", "community")
 
 
 def tag_families(
@@ -58,15 +62,14 @@ def tag_families(
     A link is strong if the tags share ``min_baskets`` baskets, and those are ``min_jaccard`` of the
     baskets with either. A family is named after its first tag, and may be a single tag.
     """
-    uses = _uses(tags)
-    both, either = F.col("weight"), F.col("uses_a") + F.col("uses_b") - F.col("weight")
-    strong = _with_uses(tag_links(tags).where(both >= min_baskets), uses).where(
-        both * min_jaccard.denominator >= either * min_jaccard.numerator
-    )
-    families = graph.connected_components(strong).withColumnRenamed("node", "tag")
-    return uses.join(families, "tag", "left").select(
-        "tag",
-        F.coalesce("group", "tag").alias("family"),
+    counts = _baskets(tags).cooccurrence(min_baskets)
+    both, either = F.col("n"), F.col("uses_a") + F.col("uses_b") - F.col("n")
+    is_strong = both * min_jaccard.denominator >= either * min_jaccard.numerator
+    strong = _pairs_with_uses(counts).where(is_strong).withColumnRenamed("n", "weight")
+    families = connected_components(strong)
+    return counts.items.join(families, F.col("item") == F.col("node"), "left").select(
+        F.col("item").alias("tag"),
+        F.coalesce("group", "item").alias("family"),
         F.coalesce("size", F.lit(1)).alias("family_size"),
     )
 
@@ -79,9 +82,10 @@ def frequent_tag_sets(
     return sets.withColumnRenamed("items", "tags")
 
 
-def _uses(tags: DataFrame) -> DataFrame:
-    return lookup_side(distinct_tags(tags).groupBy("tag").count())
+def _baskets(tags: DataFrame) -> Baskets:
+    return Baskets(named_tags(tags), "id", "tag")
 
 
-def _with_uses(links: DataFrame, uses: DataFrame) -> DataFrame:
-    return links.join(uses.toDF("a", "uses_a"), "a").join(uses.toDF("b", "uses_b"), "b")
+def _pairs_with_uses(counts: Cooccurrence) -> DataFrame:
+    uses = broadcast_if_small(counts.items)
+    return counts.pairs.join(uses.toDF("a", "uses_a"), "a").join(uses.toDF("b", "uses_b"), "b")

@@ -30,7 +30,7 @@ def term_list(terms: DataFrame, list_name: str) -> DataFrame:
 
 def mentions(questions: DataFrame, stop_words: DataFrame, terms: DataFrame) -> DataFrame:
     """Each question of a table or stream once for each mention of a ``term`` in its title."""
-    tokens = questions.withColumn("term", F.explode(tokenize(F.col("title")))).drop("title")
+    tokens = questions.withColumn("term", F.explode(tokenize("title"))).drop("title")
     return keep_listed(tokens, "term", _mentionable(terms, stop_words))
 
 
@@ -183,7 +183,7 @@ def _mentionable(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 def _with_named_terms(questions: DataFrame, stop_words: DataFrame, terms: DataFrame) -> DataFrame:
     """``(id, named)``: the different terms that each title mentions, sorted."""
-    tokens = questions.select("id", tokenize(F.col("title")).alias("named"))
+    tokens = questions.select("id", tokenize("title").alias("named"))
     named = keep_listed_elements(tokens, "named", _mentionable(terms, stop_words))
     return named.withColumn("named", F.sort_array(F.array_distinct("named")))
 

@@ -17,7 +17,7 @@ from forumscope.sources.workspace import checkpoint
 
 def with_tokens(questions: DataFrame, keep_empty: bool = True) -> DataFrame:
     """Add ``words``: all of the title's tokens in order, stop words included."""
-    tokens = tokenize(F.col("title"))
+    tokens = tokenize("title")
     return questions.withColumn("words", tokens if keep_empty else F.array_remove(tokens, ""))
 
 
@@ -28,7 +28,7 @@ def with_words(questions: DataFrame, stop_words: DataFrame, keep_empty: bool = T
 
 def per_word(questions: DataFrame, stop_words: DataFrame, keep_empty: bool = True) -> DataFrame:
     """Each question of a table or stream once for each occurrence of a ``word`` in its title."""
-    tokens = questions.withColumn("word", F.explode(tokenize(F.col("title")))).drop("title")
+    tokens = questions.withColumn("word", F.explode(tokenize("title"))).drop("title")
     tokens = tokens if keep_empty else tokens.where(F.col("word") != "")
     return drop_listed(tokens, "word", stop_words)
 

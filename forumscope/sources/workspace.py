@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumscope.sources.files import escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,14 +38,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, which another session may be given to read.
 
-    It takes a little longer to start, and in return is compressed, can be read column by column
-    and has a true size. A checkpoint inherits its plan's size estimate, which multiplies out of all
-    proportion in a loop of self-joins.
+    Spark then knows the table's true size, and broadcasts it in a join only if that is below
+    ``spark.sql.autoBroadcastJoinThreshold``. A checkpoint inherits its plan's size estimate, which
+    multiplies out of all proportion in a loop of joins.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session for a loop that repeats one well-balanced plan.
+
+    Adaptive execution is off there. It would plan again after every step, and it makes a checkpoint
+    forget its partitioning, so that every step would shuffle the same rows again.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

@@ -1,5 +1,7 @@
 """Live top lists, stored after every batch."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,22 +10,28 @@ from forumscope.operators.ranking import top_k
 from forumscope.plans.normalize import named_tags, scored
 from forumscope.plans.tags import tag_frequency
 from forumscope.plans.versions import latest_versions
+from forumscope.sources.files import escape_glob
+from forumscope.sources.snapshots import SnapshotTable
 from forumscope.streaming.deduplicate import first_arrivals
 from forumscope.streaming.sinks import LiveTable
 
 
-def start_top_questions(feed: DataFrame, target: LiveTable, k: int = 20) -> StreamingQuery:
+def start_top_questions(
+    feed: DataFrame, target: LiveTable, k: int = 20, runners_up: int = 1000
+) -> StreamingQuery:
     """Keep the ``k`` questions whose latest versions in a stream of typed questions score best.
 
-    Scores fall as well as rise, so any question may return to the list. Spark's state holds every
-    id's latest version, and each task offers its own best ``k`` after a batch.
+    Spark's state holds every id's latest version and passes on those that a batch touches. Scores
+    fall as well as rise, so the list is backed by up to ``runners_up`` more questions, and a batch
+    is compared with those alone.
     """
     current = latest_versions(feed.select("id", "score", "title", "exported_at"))
 
-    def leaders(versions: DataFrame, _: DataFrame | None) -> DataFrame:
-        return top_k(scored(versions), [F.desc("score"), "id"], k)
+    def leaders(changed: DataFrame, _: DataFrame | None) -> DataFrame:
+        contenders = _update_contenders(changed, target.folder, k, k + runners_up)
+        return contenders.where(F.col("rank") <= k)
 
-    return target.keep_replacing(current, "complete", leaders)
+    return target.keep_replacing(current, "update", leaders)
 
 
 def start_top_tags(tags: DataFrame, target: LiveTable, k: int = 20) -> StreamingQuery:
@@ -40,3 +48,31 @@ def start_top_tags(tags: DataFrame, target: LiveTable, k: int = 20) -> Streaming
         return top_k(changed, [F.desc("n"), "tag"], k)
 
     return target.keep_replacing(counts, "update", leaders)
+
+
+def _update_contenders(changed: DataFrame, folder: str, fewest: int, most: int) -> DataFrame:
+    """Store and return, ranked, all questions down to some floor in the order of the list.
+
+    Every changed version is also logged. If so many contenders drop below the floor that fewer than
+    ``fewest`` remain, they are drawn afresh from that log. Repeating a batch does no harm.
+    """
+    spark = changed.sparkSession
+    reader = spark.read.schema(changed.schema)
+    batch_path = f"{folder}/versions/{uuid.uuid4().hex}"
+    changed.write.parquet(batch_path)
+    pool = reader.parquet(escape_glob(batch_path))
+
+    table = SnapshotTable(spark, f"{folder}/contenders")
+    floor = None
+    if table.exists():
+        pool = latest_versions(pool.unionByName(table.read().drop("rank")))
+        floor = table.commit().note["floor"]
+    if floor is not None:
+        score, id_ = floor
+        pool = pool.where((F.col("score") > score) | (F.col("score") == score) & (F.col("id") <= id_))
+        if pool.count() < fewest:
+            pool, floor = latest_versions(reader.parquet(f"{escape_glob(folder)}/versions/*")), None
+
+    best = top_k(scored(pool), [F.desc("score"), "id"], most)
+    last = best.where(F.col("rank") == most).first()
+    return table.write(best, floor=[last.score, last.id] if last else floor)

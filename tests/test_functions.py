@@ -1,12 +1,13 @@
 """The rules for dates, scores and tokens, on hand-picked values."""
 
 import itertools
+import random
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
-from pyspark.sql import functions as F
 
 from forumscope.functions.fields import parse_score, parse_timestamp
 from forumscope.functions.text import adjacent_pairs, tokenize
@@ -19,7 +20,7 @@ from tests.support import rows_of
 
 def apply(spark, function, values):
     texts = spark.createDataFrame([(value,) for value in values], "text string")
-    return dict(texts.select("text", function(F.col("text"))).collect())
+    return dict(texts.select("text", function("text")).collect())
 
 
 def test_dates_are_read_as_written(spark):
@@ -41,6 +42,25 @@ def test_dates_are_read_as_written(spark):
     assert apply(spark, parse_timestamp, expected) == expected
 
 
+def test_mangled_dates_are_judged_like_by_a_strict_parser(spark):
+    def strictly(text):
+        form = re.match(r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d)", text, re.ASCII)
+        try:
+            return form and datetime(*map(int, form.groups()))
+        except ValueError:
+            return None
+
+    def mangled(draw):
+        text = list(draw.choice(["2016-02-29T23:59:59Z", "0001-01-01T00:00:00", "2014-3-9T1:2:3"]))
+        for _ in range(draw.randrange(1, 4)):
+            place = draw.randrange(len(text))
+            text[place : place + draw.randrange(2)] = draw.choice(["", *"01269-+:.TZ \t\x7f"])
+        return "".join(text)
+
+    expected = {text: strictly(text) for text in map(mangled, [random.Random(1)] * 60_000)}
+    assert apply(spark, parse_timestamp, expected) == expected
+
+
 def test_scores_are_plain_decimal_numbers(spark):
     expected = {"-73": -73.0, " +7  ": 7.0, "007.50": 7.5}
     expected |= dict.fromkeys([None, "", "1e3", "7d", "NaN", "Infinity", "7.", ".5", "7\n", "\t7", "٣"])

@@ -6,7 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from forumscope.operators import graph
+from forumscope.operators.communities import communities
+from forumscope.operators.graph import Graph, connected_components
+from forumscope.operators.pagerank import pagerank
+from forumscope.plans import tag_network as plans
 from forumscope.queries import tag_network
 from forumscope.queries.sql import VIEWS
 from tests.support import rows_of, sql_rows
@@ -17,7 +20,7 @@ SELECT a.tag, b.tag, count(*) FROM tags a JOIN tags b ON a.id = b.id AND a.tag <
 
 
 def as_graph(spark, links):
-    return spark.createDataFrame(links, "a string, b string, weight bigint")
+    return Graph(spark.createDataFrame(links, "a string, b string, weight bigint"))
 
 
 def strengths(links):
@@ -66,13 +69,13 @@ def test_tag_pagerank_with_hubs_and_crowded_baskets(spark, awkward_forum):
 def test_pagerank_converges_on_stars_chains_and_islands(spark):
     links = [("hub", f"leaf{i}", 1 + i * i) for i in range(30)] + [("x", "y", 1)]
     links += [(f"step{i}", f"step{i + 1}", 1) for i in range(20)]
-    assert_is_pagerank(rows_of(graph.pagerank(as_graph(spark, links))), links)
+    assert_is_pagerank(rows_of(pagerank(as_graph(spark, links))), links)
 
 
 def test_components_follow_a_long_chain(spark):
     links = [(f"n{i:03d}", f"n{i + 1:03d}", 1) for i in range(200) if i != 149]
     expected = [(f"n{i:03d}", *(("n000", 150) if i < 150 else ("n150", 51))) for i in range(201)]
-    assert rows_of(graph.connected_components(as_graph(spark, links))) == expected
+    assert rows_of(connected_components(as_graph(spark, links).links)) == expected
 
 
 def test_tag_communities_have_high_modularity(spark, sample_forum):
@@ -93,10 +96,26 @@ def test_communities_are_the_planted_cliques(spark):
         for i, j in itertools.combinations(range(5), 2)
     ]
     links += [("a1", "b1", 1), ("b2", "c2", 1), ("c3", "d3", 1)]
-    rows = rows_of(graph.communities(as_graph(spark, links)))
+    rows = rows_of(communities(as_graph(spark, links)))
     assert [group for _, _, group in rows] == [f"{node[0]}0" for node, _, _ in rows]
 
 
 def test_a_single_link_is_one_community(spark):
-    rows = rows_of(graph.communities(as_graph(spark, [("a", "b", 3)])))
+    rows = rows_of(communities(as_graph(spark, [("a", "b", 3)])))
     assert rows == [("a", 3, "a"), ("b", 3, "a")]
+
+
+def test_a_basket_with_billions_of_pairs_is_never_spelled_out(spark):
+    flood = spark.range(100_000).selectExpr("0 AS key", "format_string('t%05d', id) AS tag")
+    others = [(1, "t00001"), (1, "t00002"), (2, "x"), (2, "y")]
+    tags = spark.createDataFrame(others, "id int, tag string").union(flood)
+    families = plans.tag_families(tags).where("family_size > 1")
+    assert rows_of(families) == [("t00001", "t00001", 2), ("t00002", "t00001", 2)]
+    rows = rows_of(plans.tag_communities(tags))
+    assert Counter(strength for _, strength, _ in rows) == {99_999: 99_998, 100_000: 2, 1: 2}
+    assert rows[-2:] == [("x", 1, "x"), ("y", 1, "x")]
+
+    in_flood = Counter(group for _, _, group in rows[:-2])
+    inside = sum(n * (n - 1) for n in in_flood.values()) + 2 * (rows[1][2] == rows[2][2]) + 2
+    totals = [sum(row[1] for row in rows if row[2] == group) for group in [*in_flood, "x"]]
+    assert inside * sum(totals) >= sum(total**2 for total in totals)

@@ -66,15 +66,18 @@ def test_broadcast_size_counts_the_content_of_values(spark):
         assert not fits_broadcast(long.toDF("words"))
 
 
-def test_crowded_baskets_give_every_pair_once(spark):
-    contents = {1: "abcdefghijklmnopqrstuvw", None: "aaabbbxyz" * 3, 2: "ab", 3: "c"}
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_wide_baskets_count_like_short_ones(spark, min_count):
+    contents = {1: "abcdefghijklmnopqrstuvw", None: "abcvwxyz" * 3, 2: "ab", 3: "c", 4: "deeeez"}
     rows = [(key, item) for key, items in contents.items() for item in items]
-    expected = Counter(
-        pair for items in contents.values() for pair in itertools.combinations(sorted(set(items)), 2)
-    )
+    sets = [sorted(set(items)) for items in contents.values()]
+    expected = Counter(pair for items in sets for pair in itertools.combinations(items, 2))
     with settings(spark, {GROUP_ROWS.setting: 4}):
-        counts = baskets.pair_counts(spark.createDataFrame(rows, "id int, tag string"), "id", "tag")
-        assert rows_of(counts) == sorted((*pair, n) for pair, n in expected.items())
+        table = spark.createDataFrame(rows, "id int, tag string")
+        pairs, items, total = baskets.Baskets(table, "id", "tag").cooccurrence(min_count)
+    assert rows_of(pairs) == sorted((*pair, n) for pair, n in expected.items() if n >= min_count)
+    assert dict(items.collect()) == Counter(itertools.chain(*sets))
+    assert total == len(contents)
 
 
 def test_a_crowded_basket_becomes_short_sentences_without_loss(spark):

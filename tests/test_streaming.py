@@ -50,7 +50,8 @@ def stored_lists(spark, target, column):
     return [[value for _, value in rows_of(rows)] for rows in lists]
 
 
-def test_questions_return_to_the_list_when_others_fall(spark, tmp_path):
+@pytest.mark.parametrize("runners_up", [1, 1000])
+def test_questions_return_to_the_list_when_others_fall(spark, tmp_path, runners_up):
     deliveries = [
         [feed_row(id_, str(10 - id_), second=1) for id_ in range(1, 7)],
         [feed_row(1, "-1", second=3), feed_row(2, "NA", second=3)],
@@ -61,7 +62,7 @@ def test_questions_return_to_the_list_when_others_fall(spark, tmp_path):
     target = LiveTable(spark, str(tmp_path / "output"), interval="0 seconds")
     add_file(tmp_path, "question_feed", [])
     feed = type_questions(Forum(spark, str(tmp_path)).stream("question_feed"))
-    query = start_top_questions(feed, target, k=2)
+    query = start_top_questions(feed, target, k=2, runners_up=runners_up)
     try:
         query.processAllAvailable()
         for rows in deliveries:
