@@ -37,9 +37,9 @@ def run_forum_report(
 ) -> dict[str, DataFrame]:
     """Load both exports, store every report under ``output`` and return the reports by name.
 
-    ``output/tables`` gets the typed questions with their quarantined lines, the tags and the learned
-    vectors, and ``output/reports`` one table per report. The CSV files are parsed once, and the
-    reports then read only the columns and years they need. A rerun replaces each table in one step.
+    ``output/tables`` gets the typed questions with their quarantined lines, the tags and the
+    learned vectors, and ``output/reports`` one table per report. The CSV files are parsed once, and
+    the reports read only the columns and years they need. A rerun replaces each table in one step.
     """
     stop_words = stop_word_table(spark) if stop_words is None else stop_words
     terms = term_table(spark) if terms is None else terms

@@ -1,9 +1,9 @@
 """Dividing a graph into groups of high modularity.
 
 In each pass every node joins the stronger neighbour that adds most to modularity, and the groups
-become the next pass's nodes, as in the Louvain method (Blondel et al., 2008). Moves made at the same
-time can cancel out, so a pass counts only if modularity really rose, and after a poor pass only
-half as many nodes may move.
+become the next pass's nodes, as in the Louvain method (Blondel et al., 2008). Moves made at the
+same time can cancel out, so a pass counts only if modularity really rose, and after a poor pass
+only half as many nodes may move.
 """
 
 import itertools
@@ -97,6 +97,7 @@ def _stars(cliques: DataFrame) -> DataFrame:
 
 def _modularity_with_cliques(arcs: DataFrame, cliques: DataFrame, groups: DataFrame) -> float:
     """Each of a group's n members in a clique links to n - 1 nodes inside and the rest outside."""
-    shares = cliques.join(groups, "node").groupBy("clique", "size", "group").agg(F.expr("count(*) n"))
+    members = cliques.join(groups, "node")
+    shares = members.groupBy("clique", "size", "group").agg(F.count("*").alias("n"))
     clique_arcs = shares.selectExpr("group", "stack(2, group, n * (n - 1), null, n * (size - n))")
     return _total_and_modularity(_sizes(merge_nodes(arcs, groups).union(clique_arcs)))[1]

@@ -29,7 +29,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def strengths(arcs: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
-    """``(node, strength, degree)``: the summed weight of each node, and about its number of arcs."""
+    """``(node, strength, degree)``: each node's summed weight, and its arcs and cliques."""
     weights = arcs.select("node", "weight")
     if cliques is not None:
         weights = weights.union(cliques.select("node", F.col("size") - 1))

@@ -1,21 +1,22 @@
 """Regularised linear models on the presence of tokens, fitted by Spark ML.
 
-Rows carry their tokens in an array column ``words``, and training rows also a numeric ``label``. A
-model has a weight for each of the commonest ``modelWords`` tokens at most, so scoring needs no
-shuffle.
+Rows carry their tokens in an array column ``words``, and training rows also a numeric ``label``.
+A model has weights for the commonest ``modelWords`` tokens at most, so it is small enough to
+broadcast and scoring needs no shuffle.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.limits import MODEL_WORDS
+from forumscope.operators.vocabulary import model_words
 from forumscope.sources.workspace import checkpoint
 
 # A token needs this many training rows to get a weight.
@@ -35,10 +36,7 @@ def with_estimate(
     training: DataFrame, rows: DataFrame, name: str, penalty: float = 30.0
 ) -> DataFrame:
     """Add ``name`` to ``rows``: the expected label, by ridge regression."""
-
-    def ridge(**settings) -> Estimator:
-        return LinearRegression(solver="l-bfgs", **settings)
-
+    ridge = partial(LinearRegression, solver="l-bfgs")
     return _fit_and_apply(ridge, penalty, training, rows, name, F.col("prediction"))
 
 
@@ -50,22 +48,14 @@ def _fit_and_apply(
     name: str,
     result: Column,
 ) -> DataFrame:
-    training = checkpoint(training.select("words", "label"))
-    count, mean, lowest, highest = training.agg(
-        F.count("*"), F.avg("label"), F.min("label"), F.max("label")
+    training = checkpoint(training.select(F.array_distinct("words").alias("words"), "label"))
+    count, mean, labels_differ = training.agg(
+        F.count("*"), F.avg("label"), F.min("label") < F.max("label")
     ).first()
-    uninformed = rows.withColumn(name, F.lit(mean or 0.0))
-    if count < MIN_ROWS or lowest == highest:
-        return uninformed
-    encoder = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        binary=True,
-        minDF=MIN_ROWS,
-        vocabSize=MODEL_WORDS.of(training),
-    ).fit(training)
-    if not encoder.vocabulary:
-        return uninformed
+    tokens = model_words(training, MIN_ROWS)
+    if not (labels_differ and tokens):
+        return rows.withColumn(name, F.lit(mean or 0.0))
+    encoder = CountVectorizerModel.from_vocabulary(tokens, "words", "features", binary=True)
     # Spark averages the loss, so dividing by the count makes the penalty a fixed prior on the
     # weights that more data outweighs. Standardising would inflate the rare tokens.
     learner = estimator(regParam=penalty / count, standardization=False, maxIter=MAX_STEPS)

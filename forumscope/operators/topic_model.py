@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.functions.matrices import known_words, sum_rows, to_lists, to_matrix, topic_shares
-from forumscope.limits import MODEL_WORDS
 from forumscope.operators.sampling import shuffled_sample
-from forumscope.operators.word2vec import vocabulary
+from forumscope.operators.vocabulary import model_words
 from forumscope.sources.workspace import checkpoint
 
 # The Dirichlet priors of a text's topics and of a topic's words.
@@ -25,8 +24,8 @@ TOPIC_PRIOR = 0.1
 WORD_PRIOR = 0.01
 
 # Random topics take many passes to draw apart, so those passes are made on a small sample.
-WARM_UP_TEXTS = 10_000
-WARM_UP_PASSES = 30
+WARM_UP_TEXTS = 6_000
+WARM_UP_PASSES = 25
 
 
 @dataclass(frozen=True)
@@ -54,9 +53,9 @@ class TopicModel:
             words, weights = shared.value
             for batch in batches:
                 rows, positions = known_words(batch["words"], words)
-                sums = sum_rows(topic_shares(rows, weights[positions], TOPIC_PRIOR), rows, len(batch))
+                shares = topic_shares(rows, weights[positions], TOPIC_PRIOR)
                 known, lengths = np.unique(rows, return_counts=True)
-                mixture = to_lists(sums[known] / lengths[:, None])
+                mixture = to_lists(sum_rows(shares, rows, len(batch))[known] / lengths[:, None])
                 yield batch.take(known).append_column("mixture", mixture).drop_columns("words")
 
         schema = texts.withColumn("mixture", F.lit(None).cast("array<double>")).drop("words").schema
@@ -71,8 +70,7 @@ def learn_topics(
     Every executor holds the model, so it covers at most the commonest ``modelWords`` such words.
     """
     texts = checkpoint(texts.select("id", "words"))
-    commonest = vocabulary(texts, min_count).orderBy(F.desc("n"), "word")
-    words = pd.Index(commonest.limit(MODEL_WORDS.of(texts)).toArrow()["word"].to_pandas())
+    words = pd.Index(model_words(texts, min_count))
     weights = _normalize(np.random.default_rng(seed).gamma(1.0, size=(len(words), topics)))
     if words.empty:
         return TopicModel(words, weights)

@@ -15,10 +15,8 @@ from forumscope.functions.vectors import distance, has_direction, mean_vector, u
 from forumscope.operators.baskets import sentences
 from forumscope.operators.lists import drop_listed
 from forumscope.operators.neighbour_index import Accuracy, all_neighbours
-from forumscope.operators.ranking import top_k
 from forumscope.operators.vector_search import nearest
 from forumscope.operators.word2vec import SkipGram, learn_vectors, sentence_vectors
-from forumscope.plans.activity import questions_per_year
 from forumscope.plans.normalize import named_tags
 from forumscope.plans.words import with_words
 from forumscope.sources.workspace import checkpoint
@@ -108,48 +106,6 @@ def tag_clusters(vectors: DataFrame, clusters: int = 20, seed: int = 1) -> DataF
     )
 
 
-def word_meaning_drift(
-    questions: DataFrame,
-    stop_words: DataFrame,
-    first_late_year: int | None = None,
-    k: int = 50,
-    neighbours: int = 10,
-    min_count: int = 20,
-    settings: SkipGram = SkipGram(),
-) -> DataFrame:
-    """The ``k`` words whose nearest neighbours differ most between the early and the late years.
-
-    Each period gets its own vectors. Those cannot be compared directly, but their neighbour lists
-    can (Gonen et al., 2020): ``drift`` is the share of a word's neighbours that were replaced. Only
-    words used ``min_count`` times in both periods take part, as rarer ones have unsteady neighbours
-    anyway, and ties go to the better attested word. By default the periods divide the dated
-    questions as evenly as whole years allow.
-    """
-    is_late = F.col("year") >= (first_late_year or _middle_year(questions))
-
-    def learn(period: DataFrame, name: str) -> DataFrame:
-        vectors = learn_vectors(with_words(period, stop_words, keep_empty=False), settings)
-        return vectors.where(F.col("n") >= min_count).toDF("id", f"{name}_n", name)
-
-    early, late = learn(questions.where(~is_late), "early"), learn(questions.where(is_late), "late")
-    shared = checkpoint(early.join(late, "id"))
-
-    def neighbour_lists(name: str) -> DataFrame:
-        points = shared.withColumnRenamed(name, "vector")
-        in_order = F.sort_array(F.collect_list(F.struct("rank", "neighbour")))["neighbour"]
-        found = all_neighbours(points, neighbours, Accuracy(recall=0.96))
-        return found.groupBy("id").agg(in_order.alias(f"{name}_neighbours"))
-
-    replaced = F.size(F.array_except("early_neighbours", "late_neighbours"))
-    compared = shared.join(neighbour_lists("early"), "id").join(neighbour_lists("late"), "id")
-    drifts = compared.select(
-        F.col("id").alias("word"),
-        (replaced / F.size("early_neighbours")).alias("drift"),
-        *("early_n", "late_n", "early_neighbours", "late_neighbours"),
-    )
-    return top_k(drifts, [F.desc("drift"), F.least("early_n", "late_n").desc(), "word"], k)
-
-
 def cosine_top_k(embeddings: DataFrame, dimensions: int, k: int = 10) -> DataFrame:
     """For each label of ``(vec_id, embedding, label)`` rows, the ``k`` vectors nearest its mean.
 
@@ -192,13 +148,3 @@ def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
     points = embeddings.withColumnsRenamed({"vec_id": "id", "embedding": "vector"})
     points = points.withColumn("vector", F.col("vector").cast("array<double>"))
     return points.where(has_direction(F.col("vector"), dimensions))
-
-
-def _middle_year(questions: DataFrame) -> int:
-    """The year before which the nearest to half of the dated questions were asked."""
-    counts = dict(questions_per_year(questions).select("year", "n").collect())
-
-    def imbalance(first_late: int) -> int:
-        return abs(sum(n if year < first_late else -n for year, n in counts.items()))
-
-    return min(sorted(counts), key=imbalance, default=1)

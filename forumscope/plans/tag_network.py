@@ -18,7 +18,7 @@ from forumscope.plans.normalize import named_tags
 
 
 def tag_graph(tags: DataFrame) -> Graph:
-    """The tag network. An id with very many different tags stays one clique, not a list of links."""
+    """The tag network. An id with very many tags stays one clique, not a list of links."""
     baskets = _baskets(tags)
     cliques = None if baskets.wide is None else baskets.wide.toDF("clique", "node", "size")
     return Graph(baskets.short_pair_counts().toDF("a", "b", "weight"), cliques)

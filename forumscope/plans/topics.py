@@ -25,7 +25,7 @@ def topic_trend(questions: DataFrame, stop_words: DataFrame, model: TopicModel)
     """Each topic's part in each year's questions.
 
     A question is divided among the topics by its title's words. ``questions`` adds up the parts,
-    ``share`` sums to 1 in each year, and ``growth`` is the share's ratio to that of the year before.
+    ``share`` sums to 1 in each year, and ``growth`` is the share's ratio to the year before.
     ``label`` holds the topic's leading words. Titles without a known word are left out.
     """
     titles = with_words(dated(questions), stop_words, keep_empty=False).select("year", "words")

@@ -177,7 +177,7 @@ def each_year_with_total(totals: DataFrame) -> Column:
 
 
 def _mentionable(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The terms that are no stop words. Taking those from the list spares doing so in each title."""
+    """The terms that are not stop words. Filtering the list spares filtering every title."""
     return drop_listed(terms.select("term"), "term", stop_words)
 
 

@@ -43,7 +43,8 @@ class Forum:
         A backlog is taken in batches of about one row group per core, unless ``files_per_batch``
         says otherwise.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would pass over a late file dated a week before the newest one.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:

@@ -13,7 +13,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
     def thin_out(batches):
         for batch in batches:
-            different = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from different.cast(batch.schema).to_batches()
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).cast(batch.schema).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

@@ -69,7 +69,8 @@ def _update_contenders(changed: DataFrame, folder: str, fewest: int, most: int)
         floor = table.commit().note["floor"]
     if floor is not None:
         score, id_ = floor
-        pool = pool.where((F.col("score") > score) | (F.col("score") == score) & (F.col("id") <= id_))
+        wins_tie = (F.col("score") == score) & (F.col("id") <= id_)
+        pool = pool.where((F.col("score") > score) | wins_tie)
         if pool.count() < fewest:
             pool, floor = latest_versions(reader.parquet(f"{escape_glob(folder)}/versions/*")), None
 

@@ -89,8 +89,8 @@ def write_forum(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def add_file(folder: Path, table: str, rows: list[tuple]) -> None:
-    """Let one more file of a table arrive."""
+def add_file(folder: Path, table: str, rows: list[tuple]) -> Path:
+    """Let one more file of a table arrive, and return its path."""
     fields = [field.split() for field in SCHEMAS[table].split(", ")]
     columns = {
         name: pa.array([row[i] for row in rows], ARROW_TYPES[kind])
@@ -99,7 +99,7 @@ def add_file(folder: Path, table: str, rows: list[tuple]) -> None:
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), files / "_arriving")
-    (files / "_arriving").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
+    return (files / "_arriving").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def feed_row(id_: int, score: str, second: int) -> tuple:
@@ -135,7 +135,9 @@ def _question_lines(archive: list[tuple]) -> list[str]:
         *"\n".join(lines).split("\n"),
         *(QUESTION_HEADER, "", "   ", "\t", "41,5", ",,,,,", f"42,5,{good}"),
         *(f",5,{good},no id", f"9,NA,{good},twice", f"9,NA,{good},twice", f"10,,{good},one, two"),
-        *(rf'43,5,{good},"\"quoted\", C:\temp\\x"', rf'44,5,{good},say "hi" \"', f"#45,5,{good}, x "),
+        rf'43,5,{good},"\"quoted\", C:\temp\\x"',
+        rf'44,5,{good},say "hi" \"',
+        f"#45,5,{good}, x ",
     ]
 
 
@@ -156,7 +158,8 @@ def _embeddings(draw: random.Random) -> list[tuple]:
     copy, rest = vector(), vector()[1:]
     rows = [(vector(), draw.choice([0, 1, 2, None])) for _ in range(60)] + [(copy, 3)] * 30
     rows += [([1.0, *rest], 4), ([-1.0, *(-x for x in rest)], 4)]
-    unusable = [None, [], rest, [0.0] * 64, *([x, *rest] for x in (None, float("nan"), float("inf")))]
+    unusable = [None, [], rest, [0.0] * 64]
+    unusable += [[x, *rest] for x in (None, float("nan"), float("inf"))]
     rows += [(values, 5) for values in unusable]
     draw.shuffle(rows)
     return [(i, *row) for i, row in enumerate(rows)]

@@ -1,9 +1,10 @@
 """Helpers that the tests share."""
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -70,6 +71,13 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The text of the plan that Spark would run, or has run."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each forum table in the folder."""
     connection = duckdb.connect()
@@ -97,7 +105,7 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
 def ranked_lists(rows: Iterable[tuple]) -> dict[object, list[tuple]]:
     """``(group, rank, item, value)`` rows as each group's ``(item, value)`` list.
 
-    Checks on the way that ranks run from 1 by value descending, with ties by item and no item twice.
+    Checks that ranks run from 1 by value descending, with ties by item and no item twice.
     """
     lists = defaultdict(list)
     for group, rank, item, value in sorted(rows):

@@ -9,6 +9,7 @@ import pytest
 from forumscope.limits import MODEL_WORDS
 from forumscope.operators.word2vec import SkipGram, learn_vectors, sentence_vectors
 from forumscope.plans import embeddings as plans
+from forumscope.plans.drift import word_meaning_drift
 from forumscope.queries import embeddings
 from forumscope.queries.sql import VIEWS
 from forumscope.queries.tag_network import TAG_COOCCURRENCE_SQL
@@ -58,7 +59,8 @@ def test_tags_used_together_lie_close(spark, sample_forum, tmp_path):
     embeddings.tag_embeddings(spark, sample_forum, str(tmp_path))
     units = unit_vectors(tag_vectors(spark, tmp_path, sample_forum))
     companions = [row[:2] for row in sql_rows(sample_forum, TAG_COOCCURRENCE_SQL) if row[3] >= 0.1]
-    assert mean_cosine(units, companions) > mean_cosine(units, itertools.combinations(units, 2)) + 0.3
+    overall = mean_cosine(units, itertools.combinations(units, 2))
+    assert mean_cosine(units, companions) > overall + 0.3
 
 
 def test_similar_words_are_the_nearest_stored_vectors(spark, sample_forum, tmp_path):
@@ -132,8 +134,9 @@ def test_tag_clusters_are_tight_and_follow_co_use(spark, folder, sample_forum, t
     if folder == sample_forum:
         cluster = {row[0]: row[2] for row in rows}
         linked = [row[:2] for row in sql_rows(folder, TAG_COOCCURRENCE_SQL) if row[2] >= 5]
+        together = np.mean([cluster[a] == cluster[b] for a, b in linked])
         assert len(used) >= 15
-        assert np.mean([cluster[a] == cluster[b] for a, b in linked]) > 3 * np.mean(own[:, None] == own)
+        assert together > 3 * np.mean(own[:, None] == own)
 
 
 def test_words_beyond_the_model_are_placed_among_their_contexts(spark):
@@ -165,14 +168,15 @@ def test_drift_finds_the_word_that_changed_its_company(spark):
         for subject in ["bird", "code", "food"] * 500:
             words = [f"{subject}{draw.randrange(6)}" for _ in range(4)]
             questions.append((year, " ".join(words + ["swift"] * (subject == company))))
-    drifts = plans.word_meaning_drift(
+    drifts = word_meaning_drift(
         spark.createDataFrame(questions, "year int, title string"),
         spark.createDataFrame([], "word string"),
         neighbours=5,
         settings=SkipGram(dimensions=20),
     )
     first, *others = sorted(drifts.collect())
-    assert (first.word, first.drift, first.early_n, first.late_n) == ("swift", 1.0, 500, 500)
+    assert (first.word, first.overlap, first.early_n, first.late_n) == ("swift", 0.0, 500, 500)
     assert all(word.startswith("bird") for word in first.early_neighbours)
     assert all(word.startswith("code") for word in first.late_neighbours)
-    assert max(row.drift for row in others) <= 0.2
+    assert min(row.overlap for row in others) >= 0.8
+    assert max(row.drift for row in others) <= first.drift / 4

@@ -45,7 +45,8 @@ def test_askers_per_tag_are_within_three_percent(spark, folder):
 def test_asker_estimate_holds_far_beyond_the_size_of_the_sketch(spark):
     questions = spark.range(300_000).withColumn("owner_user_id", F.col("id").cast("string"))
     tags = questions.select("id", F.lit("java").alias("tag"))
-    assert plans.approx_askers_per_tag(questions, tags).first().askers == pytest.approx(3e5, rel=0.03)
+    estimated = plans.approx_askers_per_tag(questions, tags)
+    assert rows_of(estimated) == [("java", pytest.approx(300_000, rel=0.03))]
 
 
 def test_quantiles_are_scores_of_nearly_the_right_rank(spark, folder):

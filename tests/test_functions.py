@@ -34,9 +34,10 @@ def test_dates_are_read_as_written(spark):
         *(None, "", "2014-03-09", "2014-03-09 17:05:41", "2015-02-29T00:00:00"),
         *("2014-03-09T24:00:00", "2014-03-09T23:60:00", "2014-03-09T23:59:60"),
         *("0000-01-01T00:00:00", "2014-00-09T01:02:03", "2014-03-00T01:02:03"),
-        *("2014-03-09t01:02:03", "2014-03-09T01:02:3Z", "2014-03-09T01:02:3 ", "2014-3-09T01:02:03Z"),
+        *("2014-03-09t01:02:03", "2014-03-09T01:02:3Z", "2014-03-09T01:02:3 "),
         *("\n2014-03-09T01:02:03", "-014-03-09T01:02:03", "２０１４-03-09T01:02:03"),
         *("2014-03-09T01:02:3.", "12014-03-09T01:02:03", "2014-03-09T1:2:3.45"),
+        "2014-3-09T01:02:03Z",
     ]
     expected |= dict.fromkeys(unreadable)
     assert apply(spark, parse_timestamp, expected) == expected
@@ -63,7 +64,8 @@ def test_mangled_dates_are_judged_like_by_a_strict_parser(spark):
 
 def test_scores_are_plain_decimal_numbers(spark):
     expected = {"-73": -73.0, " +7  ": 7.0, "007.50": 7.5}
-    expected |= dict.fromkeys([None, "", "1e3", "7d", "NaN", "Infinity", "7.", ".5", "7\n", "\t7", "٣"])
+    unreadable = [None, "", "1e3", "7d", "NaN", "Infinity", "7.", ".5", "7\n", "\t7", "٣"]
+    expected |= dict.fromkeys(unreadable)
     assert apply(spark, parse_score, expected) == expected
 
 

@@ -57,7 +57,7 @@ def test_publishing_quarantines_the_rest_and_can_be_rerun(spark, forum, awkward_
     quarantined = SnapshotTable(spark, f"{tmp_path}/quarantine").read()
     ids = published.select("id").union(quarantined.select("id"))
     assert rows_of(ids) == rows_of(forum.questions.select("id"))
-    assert rows_of(quarantined.where("id = 2004").select("score", "reason")) == [("1e3", "bad_score")]
+    assert (2004, "1e3", "bad_score") in rows_of(quarantined.select("id", "score", "reason"))
 
 
 def test_one_published_year_can_be_replaced_alone(spark, forum, awkward_forum, tmp_path):
@@ -84,10 +84,13 @@ def test_an_upsert_rewrites_only_the_buckets_it_changes(spark, forum, tmp_path):
     store.start(forum.table("questions"), buckets=5)
     store.upsert(forum.table("question_feed").where("id = 7"))
     assert len(SnapshotTable(spark, str(tmp_path)).superseded()) == 1
-    assert rows_of(store.read().where("status != 'kept'").select("id", "status")) == [(7, "updated")]
+    changed = store.read().where("status != 'kept'")
+    assert rows_of(changed.select("id", "status")) == [(7, "updated")]
 
 
-def test_a_stopped_merge_leaves_a_complete_table(spark, forum, awkward_forum, tmp_path, monkeypatch):
+def test_a_stopped_merge_leaves_a_complete_table(
+    spark, forum, awkward_forum, tmp_path, monkeypatch
+):
     store = QuestionStore(spark, str(tmp_path))
     store.start(forum.table("questions"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -98,7 +101,9 @@ def test_a_stopped_merge_leaves_a_complete_table(spark, forum, awkward_forum, tm
     assert_matches_sql(merged, awkward_forum, tables.MERGE_QUESTION_FEED_SQL)
 
 
-def test_word_counts_survive_late_parts_and_stops(spark, forum, awkward_forum, tmp_path, monkeypatch):
+def test_word_counts_survive_late_parts_and_stops(
+    spark, forum, awkward_forum, tmp_path, monkeypatch
+):
     store = WordCountStore(forum.questions, forum.stop_words, str(tmp_path))
     store.start()
     for part in map(type_questions, feed_parts(forum)):

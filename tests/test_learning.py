@@ -24,7 +24,8 @@ ALL_RULES = f"""{VIEWS},
 training AS (SELECT id, tag FROM tagged WHERE year < 2016),
 evidence AS (SELECT id, word FROM real_words UNION SELECT id, '' FROM typed),
 seen AS (
-    SELECT word, count(*) AS total FROM evidence WHERE id IN (SELECT id FROM training) GROUP BY word),
+    SELECT word, count(*) AS total FROM evidence
+    WHERE id IN (SELECT id FROM training) GROUP BY word),
 rules AS (
     SELECT word, tag, count(*) / (total + {predictions.DOUBT}) AS confidence
     FROM evidence JOIN training USING (id) JOIN seen USING (word) GROUP BY word, tag, total)
@@ -63,7 +64,8 @@ def test_topic_trend_recovers_planted_shares(spark):
     questions = spark.createDataFrame(numbered, "id bigint, year int, title string")
     stop_words = spark.createDataFrame([], "word string")
     model = topics.learn_title_topics(questions, stop_words, topics=2)
-    trend = {(r.label[0], r.year): r for r in topics.topic_trend(questions, stop_words, model).collect()}
+    found = topics.topic_trend(questions, stop_words, model).collect()
+    trend = {(row.label[0], row.year): row for row in found}
     planted = {("a", 2010): 0.75, ("b", 2010): 0.25, ("a", 2011): 0.25, ("b", 2011): 0.75}
     assert {key: row.share for key, row in trend.items()} == pytest.approx(planted, abs=0.01)
     assert trend["b", 2010].growth is None
@@ -97,7 +99,8 @@ def test_three_rules_per_word_suggest_what_all_rules_would(spark, awkward_forum)
 def test_closed_questions_get_higher_probabilities(spark, sample_forum):
     rows = rows_of(learning.predict_closed(spark, sample_forum))
     assert [row[:2] for row in rows] == [row[:2] for row in sql_rows(sample_forum, RECENT)]
-    closed, still_open = ([p for _, state, p in rows if state is wanted] for wanted in (True, False))
+    closed = [chance for _, is_closed, chance in rows if is_closed]
+    still_open = [chance for _, is_closed, chance in rows if not is_closed]
     assert np.mean(np.sign(np.subtract.outer(closed, still_open)) + 1) / 2 >= 0.68
     assert sum(closed + still_open) == pytest.approx(len(closed), rel=0.25)
 

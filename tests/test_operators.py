@@ -81,7 +81,8 @@ def test_wide_baskets_count_like_short_ones(spark, min_count):
 
 
 def test_a_crowded_basket_becomes_short_sentences_without_loss(spark):
-    rows = [(1, "spam")] * 900 + [(1, f"tag{i}") for i in range(100)] + [(2, "a"), (2, "a"), (2, "b")]
+    rows = [(1, "spam")] * 900 + [(1, f"tag{i}") for i in range(100)]
+    rows += [(2, "a"), (2, "a"), (2, "b")]
     with settings(spark, {GROUP_ROWS.setting: 50}):
         found = baskets.sentences(spark.createDataFrame(rows, "id int, tag string"), "id", "tag")
         sentences = [sorted(row.words) for row in found.collect()]

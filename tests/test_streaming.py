@@ -1,5 +1,9 @@
 """The streaming jobs give the batch result across late rows, restarts and repeated batches."""
 
+import os
+import time
+from datetime import timedelta
+
 import pytest
 
 from forumscope.plans.normalize import type_questions
@@ -36,7 +40,8 @@ def test_restarts_and_repeated_batches_change_nothing(spark, tmp_path, name):
     write_forum(data, tables)
     for delivery in range(3):
         for table, rows in arriving.items():
-            add_file(data, table, rows[delivery::3])
+            backdated = time.time() - delivery * timedelta(days=100).total_seconds()
+            os.utime(add_file(data, table, rows[delivery::3]), (backdated, backdated))
         result = query.run(spark, str(data), str(output))
         if delivery == 1:
             forget_commit(output, delivery)
