@@ -18,14 +18,15 @@ def parse_timestamp(column: str) -> Column:
 
     Spark's cast checks digits and calendar, but also takes looser forms like ``2014-3-9 1:02Z``.
     None of those begins with a four-digit year, has the ``T`` in its place, fills 19 characters and
-    can then take a fraction. Testing that is several times faster than matching a pattern.
+    can then take a fraction. Testing that costs about half as much as matching a pattern.
     """
     text = f"`{column}`"
-    return F.expr(
-        f"""CASE WHEN {text} BETWEEN '0001-' AND '9999-99'
-                  AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = 'T'
-            THEN try_cast(rpad({text}, 19, '?') || '.0' AS timestamp_ntz) END"""
+    in_form = (
+        f"{text} BETWEEN '0001-' AND '9999-99'"
+        f" AND substr({text}, 5, 1) = '-' AND substr({text}, 11, 1) = 'T'"
     )
+    written = f"rpad({text}, 19, '?') || if({in_form}, '.0', null)"
+    return F.expr(f"try_cast({written} AS timestamp_ntz)")
 
 
 def parse_score(column: str) -> Column:

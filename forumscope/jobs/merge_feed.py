@@ -8,6 +8,8 @@ from forumscope.plans.versions import effective_changes, latest_versions
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.sources.workspace import checkpoint
 
+KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+
 BUCKET_ROWS = 4_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
 
@@ -30,7 +32,7 @@ class QuestionStore:
         if buckets is None:
             buckets = min(max(MIN_BUCKETS, archive.count() // BUCKET_ROWS), MAX_BUCKETS)
         rows = archive.withColumns(
-            {"exported_at": F.lit(None).cast("timestamp_ntz"), "status": F.lit("kept")}
+            {"exported_at": F.lit(None).cast("timestamp_ntz"), "status": F.lit(KEPT)}
         )
         rows = _in_buckets(rows, buckets).hint("rebalance", "bucket")
         self._table.write(rows, ["bucket"], buckets=buckets)
@@ -41,29 +43,29 @@ class QuestionStore:
         Late and repeated versions change nothing, so parts of the feed may come in any order.
         """
         buckets = self._table.commit().note["buckets"]
-        stored = self._table.read()
-        versions = checkpoint(latest_versions(feed))
-        known = stored.select("id", "exported_at", "status").join(
-            broadcast_if_small(versions.select("id")), "id", "left_semi"
-        )
-        is_archived = F.col("old.status").isin("kept", "updated")
-        changes = effective_changes(versions, known).select(
-            *versions.columns, F.when(is_archived, "updated").otherwise("inserted").alias("status")
-        )
-        changes = checkpoint(_in_buckets(changes, buckets))
-        touched = [row.bucket for row in changes.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        unchanged = stored.where(F.col("bucket").isin(touched)).join(
-            broadcast_if_small(changes.select("id")), "id", "left_anti"
-        )
-        merged = unchanged.unionByName(changes).hint("rebalance", "bucket")
-        self._table.replace_partitions(merged, touched, buckets=buckets)
+        versions = checkpoint(_in_buckets(latest_versions(feed), buckets))
+        known = self._stored_rows(_buckets_of(versions), versions, "left_semi")
+        status = F.when(F.col("old.status").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
+        changes = effective_changes(versions, known.select("id", "exported_at", "status"))
+        changes = checkpoint(changes.withColumn("status", status).drop("old"))
+        if touched := _buckets_of(changes):
+            merged = self._stored_rows(touched, changes, "left_anti").unionByName(changes)
+            merged = merged.hint("rebalance", "bucket")
+            self._table.replace_partitions(merged, touched, buckets=buckets)
 
     def read(self) -> DataFrame:
         """One row per question."""
         return self._table.read().drop("bucket")
 
+    def _stored_rows(self, buckets: list[int], versions: DataFrame, how: str) -> DataFrame:
+        """The rows of the given buckets, joined with the ids of ``versions``."""
+        stored = self._table.read().where(F.col("bucket").isin(buckets))
+        return stored.join(broadcast_if_small(versions.select("id")), "id", how)
+
+
+def _buckets_of(rows: DataFrame) -> list[int]:
+    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+
 
 def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
     bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")

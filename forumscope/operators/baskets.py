@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.limits import GROUP_ROWS
-from forumscope.operators.joins import lookup_side, shuffle_partitions, split_crowded
+from forumscope.operators.joins import lookup_side, split_crowded
 from forumscope.operators.lists import keep_listed
+from forumscope.sessions import task_count
 from forumscope.sources.workspace import checkpoint
 
 
@@ -125,7 +126,7 @@ def frequent_sets(
     else:
         # FP-growth takes the ceiling of share x baskets; the half keeps that exactly on `needed`.
         share = (needed - 0.5) / remaining
-        miner = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(rows))
+        miner = FPGrowth(minSupport=share, numPartitions=task_count(rows.sparkSession))
         found = miner.fit(baskets).freqItemsets
     return found.where(F.size("items") > 1).select(
         F.sort_array("items").alias("items"),
@@ -176,7 +177,7 @@ def _pairs_by_piece(wide: DataFrame, limit: int) -> DataFrame:
     def side(first: str, second: str, name: str) -> DataFrame:
         meeting = F.struct("key", F.col(first).alias("first"), F.col(second).alias("second"))
         named = pieces.select(meeting.alias("meeting"), F.col("items").alias(name))
-        return named.repartition(shuffle_partitions(wide), "meeting")
+        return named.repartition(task_count(wide.sparkSession), "meeting")
 
     return (
         side("piece", "partner", "left")
@@ -197,7 +198,7 @@ def _deal(rows: DataFrame, limit: int) -> DataFrame:
     runs = (
         _with_size(counted, F.sum("copies"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(limit))))
-        .repartition(shuffle_partitions(rows), "key", "item", "first")
+        .repartition(task_count(rows.sparkSession), "key", "item", "first")
     )
     numbers = F.sequence("first", F.least(last, F.col("first") + limit - 1))
     piece = F.pmod(F.xxhash64("item", "copy"), F.ceil(F.col("size") / limit))

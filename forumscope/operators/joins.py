@@ -49,16 +49,6 @@ def split_crowded(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, Dat
     return rows.join(crowded, matches, "left_anti"), rows.join(crowded, matches, "left_semi")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """A task count for steps whose work is far larger than their input.
-
-    Adaptive execution sizes tasks by bytes read, and would merge such steps into too few.
-    """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def _bytes(value: Column, kind: DataType) -> Column:
     """About the space that a value takes in a Spark row."""
     if isinstance(kind, StringType | BinaryType):

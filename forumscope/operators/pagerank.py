@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from forumscope.limits import NODE_LINKS
 from forumscope.operators.graph import Graph, both_ways, strengths
-from forumscope.operators.joins import lookup_side, shuffle_partitions
-from forumscope.sources.workspace import checkpoint, loop_session, stage
+from forumscope.operators.joins import lookup_side
+from forumscope.sessions import loop_session, task_count
+from forumscope.sources.workspace import checkpoint, stage
 
 STEPS_PER_CHECKPOINT = 8
 MIN_TASK_ARCS = 30_000
@@ -38,7 +39,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 2e-8) -> Da
     if not count:
         return nodes.select("node", "strength", F.lit(0.0).alias("centrality"))
 
-    loop = loop_session(spark, min(shuffle_partitions(arcs), math.ceil(arc_count / MIN_TASK_ARCS)))
+    loop = loop_session(spark, min(task_count(spark), math.ceil(arc_count / MIN_TASK_ARCS)))
     walk = _Walk(loop, arcs, graph.cliques, nodes, has_hubs=most_salts > 1)
     jump = (1 - damping) / count
     guess = jump + damping * F.col("strength") / total

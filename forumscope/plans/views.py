@@ -1,13 +1,19 @@
 """Asking about DataFrames in SQL."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
+# Keeps another thread from replacing a view before the statement has been resolved against it.
+_REGISTERING = threading.Lock()
+
 
 def run_sql(text: str, **views: DataFrame) -> DataFrame:
     """Register each DataFrame as a temporary view under its keyword, and run ``text``.
 
     The views stay in the session for further statements.
     """
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return next(iter(views.values())).sparkSession.sql(text)
+    with _REGISTERING:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return next(iter(views.values())).sparkSession.sql(text)

@@ -17,7 +17,7 @@ def publish_tagged_questions(
     """Store one typed table of questions with their tags, split by year."""
     forum = Forum(spark, data)
     folder = output or new_folder(spark, "published")
-    return publish.publish_tagged_questions(forum.table("questions"), forum.tags, folder)
+    return publish.publish_tagged_questions(forum.spread_table("questions"), forum.tags, folder)
 
 
 PUBLISH_TAGGED_QUESTIONS_SQL = f"""{VIEWS}

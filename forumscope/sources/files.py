@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import re
 import uuid
 
@@ -24,15 +25,15 @@ class Folder:
     def _resolve(self, name: str):
         return self._root.suffix(f"/{name}")
 
-    def count(self, name: str) -> int:
-        """How many entries the subfolder has; none if it does not exist."""
-        folder = self._resolve(name)
-        return len(self._system.listStatus(folder)) if self._system.exists(folder) else 0
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._system.exists(self._resolve(name))
 
-    def subfolders(self, name: str) -> list[str]:
-        """The names of the folders directly inside the subfolder."""
+    def subfolders(self, name: str = "") -> list[str]:
+        """The folders directly inside this one, or inside one of its subfolders."""
         entries = self._system.listStatus(self._resolve(name))
-        return sorted(f"{name}/{e.getPath().getName()}" for e in entries if e.isDirectory())
+        names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        return sorted(posixpath.join(name, child) for child in names)
 
     def size(self, name: str) -> int:
         """The bytes in a file, or in all files below a subfolder."""

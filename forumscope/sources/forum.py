@@ -37,6 +37,18 @@ class Forum:
         path = escape_glob(f"{self._folder.path}/{name}.parquet")
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def spread_table(self, name: str) -> DataFrame:
+        """A table with a unique ``id``, for work that costs much more per row than the scan.
+
+        A table too small to give every core a row group is dealt out first. Larger tables are
+        read in place.
+        """
+        rows, cores = self.table(name), self._cores
+        few_files = len(rows.inputFiles()) < cores
+        if few_files and self._folder.size(f"{name}.parquet") < cores * ROW_GROUP_BYTES // 2:
+            return rows.repartition(cores, "id")
+        return rows
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's present and future files as a stream.
 
@@ -63,16 +75,8 @@ class Forum:
 
     @property
     def spread_questions(self) -> DataFrame:
-        """The typed questions for text analysis, which costs much more per row than a scan.
-
-        A table too small to give every core a row group is dealt out first. Larger tables are
-        read in place.
-        """
-        rows, cores = self.table("questions"), self._cores
-        few_files = len(rows.inputFiles()) < cores
-        if few_files and self._folder.size("questions.parquet") < cores * ROW_GROUP_BYTES // 2:
-            rows = rows.repartition(cores, "id")
-        return type_questions(rows)
+        """The typed questions for text analysis, spread over all cores."""
+        return type_questions(self.spread_table("questions"))
 
     @property
     def tags(self) -> DataFrame:

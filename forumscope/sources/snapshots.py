@@ -13,6 +13,7 @@ Readers see the old version or the new one, and nothing stored is ever changed o
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -21,8 +22,6 @@ from pyspark.sql.types import StructType
 
 from forumscope.sources.files import Folder, escape_glob
 
-COMMITS = "_commits"
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -45,11 +44,19 @@ class SnapshotTable:
     @property
     def version(self) -> int:
         """The newest version, counted from 1, or 0 before the first write."""
-        return self._folder.count(COMMITS)
+
+        def is_missing(version: int) -> bool:
+            return not self._folder.exists(_commit_name(version))
+
+        # Versions have no gaps, so a search spares listing the many commits of a long stream.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
     def exists(self) -> bool:
         """Whether a write has finished."""
-        return self.version > 0
+        return self._folder.exists(_commit_name(1))
 
     def commit(self, version: int | None = None) -> Commit:
         """The description of a version, by default the newest."""
@@ -95,8 +102,7 @@ class SnapshotTable:
         """The paths that only older versions or stopped writes use, for a retention job."""
         current = self.commit()
         paths = []
-        for name in self._folder.subfolders("."):
-            name = name.removeprefix("./")
+        for name in self._folder.subfolders():
             if name.startswith("write=") and _write_version(name) <= current.version:
                 paths += self._folder.subfolders(name) if current.partition_by else [name]
         return [f"{self._folder.path}/{name}" for name in paths if name not in current.folders]
@@ -112,7 +118,7 @@ class SnapshotTable:
 
 
 def _commit_name(version: int) -> str:
-    return f"{COMMITS}/{version:08d}.json"
+    return f"_commits/{version:08d}.json"
 
 
 def _write_version(name: str) -> int:

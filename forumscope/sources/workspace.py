@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumscope.sessions import is_single_machine
 from forumscope.sources.files import escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="forumscope-")
     if context.getCheckpointDir() is None:
@@ -48,17 +49,3 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(path))
-
-
-def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session for a loop that repeats one well-balanced plan.
-
-    Adaptive execution is off there. It would plan again after every step, and it makes a checkpoint
-    forget its partitioning, so that every step would shuffle the same rows again.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session

@@ -1,12 +1,12 @@
 """Running a stream into a stored table, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forumscope.sessions import SHUFFLE_PARTITIONS, default_settings, task_count
 from forumscope.sources.counters import add_to_years
 from forumscope.sources.snapshots import SnapshotTable
 
@@ -90,18 +90,7 @@ class LiveTable:
         """Start any writer with this table's trigger and record of progress."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, STATE_ON_DISK):
+        # A query keeps the settings that it starts with.
+        settings = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        with default_settings(self.spark, settings):
             return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those it starts with."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 
 from forumscope.limits import MODEL_WORDS
 from forumscope.operators.word2vec import SkipGram, learn_vectors, sentence_vectors
@@ -69,6 +71,15 @@ def test_similar_words_are_the_nearest_stored_vectors(spark, sample_forum, tmp_p
     assert judge(rows, word_vectors(spark, tmp_path, sample_forum), 10, queries).recall == 1
 
 
+def test_similar_words_agree_with_the_ml_models_own_search(spark):
+    draw = random.Random(8)
+    sentences = [(draw.choices("abcdefghijklmnop", k=6),) for _ in range(100)]
+    model = Word2Vec(inputCol="words").fit(spark.createDataFrame(sentences, "words array<string>"))
+    vectors = model.getVectors().withColumn("vector", vector_to_array("vector"))
+    found = ranked_lists(rows_of(plans.similar_words(vectors, ["a"])))
+    assert dict(found["a"]) == pytest.approx(dict(model.findSynonymsArray("a", 10)), abs=1e-5)
+
+
 def test_unknown_query_words_give_no_rows(spark):
     vectors = [("java", 5, [1.0, 0.0]), ("", 5, [1.0, 1.0]), ("sql", 5, [-2.0, 0.0])]
     vectors = spark.createDataFrame(vectors, "word string, n bigint, vector array<double>")
