@@ -94,7 +94,9 @@ def tag_clusters(vectors: DataFrame, clusters: int = 20, seed: int = 1) -> DataF
     ``distance`` is from the tag's unit vector to the mean of those in its cluster.
     """
     points = checkpoint(vectors.withColumn("vector", unit(F.col("vector"))))
-    if points.limit(2).count() < 2:
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    clusters = points.select("vector").distinct().limit(clusters).count()
+    if clusters < 2:
         return points.select("tag", "n", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     features = points.withColumn("features", array_to_vector("vector"))
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(features)

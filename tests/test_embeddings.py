@@ -150,6 +150,15 @@ def test_tag_clusters_are_tight_and_follow_co_use(spark, folder, sample_forum, t
         assert together > 3 * np.mean(own[:, None] == own)
 
 
+@pytest.mark.parametrize("directions", [1, 2, 3])
+def test_fewer_directions_than_clusters_get_one_each(spark, directions):
+    rows = [(f"tag{i}", 5, [1.0, float(i % directions)]) for i in range(6)]
+    vectors = spark.createDataFrame(rows, "tag string, n bigint, vector array<double>")
+    clustered = rows_of(plans.tag_clusters(vectors))
+    assert len({cluster for _, _, cluster, _ in clustered}) == directions
+    assert [distance for *_, distance in clustered] == pytest.approx([0] * 6)
+
+
 def test_words_beyond_the_model_are_placed_among_their_contexts(spark):
     draw = random.Random(2)
     sentences = [([f"{t}{draw.randrange(5)}" for _ in range(4)],) for t in "ab" * 1500]
