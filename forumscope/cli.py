@@ -10,6 +10,9 @@ from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
 
+# The commands run unattended, so they open no web page.
+SESSION_SETTINGS = {"spark.ui.enabled": "false"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -50,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("forumscope").getOrCreate()
+    return SparkSession.builder.appName("forumscope").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _report(args: argparse.Namespace) -> None:

@@ -2,7 +2,7 @@
 
 Nearly all baskets are short and are gathered by one shuffle. A key with very many rows, such as a
 placeholder id, is found first and kept as rows or cut into pieces, so that no task holds all of it.
-Items are not null.
+Items are strings, and not null.
 """
 
 import math

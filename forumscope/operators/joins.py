@@ -20,9 +20,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Prepare a stored or checkpointed table as the "one" side of a many-to-one join.
 
     A small table is broadcast, which leaves the other side unshuffled. A large one is shuffled like
-    the other side, and adaptive execution splits the hot keys.
+    the other side, whatever Spark estimates, and adaptive execution splits the hot keys.
     """
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def lookup_side(table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Filtering rows and array elements by a one-column table of values.
+"""Filtering rows and array elements by a one-column table of strings.
 
 Lists of stop words and terms are short as a rule, and become a set lookup inside the scan. Longer
 ones are joined instead, with the same result. Neither the list nor the filtered values hold nulls.
@@ -30,12 +30,22 @@ def drop_listed_elements(rows: DataFrame, column: str, listed: DataFrame) -> Dat
     return _filter_elements(rows, column, listed, keep=False)
 
 
-def _values_if_short(listed: DataFrame) -> list | None:
+def _values_if_short(listed: DataFrame) -> list[str] | None:
     limit = LIST_ROWS.of(listed)
     rows = listed.take(limit + 1)
     return [row[0] for row in rows] if len(rows) <= limit else None
 
 
+def _membership(value: str, values: list[str], keep: bool) -> str:
+    """SQL that is true if ``value`` is (or, without ``keep``, is not) among ``values``.
+
+    One text reaches Spark much faster than hundreds of single literals, and hex needs no escaping.
+    """
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS string)" for text in values)
+    is_listed = f"{value} IN ({literals})" if values else "false"
+    return is_listed if keep else f"NOT ({is_listed})"
+
+
 def _join(rows: DataFrame, column: str, listed: DataFrame, keep: bool) -> DataFrame:
     matches = F.col(column) == F.col("_listed")
     return rows.join(listed.toDF("_listed"), matches, "left_semi" if keep else "left_anti")
@@ -45,13 +55,14 @@ def _filter_rows(rows: DataFrame, column: str, listed: DataFrame, keep: bool) ->
     values = _values_if_short(listed)
     if values is None:
         return _join(rows, column, listed, keep)
-    return rows.where(F.col(column).isin(values) == keep)
+    return rows.where(_membership(f"`{column}`", values, keep))
 
 
 def _filter_elements(rows: DataFrame, column: str, listed: DataFrame, keep: bool) -> DataFrame:
     values = _values_if_short(listed)
     if values is not None:
-        return rows.withColumn(column, F.filter(column, lambda x: x.isin(values) == keep))
+        stays = _membership("element", values, keep)
+        return rows.withColumn(column, F.expr(f"filter(`{column}`, element -> {stays})"))
 
     # Rows need no key of their own: each different array is filtered once, under its digest.
     keyed = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(column), 256)))

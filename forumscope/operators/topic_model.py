@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.functions.matrices import known_words, sum_rows, to_lists, to_matrix, topic_shares
+from forumscope.functions.vectors import sum_vector
 from forumscope.operators.sampling import shuffled_sample
 from forumscope.operators.vocabulary import model_words
 from forumscope.sources.workspace import checkpoint
@@ -105,12 +106,11 @@ def _expected_counts(texts: DataFrame, words: pd.Index, weights: np.ndarray) ->
         used = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch({"position": used, "counts": to_lists(counts[used])})
 
-    sums = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(weights.shape[1])))
     totals = (
         texts.select("words")
         .mapInArrow(count, "position bigint, counts array<double>")
         .groupBy("position")
-        .agg(sums.alias("counts"))
+        .agg(sum_vector("counts", weights.shape[1]).alias("counts"))
         .toArrow()
     )
     shared.unpersist()

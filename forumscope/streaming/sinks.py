@@ -10,6 +10,7 @@ from forumscope.sessions import SHUFFLE_PARTITIONS, default_settings, task_count
 from forumscope.sources.counters import add_to_years
 from forumscope.sources.snapshots import SnapshotTable
 
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,47 +51,49 @@ class LiveTable:
     ) -> StreamingQuery:
         """After each batch, store ``build(batch, stored result or None)``."""
 
-        def store(table: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-            table.write(build(batch, table.read() if table.exists() else None), batch_id=batch_id)
+        def store(table: SnapshotTable, batch: DataFrame, note: dict) -> None:
+            table.write(build(batch, table.read() if table.exists() else None), **note)
 
-        return self.for_each_batch(stream, mode, store)
+        return self._for_each_batch(stream, mode, store)
 
     def keep_adding(
         self, stream: DataFrame, keys: Sequence[str], count: Callable[[DataFrame], DataFrame]
     ) -> StreamingQuery:
         """Add ``count(batch)``, one row per year and ``keys``, to the stored counts."""
 
-        def store(table: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
-            add_to_years(table, count(batch), keys, batch_id=batch_id)
+        def store(table: SnapshotTable, batch: DataFrame, note: dict) -> None:
+            add_to_years(table, count(batch), keys, **note)
 
-        return self.for_each_batch(stream, "append", store)
+        return self._for_each_batch(stream, "append", store)
 
-    def for_each_batch(
-        self, stream: DataFrame, mode: str, store: Callable[[SnapshotTable, DataFrame, int], None]
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start any writer with this table's trigger and record of progress."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
+        # A query keeps the settings that it starts with.
+        settings = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        with default_settings(self.spark, settings):
+            return writer.start()
+
+    def _for_each_batch(
+        self, stream: DataFrame, mode: str, store: Callable[[SnapshotTable, DataFrame, dict], None]
     ) -> StreamingQuery:
-        """Call ``store`` once per batch. It must note the ``batch_id`` in the commit it makes.
+        """Call ``store`` once per batch, with the note that its commit must carry.
 
         After a stop Spark repeats the last batch, and the note tells whether it is already stored.
         """
 
         def store_once(batch: DataFrame, batch_id: int) -> None:
             table = SnapshotTable(batch.sparkSession, self.path)
-            stored_id = table.commit().note["batch_id"] if table.exists() else -1
-            if batch_id < stored_id:
-                raise RuntimeError(f"{self.path} is ahead of the stream's record of its progress.")
-            if batch_id > stored_id:
-                store(table, batch, batch_id)
+            query_id = self.spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+            note = {"query_id": query_id, "batch_id": batch_id}
+            stored = table.commit().note if table.exists() else {**note, "batch_id": -1}
+            if stored["query_id"] != query_id:
+                raise RuntimeError(f"The record of progress for {self.path} has been lost.")
+            if batch_id > stored["batch_id"]:
+                store(table, batch, note)
             else:
                 # Spark saves the stream's own state only once the batch has been read.
                 batch.write.format("noop").mode("append").save()
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(store_once))
-
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start any writer with this table's trigger and record of progress."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress")
-        # A query keeps the settings that it starts with.
-        settings = {**STATE_ON_DISK, SHUFFLE_PARTITIONS: str(task_count(self.spark))}
-        with default_settings(self.spark, settings):
-            return writer.start()

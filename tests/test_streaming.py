@@ -1,10 +1,12 @@
 """The streaming jobs give the batch result across late rows, restarts and repeated batches."""
 
 import os
+import shutil
 import time
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from forumscope.plans.normalize import type_questions
 from forumscope.queries.catalog import all_queries
@@ -86,3 +88,11 @@ def test_a_tag_climbs_onto_the_list_with_its_earlier_uses(spark, tmp_path):
         start_top_tags(tags, target, k=1).awaitTermination()
     assert stored_lists(spark, target, "tag") == [["a"], ["a"], ["b"]]
     assert rows_of(target.read()) == [(1, "b", 3)]
+
+
+def test_a_stream_without_its_progress_refuses_to_count_again(spark, awkward_forum, tmp_path):
+    query = all_queries()["stream_hour_activity"]
+    query.run(spark, awkward_forum, str(tmp_path / "first"))
+    shutil.copytree(tmp_path / "first" / "table", tmp_path / "second" / "table")
+    with pytest.raises(StreamingQueryException, match="record of progress"):
+        query.run(spark, awkward_forum, str(tmp_path / "second"))
