@@ -10,7 +10,7 @@ from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forumscope.limits import GROUP_ROWS
@@ -79,12 +79,20 @@ class Baskets:
             return F.array_append(items, None) if with_margins else items
 
         items = F.sort_array(F.collect_set("item")).alias("items")
-        baskets = self._short.groupBy("key").agg(items)
+        baskets = gather(self._short, "key").agg(items)
         firsts = baskets.select("items", F.posexplode(padded(F.col("items"))).alias("place", "a"))
         later_items = F.slice("items", F.col("place") + 2, F.size("items"))
         return firsts.select("a", F.explode(padded(later_items)).alias("b"))
 
 
+def gather(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group rows for collecting into arrays, where all groups are known to be short.
+
+    Collecting does not shrink them, so shuffling first spares a sort on the sending side.
+    """
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def sentences(rows: DataFrame, key: str, item: str) -> DataFrame:
     """Each basket as an array ``words``, repeats kept, in an arbitrary but repeatable order.
 
@@ -97,7 +105,7 @@ def sentences(rows: DataFrame, key: str, item: str) -> DataFrame:
         pieces = pieces.unionByName(_deal(crowded, limit))
     place = F.xxhash64("key", "piece", "item").alias("place")
     in_order = F.sort_array(F.collect_list(F.struct(place, "item")))
-    return pieces.groupBy("key", "piece").agg(in_order["item"].alias("words")).select("words")
+    return gather(pieces, "key", "piece").agg(in_order["item"].alias("words")).select("words")
 
 
 def frequent_sets(

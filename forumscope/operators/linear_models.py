@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.operators.vocabulary import model_words
-from forumscope.sources.workspace import checkpoint
+from forumscope.sources.workspace import stage
 
 # A token needs this many training rows to get a weight.
 MIN_ROWS = 5
@@ -48,7 +48,7 @@ def _fit_and_apply(
     name: str,
     result: Column,
 ) -> DataFrame:
-    training = checkpoint(training.select(F.array_distinct("words").alias("words"), "label"))
+    training = stage(training.select(F.array_distinct("words").alias("words"), "label"))
     count, mean, labels_differ = training.agg(
         F.count("*"), F.avg("label"), F.min("label") < F.max("label")
     ).first()

@@ -18,7 +18,8 @@ from forumscope.functions.matrices import known_words, sum_rows, to_lists, to_ma
 from forumscope.functions.vectors import sum_vector
 from forumscope.operators.sampling import shuffled_sample
 from forumscope.operators.vocabulary import model_words
-from forumscope.sources.workspace import checkpoint
+from forumscope.sessions import task_count
+from forumscope.sources.workspace import stage
 
 # The Dirichlet priors of a text's topics and of a topic's words.
 TOPIC_PRIOR = 0.1
@@ -70,7 +71,7 @@ def learn_topics(
 
     Every executor holds the model, so it covers at most the commonest ``modelWords`` such words.
     """
-    texts = checkpoint(texts.select("id", "words"))
+    texts = stage(texts.select("id", "words"))
     words = pd.Index(model_words(texts, min_count))
     weights = _normalize(np.random.default_rng(seed).gamma(1.0, size=(len(words), topics)))
     if words.empty:
@@ -106,8 +107,10 @@ def _expected_counts(texts: DataFrame, words: pd.Index, weights: np.ndarray) ->
         used = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch({"position": used, "counts": to_lists(counts[used])})
 
+    # Every task sends a whole table of counts, so a few long tasks shuffle less than many short.
     totals = (
         texts.select("words")
+        .coalesce(4 * task_count(texts.sparkSession))
         .mapInArrow(count, "position bigint, counts array<double>")
         .groupBy("position")
         .agg(sum_vector("counts", weights.shape[1]).alias("counts"))

@@ -14,7 +14,7 @@ from forumscope.operators.vocabulary import count_that_fits
 from forumscope.plans.normalize import named_tags, per_tag, scored
 from forumscope.plans.tags import tag_frequency, tag_word_counts, with_tags
 from forumscope.plans.words import with_words
-from forumscope.sources.workspace import checkpoint
+from forumscope.sources.workspace import checkpoint, stage
 
 FIRST_RECENT_YEAR = 2016
 
@@ -79,7 +79,7 @@ def suggest_tags(
     """
     tagged_ids = named_tags(tags).groupBy("id").agg(F.lit(True).alias("tagged"))
     trains = F.coalesce(F.col("tagged") & (F.col("year") < first_recent_year), F.lit(False))
-    titles = checkpoint(
+    titles = stage(
         with_words(questions, stop_words, keep_empty=False)
         .join(tagged_ids, "id", "left")
         .select("id", F.array_distinct("words").alias("words"), trains.alias("trains"))

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.functions.text import no_words
-from forumscope.operators.joins import lookup_side
+from forumscope.limits import GROUP_ROWS
+from forumscope.operators.baskets import gather
+from forumscope.operators.joins import lookup_side, split_crowded
 from forumscope.operators.ordering import with_rank
 from forumscope.operators.ranking import top_k, top_k_per_group
 from forumscope.plans.normalize import dated, per_tag, with_asker
@@ -25,12 +27,17 @@ def top_tags(tags: DataFrame, k: int = 20) -> DataFrame:
 def tag_baskets(tags: DataFrame) -> DataFrame:
     """``(id, tags)``: each id's non-null tags as one sorted array, repeats kept.
 
-    Repeats cross the shuffle as a count and are written out again only in the result row.
+    The repeats of an id with very many rows cross the shuffle as counts, and are written out again
+    only in the result row.
     """
-    counted = tags.groupBy("id", "tag").agg(F.count("tag").cast("int").alias("copies"))
+    ordinary, crowded = split_crowded(tags, "id", GROUP_ROWS.of(tags))
+    baskets = gather(ordinary, "id").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+    if crowded is None:
+        return baskets
+    counted = crowded.groupBy("id", "tag").agg(F.count("tag").cast("int").alias("copies"))
     runs = F.sort_array(F.collect_list(F.struct("tag", "copies")))
     basket = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["tag"], run["copies"])))
-    return counted.groupBy("id").agg(basket.alias("tags"))
+    return baskets.union(counted.groupBy("id").agg(basket))
 
 
 def with_tags(questions: DataFrame, tags: DataFrame) -> DataFrame:

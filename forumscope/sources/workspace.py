@@ -42,9 +42,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, which another session may be given to read.
 
-    Spark then knows the table's true size, and broadcasts it in a join only if that is below
-    ``spark.sql.autoBroadcastJoinThreshold``. A checkpoint inherits its plan's size estimate, which
-    multiplies out of all proportion in a loop of joins.
+    Text takes about a fifth of the space. Spark also knows the table's true size, and broadcasts it
+    in a join only if that is below ``spark.sql.autoBroadcastJoinThreshold``. A checkpoint inherits
+    its plan's size estimate, which multiplies out of all proportion in a loop of joins.
     """
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
