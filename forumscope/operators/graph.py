@@ -39,12 +39,17 @@ def strengths(arcs: DataFrame, cliques: DataFrame | None = None) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``(node, group, size)`` for every linked node; ``group`` is its component's smallest node.
+    """``(node, group, size)`` for every linked node; ``group`` is its component's smallest node."""
+    return _named(component_labels(links))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """``(node, group)`` for every node of the ``(a, b)`` links; ``group`` is one of its component.
 
     In each pass every node merges into the neighbour with the smallest hash (Bögeholz et al.,
     2020). The graph shrinks by a constant factor each time, even if it is one long chain.
     """
-    arcs = checkpoint(both_ways(links))
+    arcs = checkpoint(both_ways(links.withColumn("weight", F.lit(1))))
     nodes = arcs.select("node").distinct()
     merges = []
     while not arcs.isEmpty():
@@ -56,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.min(F.least(own, other))["node"].alias("group")
         merges.append(stage(arcs.groupBy("node").agg(lowest)))
         arcs = checkpoint(merge_nodes(arcs, merges[-1]).where("node != other"))
-    return named_groups(nodes, merges)
+    return _compose(nodes, merges)
 
 
 def merge_nodes(arcs: DataFrame, merge: DataFrame) -> DataFrame:
@@ -75,10 +80,17 @@ def merge_nodes(arcs: DataFrame, merge: DataFrame) -> DataFrame:
 
 def named_groups(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     """``(node, group, size)`` after all ``merges``, each group named after its smallest node."""
+    return _named(_compose(nodes, merges))
+
+
+def _compose(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
     groups = merges[0] if merges else nodes.select("node", F.col("node").alias("group"))
     for merge in merges[1:]:
         groups = groups.join(merge.toDF("group", "merged"), "group", "left")
         groups = groups.select("node", F.coalesce("merged", "group").alias("group"))
-    groups = checkpoint(groups)
+    return checkpoint(groups)
+
+
+def _named(groups: DataFrame) -> DataFrame:
     names = groups.groupBy("group").agg(F.min("node").alias("name"), F.count("*").alias("size"))
     return groups.join(stage(names), "group").select("node", F.col("name").alias("group"), "size")

@@ -9,11 +9,15 @@ from forumscope.sources.workspace import checkpoint
 
 WORD_BYTES = 8
 
+# What a broadcast hash table spends on each row besides its values.
+ROW_OVERHEAD_BYTES = 48
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table, measured by one pass over it, may be sent to every executor."""
     row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.of(table)
+    total = table.agg(F.sum(row_bytes + ROW_OVERHEAD_BYTES)).first()[0]
+    return (total or 0) <= BROADCAST_BYTES.of(table)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

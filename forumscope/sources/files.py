@@ -4,7 +4,10 @@ import posixpath
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Parquet cannot be split below a row group, which is about this large by default.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def escape_glob(path: str) -> str:
@@ -58,3 +61,9 @@ class Folder:
         self._system.mkdirs(target.getParent())
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
+
+
+def needs_spreading(rows: DataFrame, folder: Folder, name: str) -> bool:
+    """Whether ``rows``, stored as ``name``, are too few to give every core a row group."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return len(rows.inputFiles()) < cores and folder.size(name) < cores * ROW_GROUP_BYTES // 2

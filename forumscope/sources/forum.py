@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forumscope.plans.normalize import type_questions
 from forumscope.plans.views import run_sql
-from forumscope.sources.files import Folder, escape_glob
+from forumscope.sources.files import ROW_GROUP_BYTES, Folder, escape_glob, needs_spreading
 
 QUESTION_FIELDS = (
     "owner_user_id string, creation_date string, closed_date string, score string, title string"
@@ -21,9 +21,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
-# Parquet cannot be split below a row group, which is about this large by default.
-ROW_GROUP_BYTES = 128 << 20
-
 
 class Forum:
     """Lazy access to the tables in ``folder``, in batch or as streams."""
@@ -43,10 +40,9 @@ class Forum:
         A table too small to give every core a row group is dealt out first. Larger tables are
         read in place.
         """
-        rows, cores = self.table(name), self._cores
-        few_files = len(rows.inputFiles()) < cores
-        if few_files and self._folder.size(f"{name}.parquet") < cores * ROW_GROUP_BYTES // 2:
-            return rows.repartition(cores, "id")
+        rows = self.table(name)
+        if needs_spreading(rows, self._folder, f"{name}.parquet"):
+            return rows.repartition(self._cores, "id")
         return rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_forum() -> str:
     """The folder of a realistic forum of about 12,000 questions."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
