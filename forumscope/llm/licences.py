@@ -159,7 +159,8 @@ def _grams(paragraphs: DataFrame, *keys: str) -> DataFrame:
     tokens = paragraphs.select(*keys, words(spelled, r"[\p{L}\d]+").alias("words"))
     word, following = F.col("word"), F.get("words", F.col("place") + 1)
     is_plain = word.isin(FUNCTION_WORDS)
-    pair = F.when(~(is_plain & following.isin(FUNCTION_WORDS)), F.concat(word, F.lit(" "), following))
+    both_plain = is_plain & following.isin(FUNCTION_WORDS)
+    pair = F.when(~both_plain, F.concat(word, F.lit(" "), following))
     return (
         tokens.select(*keys, "words", F.posexplode_outer("words").alias("place", "word"))
         .select(*keys, F.stack(F.lit(2), F.when(~is_plain, word), pair).alias("gram"))

@@ -67,7 +67,8 @@ def _key() -> Column:
 def _draw(
     docs: DataFrame, weights: DataFrame, scale: float, max_epochs: float, seed: int
 ) -> DataFrame:
-    sizes = docs.select(_key().alias("doc"), F.size(words(F.col("text"))).cast("long").alias("size"))
+    size = F.size(words(F.col("text"))).cast("long")
+    sizes = docs.select(_key().alias("doc"), size.alias("size"))
     sizes = stage(sizes.groupBy("doc", "size").agg(F.count("*").alias("repeats")))
     # Inside a struct, the null source joins like any other.
     sizes = sizes.withColumns(

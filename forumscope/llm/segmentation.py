@@ -41,7 +41,8 @@ def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
         paths = [_viterbi(name, words or [], rarest) for name, words in pairs]
         return pa.array(paths, pa.list_(pa.string()))
 
-    return keyed.join(found, "key", "left").select("name", best_words("name", "known").alias("words"))
+    words = best_words("name", "known").alias("words")
+    return keyed.join(found, "key", "left").select("name", words)
 
 
 def _viterbi(name: str, known: list[dict], unknown_cost: float) -> list[str]:

@@ -46,8 +46,9 @@ def filter_urls(
     prior = math.log(blocked_share / (1 - blocked_share))
     log_odds = F.coalesce("evidence", F.lit(0)).cast("double") + prior
     by_model = F.when(log_odds > 0, "block").otherwise("allow")
-    judged = _score(addresses, labelled).join(_best_rules(addresses, rules), ["host", "path"], "full")
-    return parsed.join(stage(judged), ["host", "path"], "left").select(
+    address = ["host", "path"]
+    judged = _score(addresses, labelled).join(_best_rules(addresses, rules), address, "full")
+    return parsed.join(stage(judged), address, "left").select(
         "page_id",
         "host",
         "path",
@@ -73,8 +74,8 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     deepest = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     suffixes = [F.substring_index("host", ".", -labels) for labels in range(1, deepest + 1)]
-    rule = F.concat("domain", "prefix")
-    precedence = F.struct(F.length(rule), F.col("verdict") == "block", rule.alias("rule"), "verdict")
+    rule, blocks = F.concat("domain", "prefix"), F.col("verdict") == "block"
+    precedence = F.struct(F.length(rule), blocks, rule.alias("rule"), "verdict")
     return (
         addresses.withColumn("domain", F.explode(F.array_distinct(F.array(*suffixes))))
         .join(broadcast_if_small(rules), "domain")

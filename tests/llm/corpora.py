@@ -22,9 +22,10 @@ COLUMNS = {
 }
 
 # Names that the operators use for their own columns.
-CLASHING = ["doc", "Facts", "facts_", "row", "node", "words", "size", "copy", "host", "a.b", "found"]
+CLASHING = "doc Facts facts_ row node words size copy host found a.b".split()
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "\n\n", "one", "ÉTÉ İß\u00a0x \U0001f600 \x00 \x1c y", "A\r\nb\r\n"]
+ODD_LETTERS = "ÉTÉ İß x \U0001f600 \x00 \x1c y"
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "\n\n", "one", ODD_LETTERS, "A\r\nb\r\n"]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -3,8 +3,6 @@
 import hashlib
 import re
 
-from pyspark.sql import functions as F
-
 from forumscope.llm import queries
 from forumscope.llm.decontamination import decontaminate, find_contamination
 from forumscope.llm.examples import literal_table
@@ -70,9 +68,9 @@ def test_spans_are_merged_and_edited_quotes_are_near(spark):
 
 
 def test_a_full_index_answers_any_phrase_within_its_slop(spark):
-    texts = ["pad " * shift + "rare " + "pad " * gap + "end" for shift in range(40) for gap in (0, 2, 3)]
+    texts = [f"{'pad ' * shift}rare {'pad ' * gap}end" for shift in range(40) for gap in (0, 2, 3)]
     index = PhraseIndex.build(documents(spark, numbered(texts)))
-    phrases = spark.range(1).select(F.lit(7).alias("phrase_id"), F.lit(["rare", "end"]).alias("terms"))
+    phrases = literal_table(spark, [(7, ["rare", "end"])], "phrase_id int, terms array<string>")
     found = index.search(phrases, slop=2).select("doc.doc_id", "first", "last", "exact")
     expected = [(3 * shift, shift, shift + 1, True) for shift in range(40)]
     expected += [(3 * shift + 1, shift, shift + 3, False) for shift in range(40)]

@@ -19,7 +19,8 @@ PAGES = {
     <section id="comments"><article><p>{OTHER}</p></article></section></main>
     <aside><p>{OTHER}</p></aside><form><label>Your name</label><input></form>""": TEXT,
     f"""<div class="page has-sidebar"><div id="topNav">{MENU}</div><div class="cookie-bar">{OTHER}
-    </div><div class="post-body">{BODY}</div><div class="comment"><div class="content">{OTHER}""": TEXT,
+    </div><div class="post-body">{BODY}</div>
+    <div class="comment"><div class="content">{OTHER}""": TEXT,
     f"<form><div>{MENU}</div><div id='content'>{BODY}</div><div>{OTHER}</div></form>": TEXT,
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{MENU}<td>Made in 2009</table>": TEXT,
     f"<article>{BODY}<p hidden>{OTHER}<div style='display: none'>{OTHER}</div>{MENU}": TEXT,

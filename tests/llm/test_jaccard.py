@@ -90,7 +90,7 @@ def test_the_query_matches_its_sql(spark, sample_forum):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.integers(1, 700), st.integers(0, 80), st.integers(0, 80), st.integers(0, 99))
-def test_no_filter_loses_a_pair_that_just_reaches_the_threshold(shared, only_left, only_right, seed):
+def test_no_filter_loses_a_pair_right_at_the_threshold(shared, only_left, only_right, seed):
     union = only_left + shared + only_right
     hashes = np.random.default_rng(seed).integers(2**64, size=union, dtype=np.uint64)
     pair = np.sort(hashes[: only_left + shared]), np.sort(hashes[only_left:])

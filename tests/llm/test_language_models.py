@@ -50,7 +50,8 @@ def cost(model, grams, parameters):
 
 
 def test_the_baseline_equals_a_direct_count(spark, tmp_path):
-    docs = numbered([*ODD_TEXTS, "E S e", "x" * 99, prose(0, 20_000), *map(prose, range(30), range(30))])
+    texts = [prose(length, length) for length in (*range(30), 20_000)]
+    docs = numbered([*ODD_TEXTS, "E S e", "x" * 99, *texts])
     docs += [docs[7], (7, "same id", None), (None, "no id", None)]
 
     def held_out(doc_id):
@@ -58,8 +59,9 @@ def test_the_baseline_equals_a_direct_count(spark, tmp_path):
 
     counts = Counter(t for doc_id, text, _ in docs if not held_out(doc_id) for t in tokens_of(text))
     result = queries.lm_scoring(spark, write_tables(tmp_path, documents=docs))
+    exact = ["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"]
     assert_same_rows(
-        rows_of(result.select("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score")),
+        rows_of(result.select(exact)),
         [(i, held_out(i), counts.total(), *unigram_score(text, counts)) for i, text, _ in docs],
     )
     assert all(-math.inf < row.score < 0 for row in result.collect())
@@ -79,7 +81,8 @@ def test_tokens_beyond_the_broadcast_are_joined(spark):
 
 def test_models_of_nothing_spend_eight_bits_a_byte(spark):
     docs, nothing = documents(spark, numbered(ODD_TEXTS)), documents(spark, [])
-    scored = UnigramModel.fit(nothing).score(docs.withColumn("m", ContextModel.fit(nothing).score()))
+    mixed = docs.withColumn("m", ContextModel.fit(nothing).score())
+    scored = UnigramModel.fit(nothing).score(mixed)
     assert set(rows_of(scored.select("m.bits_per_byte", "unigram.log10_p"))) == {(8.0, 0.0)}
 
 

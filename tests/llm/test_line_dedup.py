@@ -33,7 +33,8 @@ def by_brute_force(docs):
 
 
 def test_lines_of_ten_documents_go_everywhere(spark, tmp_path, either_plan):
-    texts = [f"{' ' * n}Ten\v\r\n\nown {n}\n{'nine' if n else 'TEN'}\n{'éÉ'[n % 2]}" for n in range(10)]
+    ends = [f"{'nine' if n else 'TEN'}\n{'éÉ'[n % 2]}" for n in range(10)]
+    texts = [f"{' ' * n}Ten\v\r\n\nown {n}\n{end}" for n, end in enumerate(ends)]
     texts += [*ODD_TEXTS, "again\n" * 30, *["only this"] * 10]
     texts.append("\n".join(f"line {n}\nonly this" for n in range(15_000)))
     docs = numbered(texts)

@@ -17,7 +17,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean += [(12, prose(12, 20_000), "a"), (13, original, "a"), (None, prose(14, 40), "b")]
     docs = [(doc_id, f"{text}\nSent from my phone", source) for doc_id, text, source in clean]
     removed = {
-        "quality_rules": [(20 + n, text, f"s{n}") for n, text in enumerate([*ODD_TEXTS, "x " * 50])],
+        "quality_rules": [(20 + n, junk, str(n)) for n, junk in enumerate(["x " * 50, *ODD_TEXTS])],
         "line_dedup": [(30 + n, prose(102, 30), "b") for n in range(10)],
         "jaccard_join": [(40, original, "b"), (41, f"{original} and more", "a"), docs[0]],
         "decontamination": [(50, f"{prose(103, 50)} {item}", "a")],

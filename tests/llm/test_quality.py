@@ -20,7 +20,8 @@ def measures(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {at + step for at, found in enumerate(windows) if counts[found] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -38,7 +39,8 @@ def test_measures_equal_a_direct_count(spark, tmp_path):
     docs = numbered([*texts, *(prose(seed, 60, 3) for seed in range(20))])
     docs += [docs[8], (8, prose(1, 30), None), (None, prose(2, 30), None)]
     rows = queries.quality_rules(spark, write_tables(tmp_path, documents=docs)).collect()
-    assert_same_rows([row[:7] for row in rows], [(doc_id, *measures(text)) for doc_id, text, _ in docs])
+    expected = [(doc_id, *measures(text)) for doc_id, text, _ in docs]
+    assert_same_rows([row[:7] for row in rows], expected)
     assert not any(row.kept and row.base_failed for row in rows)
 
 
@@ -77,9 +79,11 @@ def test_scores_follow_the_regularised_densities(spark):
         covariance = 0.95 * blended + np.diag(0.05 * blended.diagonal() + MIN_VARIANCE)
         offsets = points - rows.mean(axis=0)
         distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
-        densities.append((len(rows) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
+        volume = np.sqrt(np.linalg.det(covariance))
+        densities.append((len(rows) + 1) * np.exp(-distances / 2) / volume)
 
-    measured = literal_table(spark, enumerate(points.tolist()), "doc_id int, statistics array<double>")
+    schema = "doc_id int, statistics array<double>"
+    measured = literal_table(spark, enumerate(points.tolist()), schema)
     labels = [*enumerate([0] * 40 + [1] * 60), (0, 0), (1, None), (2, 7), (None, 1), (999, 0)]
     model = QualityModel.fit(measured, literal_table(spark, labels, "doc_id int, quality int"))
     scores = [score for _, score in rows_of(measured.select("doc_id", model.score()))]
@@ -98,7 +102,8 @@ def test_held_out_labels_change_no_score_and_odd_texts_get_one(spark, tmp_path_f
         results.append(rows_of(queries.quality_classifier(spark, folder)))
     assert_same_rows(*results)
     assert len(results[0]) == len(docs)
-    assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in results[0])
+    for *_, score, predicted in results[0]:
+        assert 0 <= score <= 1 and predicted == (score >= 0.3)
 
 
 def test_without_both_classes_every_score_is_the_prior(spark, tmp_path):

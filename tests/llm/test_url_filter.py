@@ -38,7 +38,8 @@ def test_rules_decide_first_and_the_model_the_rest(spark, tmp_path):
     pages = [(page_id, url, None) for page_id, url in enumerate(CASES)]
     pages += [pages[0], (0, None, None), (None, pages[1][1], None)]
     rows = queries.url_filter(spark, write_tables(tmp_path, pages=pages)).collect()
-    assert_same_rows([row[:5] for row in rows], [(page_id, *CASES[url]) for page_id, url, _ in pages])
+    expected = [(page_id, *CASES[url]) for page_id, url, _ in pages]
+    assert_same_rows([row[:5] for row in rows], expected)
     split = {row.host: row.host_words for row in rows}
     assert split["luckypokerjackpot.test"] == ["lucky", "poker", "jackpot"]
     assert split["essexlibrarydownloads.test"] == ["essex", "library", "downloads"]
