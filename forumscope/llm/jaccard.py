@@ -171,9 +171,11 @@ class JaccardJoin:
         """``(a, b, a_label, b_label, similarity)``: screened in tiles, then intersected."""
         threshold = self._threshold
         low, high = F.least("block", "partner"), F.greatest("block", "partner")
+        # Left to itself, Spark keeps a bucket's tiles in the task where a join has put them.
         pairs = (
             tiles.select("leader", "node", "label", "n_shingles", "bitmap", "block", "partner")
             .withColumns({"low": low, "high": high})
+            .repartition("leader", "low", "high")
             .groupBy("leader", "low", "high")
             .applyInArrow(
                 lambda tile: _screen(tile, threshold, likeliest_only),
