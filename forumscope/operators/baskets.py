@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forumscope.limits import GROUP_ROWS
 from forumscope.operators.joins import lookup_side, split_crowded
 from forumscope.operators.lists import keep_listed
+from forumscope.operators.ordering import with_running_total
 from forumscope.sessions import task_count
 from forumscope.sources.workspace import checkpoint
 
@@ -93,19 +94,32 @@ def gather(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(*keys).groupBy(*keys)
 
 
-def sentences(rows: DataFrame, key: str, item: str) -> DataFrame:
+def sentences(rows: DataFrame, key: str, item: str, length: int) -> DataFrame:
     """Each basket as an array ``words``, repeats kept, in an arbitrary but repeatable order.
 
-    A crowded basket is dealt out evenly into several arrays.
+    A basket with more than ``length`` rows is cut into consecutive runs of that many.
     """
-    limit = GROUP_ROWS.of(rows)
-    ordinary, crowded = split_crowded(_keyed(rows, key, item), "key", limit)
-    pieces = ordinary.withColumn("piece", F.lit(0))
-    if crowded is not None:
-        pieces = pieces.unionByName(_deal(crowded, limit))
-    place = F.xxhash64("key", "piece", "item").alias("place")
-    in_order = F.sort_array(F.collect_list(F.struct(place, "item")))
-    return gather(pieces, "key", "piece").agg(in_order["item"].alias("words")).select("words")
+    placed = _keyed(rows, key, item).withColumn("place", F.xxhash64("key", "item"))
+    ordinary, crowded = split_crowded(placed, "key", length)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "item")))
+    whole = gather(ordinary, "key").agg(in_order["item"].alias("words")).select("words")
+    return whole if crowded is None else whole.union(_consecutive_runs(crowded, length))
+
+
+def merge_twins(rows: DataFrame, key: str, item: str, min_count: int) -> tuple[Baskets, DataFrame]:
+    """The baskets with one item standing for all that are in exactly the same baskets.
+
+    Items in fewer than ``min_count`` baskets are left out. Also returns ``(a, b)`` for every item
+    ``b`` that another, ``a``, stands for. Sets of baskets are compared by a 128-bit hash.
+    """
+    members = checkpoint(_keyed(rows, key, item).distinct())
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in (0, 1)), F.count("*"))
+    items = members.groupBy("item").agg(digest.alias("digest"), F.count("*").alias("n"))
+    items = checkpoint(items.where(F.col("n") >= min_count))
+    firsts = lookup_side(items.groupBy("digest").agg(F.min("item").alias("a")))
+    twins = items.join(firsts, "digest").where("a != item").select("a", F.col("item").alias("b"))
+    remaining = members.join(firsts, F.col("item") == F.col("a"), "left_semi")
+    return Baskets(remaining, "key", "item"), twins
 
 
 def frequent_sets(
@@ -196,18 +210,14 @@ def _pairs_by_piece(wide: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _deal(rows: DataFrame, limit: int) -> DataFrame:
-    """Add ``piece`` to the rows of crowded baskets, spreading even identical rows evenly.
-
-    Identical rows are counted and then numbered, which gives the same pieces when a task is rerun.
-    """
-    counted = checkpoint(rows.groupBy("key", "item").agg(F.count("*").alias("copies")))
-    last = F.col("copies") - 1
-    runs = (
-        _with_size(counted, F.sum("copies"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(limit))))
-        .repartition(task_count(rows.sparkSession), "key", "item", "first")
-    )
-    numbers = F.sequence("first", F.least(last, F.col("first") + limit - 1))
-    piece = F.pmod(F.xxhash64("item", "copy"), F.ceil(F.col("size") / limit))
-    return runs.withColumn("copy", F.explode(numbers)).select("key", "item", piece.alias("piece"))
+def _consecutive_runs(rows: DataFrame, length: int) -> DataFrame:
+    """Cut baskets, ordered by ``place``, after every ``length`` rows. Repeats travel as counts."""
+    counted = rows.groupBy(F.struct("key").alias("key"), "place", "item").count()
+    ended = with_running_total(checkpoint(counted), "key", ["place", "item"], F.col("count"), "end")
+    start, end, cut = F.col("end") - F.col("count"), F.col("end"), F.col("cut")
+    cuts = F.sequence(start - start % length, end - 1, F.lit(length))
+    copies = (F.least(end, cut + length) - F.greatest(start, cut)).cast("int").alias("copies")
+    parts = ended.withColumn("cut", F.explode(cuts)).select("key", "cut", "end", "item", copies)
+    in_order = F.sort_array(F.collect_list(F.struct("end", "item", "copies")))
+    words = F.flatten(F.transform(in_order, lambda part: F.array_repeat(part.item, part.copies)))
+    return gather(parts, "key", "cut").agg(words.alias("words")).select("words")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from forumscope.limits import BROADCAST_BYTES
+from forumscope.limits import BROADCAST_BYTES, LIST_ROWS
 from forumscope.sources.workspace import checkpoint
 
 WORD_BYTES = 8
@@ -38,6 +38,20 @@ def lookup_side(table: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(table))
 
 
+def with_ids(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose whole-number ``id`` is in ``wanted``, a stored or checkpointed table.
+
+    A few ids reach the scan as a list and many as their range, so that it can skip row groups.
+    """
+    ids, limit = wanted.select("id").dropna(), LIST_ROWS.of(rows)
+    first = ids.take(limit + 1)
+    if len(first) <= limit:
+        return rows.where(f"id IN ({', '.join(f'{id_:d}L' for (id_,) in set(first)) or 'NULL'})")
+    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+    in_range = rows.where(F.col("id").between(lowest, highest))
+    return in_range.join(broadcast_if_small(ids), "id", "left_semi")
+
+
 def split_crowded(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose key occurs at most ``limit`` times, and the others if there are any.
 
@@ -45,10 +59,10 @@ def split_crowded(rows: DataFrame, key: str, limit: int) -> tuple[DataFrame, Dat
     the plan.
     """
     counts = rows.groupBy(F.col(key).alias("_crowded")).count()
-    crowded = counts.where(F.col("count") > limit).drop("count")
+    crowded = checkpoint(counts.where(F.col("count") > limit).drop("count"))
     if crowded.isEmpty():
         return rows, None
-    crowded = lookup_side(crowded)
+    crowded = broadcast_if_small(crowded)
     matches = F.col(key).eqNullSafe(F.col("_crowded"))
     return rows.join(crowded, matches, "left_anti"), rows.join(crowded, matches, "left_semi")
 

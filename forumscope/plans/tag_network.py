@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.operators.baskets import Baskets, Cooccurrence, frequent_sets
+from forumscope.operators.baskets import Baskets, Cooccurrence, frequent_sets, merge_twins
 from forumscope.operators.communities import communities
 from forumscope.operators.graph import Graph, connected_components
 from forumscope.operators.joins import broadcast_if_small
@@ -61,15 +61,21 @@ def tag_families(
 
     A link is strong if the tags share ``min_baskets`` baskets, and those are ``min_jaccard`` of the
     baskets with either. A family is named after its first tag, and may be a single tag.
+
+    Before wide baskets are paired up, they lose the tags too rare for a strong link and all but one
+    of any tags that always occur together. Neither changes the families.
     """
-    counts = _baskets(tags).cooccurrence(min_baskets)
+    baskets, twins = _baskets(tags), None
+    if baskets.wide is not None:
+        baskets, twins = merge_twins(named_tags(tags), "id", "tag", min_baskets)
     both, either = F.col("n"), F.col("uses_a") + F.col("uses_b") - F.col("n")
     is_strong = both * min_jaccard.denominator >= either * min_jaccard.numerator
-    strong = _pairs_with_uses(counts).where(is_strong).withColumnRenamed("n", "weight")
-    families = connected_components(strong)
-    return counts.items.join(families, F.col("item") == F.col("node"), "left").select(
-        F.col("item").alias("tag"),
-        F.coalesce("group", "item").alias("family"),
+    strong = _pairs_with_uses(baskets.cooccurrence(min_baskets)).where(is_strong).select("a", "b")
+    families = connected_components(strong if twins is None else strong.union(twins))
+    names = named_tags(tags).select("tag").distinct()
+    return names.join(families, F.col("tag") == F.col("node"), "left").select(
+        "tag",
+        F.coalesce("group", "tag").alias("family"),
         F.coalesce("size", F.lit(1)).alias("family_size"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forumscope.functions.text import no_words
 from forumscope.limits import GROUP_ROWS
 from forumscope.operators.baskets import gather
-from forumscope.operators.joins import lookup_side, split_crowded
+from forumscope.operators.joins import lookup_side, split_crowded, with_ids
 from forumscope.operators.ordering import with_rank
 from forumscope.operators.ranking import top_k, top_k_per_group
 from forumscope.plans.normalize import dated, per_tag, with_asker
@@ -41,7 +41,14 @@ def tag_baskets(tags: DataFrame) -> DataFrame:
 
 
 def with_tags(questions: DataFrame, tags: DataFrame) -> DataFrame:
-    """Add ``tags``: the question's different tags, sorted, or an empty array."""
+    """Add ``tags``: the question's different tags, sorted, or an empty array.
+
+    A placeholder id with very many tags but no question is dropped before anything is gathered.
+    """
+    tags, crowded = split_crowded(tags, "id", GROUP_ROWS.of(tags))
+    if crowded is not None:
+        real = with_ids(questions.select("id"), checkpoint(crowded.select("id").distinct()))
+        tags = tags.unionByName(crowded.join(lookup_side(real), "id", "left_semi"))
     sets = tags.groupBy("id").agg(F.sort_array(F.collect_set("tag")).alias("tags"))
     return questions.join(sets, "id", "left").withColumn("tags", F.coalesce("tags", no_words()))
 

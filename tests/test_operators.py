@@ -1,6 +1,7 @@
 """The skew-proof operators against their plain counterparts."""
 
 import itertools
+import re
 from collections import Counter
 
 import pytest
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from forumscope.limits import BROADCAST_BYTES, GROUP_ROWS
 from forumscope.operators import baskets, lists
-from forumscope.operators.joins import fits_broadcast, split_crowded
+from forumscope.operators.joins import fits_broadcast, split_crowded, with_ids
 from forumscope.operators.ordering import with_previous, with_rank, with_running_total
 from forumscope.operators.parallel import side_by_side
-from tests.support import rows_of, settings
+from forumscope.sources.workspace import stage
+from tests.support import physical_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -80,15 +82,24 @@ def test_wide_baskets_count_like_short_ones(spark, min_count):
     assert total == len(contents)
 
 
-def test_a_crowded_basket_becomes_short_sentences_without_loss(spark):
-    rows = [(1, "spam")] * 900 + [(1, f"tag{i}") for i in range(100)]
-    rows += [(2, "a"), (2, "a"), (2, "b")]
-    with settings(spark, {GROUP_ROWS.setting: 50}):
-        found = baskets.sentences(spark.createDataFrame(rows, "id int, tag string"), "id", "tag")
-        sentences = [sorted(row.words) for row in found.collect()]
-    assert Counter(itertools.chain(*sentences)) == Counter(tag for _, tag in rows)
-    assert max(map(len, sentences)) < 100
-    assert ["a", "a", "b"] in sentences
+def test_a_long_basket_is_cut_into_consecutive_runs_of_its_one_order(spark):
+    rows = [(None, "spam")] * 900 + [(None, f"tag{i}") for i in range(110)]
+    table = spark.createDataFrame([*rows, (2, "a"), (2, "a"), (2, "b")], "id int, tag string")
+
+    def sentences(length):
+        return sorted(row.words for row in baskets.sentences(table, "id", "tag", length).collect())
+
+    with settings(spark, {GROUP_ROWS.setting: 2}):
+        short, long = sentences(2000)
+    assert (sorted(short), Counter(long)) == (["a", "a", "b"], Counter(tag for _, tag in rows))
+    assert sentences(50) == sorted([short, *(long[cut : cut + 50] for cut in range(0, 1010, 50))])
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_wanted_ids_reach_the_scan(spark):
+    found = with_ids(stage(spark.range(1000)), spark.range(100, 400, 7))
+    assert rows_of(found) == [(id_,) for id_ in range(100, 400, 7)]
+    assert re.search(r"PushedFilters: \[.*(In\(id|GreaterThanOrEqual\(id)", physical_plan(found))
 
 
 def test_frequent_sets_include_those_exactly_at_the_threshold(spark):
