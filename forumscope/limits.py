@@ -33,8 +33,8 @@ GROUP_ROWS = Limit("spark.forumscope.groupRows", 256)
 # The most links of one graph node that one task follows; hubs with more are salted.
 NODE_LINKS = Limit("spark.forumscope.nodeLinks", 200_000)
 
-# The most words in a model that every executor holds while it trains.
-MODEL_WORDS = Limit("spark.forumscope.modelWords", 1 << 18)
+# The largest word-vector model that every executor may hold. A larger one is refused, never cut.
+MODEL_BYTES = Limit("spark.forumscope.modelBytes", 2 << 30)
 
 # The number of vectors that a cell of the nearest-neighbour index aims for.
 CELL_ROWS = Limit("spark.forumscope.cellRows", 512)

@@ -1,8 +1,8 @@
 """Regularised linear models on the presence of tokens, fitted by Spark ML.
 
 Rows carry their tokens in an array column ``words``, and training rows also a numeric ``label``.
-A model has weights for the commonest ``modelWords`` tokens at most, so it is small enough to
-broadcast and scoring needs no shuffle.
+Every token is hashed to a weight, so no vocabulary is gathered, a model's size is bounded and
+scoring needs no shuffle.
 """
 
 from collections.abc import Callable
@@ -10,18 +10,20 @@ from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.operators.vocabulary import model_words
 from forumscope.sources.workspace import stage
 
-# A token needs this many training rows to get a weight.
-MIN_ROWS = 5
-MAX_STEPS = 15
+# A model has several weights per training token, within these bounds, so that few tokens collide.
+WEIGHTS_PER_TOKEN = 4
+MIN_WEIGHTS, MAX_WEIGHTS = 1 << 14, 1 << 22
+
+# A fit ends when it has converged. Reaching this many steps first is an error.
+MAX_STEPS = 2000
 
 
 def with_probability(
@@ -52,12 +54,15 @@ def _fit_and_apply(
     count, mean, labels_differ = training.agg(
         F.count("*"), F.avg("label"), F.min("label") < F.max("label")
     ).first()
-    tokens = model_words(training, MIN_ROWS)
+    tokens = training.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
     if not (labels_differ and tokens):
         return rows.withColumn(name, F.lit(mean or 0.0))
-    encoder = CountVectorizerModel.from_vocabulary(tokens, "words", "features", binary=True)
+    weights = min(max(WEIGHTS_PER_TOKEN * tokens, MIN_WEIGHTS), MAX_WEIGHTS)
+    encoder = HashingTF(numFeatures=weights, binary=True, inputCol="words", outputCol="features")
     # Spark averages the loss, so dividing by the count makes the penalty a fixed prior on the
     # weights that more data outweighs. Standardising would inflate the rare tokens.
     learner = estimator(regParam=penalty / count, standardization=False, maxIter=MAX_STEPS)
     model = learner.fit(encoder.transform(training))
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"The fit has not converged in {MAX_STEPS} steps. Raise the penalty.")
     return model.transform(encoder.transform(rows)).select(*rows.columns, result.alias(name))

@@ -6,117 +6,141 @@ operations, and Spark adds their counts up by word. Spark ML's own LDA iterates
 itself, which takes many times as long on texts of a few words.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forumscope.functions.matrices import known_words, sum_rows, to_lists, to_matrix, topic_shares
 from forumscope.functions.vectors import sum_vector
-from forumscope.operators.sampling import shuffled_sample
-from forumscope.operators.vocabulary import model_words
-from forumscope.sessions import task_count
+from forumscope.operators.joins import fits_broadcast
+from forumscope.operators.vocabulary import vocabulary
 from forumscope.sources.workspace import stage
 
 # The Dirichlet priors of a text's topics and of a topic's words.
 TOPIC_PRIOR = 0.1
 WORD_PRIOR = 0.01
 
-# Random topics take many passes to draw apart, so those passes are made on a small sample.
-WARM_UP_TEXTS = 6_000
-WARM_UP_PASSES = 25
 
-
-@dataclass(frozen=True)
 class TopicModel:
-    """``weights[w, t]`` is the probability of ``words[w]`` in topic ``t``."""
+    """Topics, from ``(word, counts, fit)`` rows: how often each topic gave the word, and how well.
 
-    words: pd.Index
-    weights: np.ndarray
+    A model that has been measured and ``is_small`` is broadcast. Any other stays a table, which is
+    joined with the words of the texts.
+    """
 
-    def word_weights(self, spark: SparkSession) -> DataFrame:
-        """The model as ``(topic, word, weight)`` rows."""
-        columns = {"word": pa.array(self.words, pa.string()), "weights": to_lists(self.weights)}
-        rows = spark.createDataFrame(pa.table(columns))
+    def __init__(self, counts: DataFrame, topics: int, is_small: bool):
+        self._spark, self._topics = counts.sparkSession, topics
+        smoothed = counts.withColumn("counts", F.transform("counts", lambda n: n + WORD_PRIOR))
+        self._shared = self._table = None
+        if is_small:
+            table = smoothed.toArrow()
+            matrix = to_matrix(table["counts"])
+            lookup = pd.Index(table["word"].to_pandas()), matrix / matrix.sum(axis=0)
+            self._shared = self._spark.sparkContext.broadcast(lookup)
+            self.fit: float = pc.sum(table["fit"]).as_py()
+        else:
+            stored = stage(smoothed)
+            totals, fit = stored.agg(sum_vector("counts", topics), F.sum("fit")).first()
+            weights = F.zip_with("counts", F.lit(totals), lambda n, total: n / total)
+            self._table, self.fit = stored.select("word", weights.alias("weights")), fit or 0.0
+
+    def word_weights(self) -> DataFrame:
+        """``(topic, word, weight)``: the probability of every word in every topic."""
+        rows = self._table
+        if rows is None:
+            words, weights = self._shared.value
+            columns = {"word": pa.array(words, pa.string()), "weights": to_lists(weights)}
+            rows = self._spark.createDataFrame(pa.table(columns))
         weights = rows.select("word", F.posexplode("weights").alias("topic", "weight"))
         return weights.select("topic", "word", "weight")
 
     def mixtures(self, texts: DataFrame) -> DataFrame:
-        """Replace ``words`` by ``mixture``, the text's share in each topic.
+        """Replace the ``words`` of each ``id`` by ``mixture``, the text's share in each topic.
 
-        The shares sum to 1. Texts without a word of the model are left out.
+        The shares sum to 1. Texts without a word of the vocabulary are left out.
         """
-        shared = texts.sparkSession.sparkContext.broadcast((self.words, self.weights))
-
-        def mix(batches):
-            words, weights = shared.value
+        others = texts.drop("words")
+        names = others.columns
+
+        def mix(batch, rows, words, shares, fits):
+            known, lengths = np.unique(rows, return_counts=True)
+            mixture = to_lists(sum_rows(shares, rows, len(batch))[known] / lengths[:, None])
+            return batch.select(names).take(known).append_column("mixture", mixture)
+
+        schema = others.withColumn("mixture", F.lit(None).cast("array<double>")).schema
+        return self._divide(texts, mix, schema)
+
+    def improved(self, texts: DataFrame) -> "TopicModel":
+        """The model after one more pass over all texts."""
+
+        def count(batch, rows, words, shares, fits):
+            encoded = words.dictionary_encode()
+            targets, size = encoded.indices.to_numpy(), len(encoded.dictionary)
+            counts, fit = to_lists(sum_rows(shares, targets, size)), np.bincount(targets, fits)
+            return pa.record_batch({"word": encoded.dictionary, "counts": counts, "fit": fit})
+
+        totals = (
+            self._divide(texts, count, "word string, counts array<double>, fit double")
+            .groupBy("word")
+            .agg(sum_vector("counts", self._topics).alias("counts"), F.sum("fit").alias("fit"))
+        )
+        model = TopicModel(totals, self._topics, self._table is None)
+        if self._shared is not None:
+            self._shared.unpersist()
+        return model
+
+    def _divide(self, texts: DataFrame, report: Callable, schema: StructType | str) -> DataFrame:
+        """Divide each known word among the topics, and let ``report`` sum up every batch."""
+        shared = self._shared
+        if shared is None:
+            others = texts.drop("words").columns
+            uses = texts.select(*others, F.explode("words").alias("word"))
+            weighted = F.collect_list(F.struct("word", "weights")).alias("words")
+            texts = uses.join(self._table.hint("merge"), "word").groupBy(others).agg(weighted)
+
+        def divide(batches):
             for batch in batches:
-                rows, positions = known_words(batch["words"], words)
-                shares = topic_shares(rows, weights[positions], TOPIC_PRIOR)
-                known, lengths = np.unique(rows, return_counts=True)
-                mixture = to_lists(sum_rows(shares, rows, len(batch))[known] / lengths[:, None])
-                yield batch.take(known).append_column("mixture", mixture).drop_columns("words")
+                if shared is None:
+                    rows = pc.list_parent_indices(batch["words"]).to_numpy()
+                    words, weights = batch["words"].flatten().flatten()
+                    likelihoods = to_matrix(weights)
+                else:
+                    index, weights = shared.value
+                    rows, places = known_words(batch["words"], index)
+                    words, likelihoods = pa.array(index[places], pa.string()), weights[places]
+                if len(rows):
+                    yield report(batch, rows, words, *topic_shares(rows, likelihoods, TOPIC_PRIOR))
 
-        schema = texts.withColumn("mixture", F.lit(None).cast("array<double>")).drop("words").schema
-        return texts.mapInArrow(mix, schema)
+        return texts.mapInArrow(divide, schema)
 
 
 def learn_topics(
-    texts: DataFrame, topics: int, min_count: int = 5, passes: int = 4, seed: int = 1
+    texts: DataFrame, topics: int, min_count: int = 5, tolerance: float = 0.005, seed: int = 1
 ) -> TopicModel:
-    """Fit ``topics`` topics to ``(id, words)`` rows, over the words used ``min_count`` times.
+    """Fit ``topics`` topics to all ``(id, words)`` rows, over all words used ``min_count`` times.
 
-    Every executor holds the model, so it covers at most the commonest ``modelWords`` such words.
+    The passes end once one adds no more than ``tolerance`` of what they have gained together, in
+    the log likelihood of each word given the rest of its text.
     """
     texts = stage(texts.select("id", "words"))
-    words = pd.Index(model_words(texts, min_count))
-    weights = _normalize(np.random.default_rng(seed).gamma(1.0, size=(len(words), topics)))
-    if words.empty:
-        return TopicModel(words, weights)
-
-    sample = shuffled_sample(texts, "id", WARM_UP_TEXTS, texts.count(), seed)
-    rows, positions = known_words(sample["words"].combine_chunks(), words)
-    for _ in range(WARM_UP_PASSES):
-        shares = topic_shares(rows, weights[positions].astype(np.float32), TOPIC_PRIOR)
-        weights = _normalize(sum_rows(shares, positions, len(words)))
-    for _ in range(passes):
-        weights = _normalize(_expected_counts(texts, words, weights))
-    return TopicModel(words, weights)
-
-
-def _normalize(counts: np.ndarray) -> np.ndarray:
-    smoothed = counts + WORD_PRIOR
-    return smoothed / smoothed.sum(axis=0)
-
-
-def _expected_counts(texts: DataFrame, words: pd.Index, weights: np.ndarray) -> np.ndarray:
-    """How often each word is expected to have come from each topic, over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast((words, weights.astype(np.float32)))
-
-    def count(batches):
-        words, weights = shared.value
-        counts = np.zeros(weights.shape)
-        for batch in batches:
-            rows, positions = known_words(batch["words"], words)
-            used, targets = np.unique(positions, return_inverse=True)
-            shares = topic_shares(rows, weights[positions], TOPIC_PRIOR)
-            counts[used] += sum_rows(shares, targets, len(used))
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"position": used, "counts": to_lists(counts[used])})
-
-    # Every task sends a whole table of counts, so a few long tasks shuffle less than many short.
-    totals = (
-        texts.select("words")
-        .coalesce(4 * task_count(texts.sparkSession))
-        .mapInArrow(count, "position bigint, counts array<double>")
-        .groupBy("position")
-        .agg(sum_vector("counts", weights.shape[1]).alias("counts"))
-        .toArrow()
-    )
-    shared.unpersist()
-    counts = np.zeros(weights.shape)
-    counts[totals["position"].to_numpy()] = to_matrix(totals["counts"])
-    return counts
+
+    def random_count(topic):
+        draw = F.pmod(F.xxhash64(F.lit(seed), "word", topic), F.lit(1 << 30)) + 1
+        return -F.log(draw / (1 << 30)) * F.col("n") / topics
+
+    counts = F.transform(F.sequence(F.lit(1), F.lit(topics)), random_count).alias("counts")
+    start = stage(vocabulary(texts, min_count).select("word", counts, F.lit(0.0).alias("fit")))
+    if start.isEmpty():
+        return TopicModel(start, topics, is_small=False)
+    model = TopicModel(start, topics, fits_broadcast(start)).improved(texts)
+    first_fit = model.fit
+    while True:
+        last_fit, model = model.fit, model.improved(texts)
+        if model.fit - last_fit <= tolerance * abs(model.fit - first_fit):
+            return model

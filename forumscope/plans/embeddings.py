@@ -16,7 +16,7 @@ from forumscope.operators.baskets import sentences
 from forumscope.operators.lists import drop_listed
 from forumscope.operators.neighbour_index import Accuracy, all_neighbours
 from forumscope.operators.vector_search import nearest
-from forumscope.operators.word2vec import SkipGram, learn_vectors, sentence_vectors
+from forumscope.operators.word2vec import SENTENCE_WORDS, SkipGram, learn_vectors, sentence_vectors
 from forumscope.plans.normalize import named_tags
 from forumscope.plans.words import with_words
 from forumscope.sources.workspace import checkpoint
@@ -35,7 +35,7 @@ def title_embeddings(
 
 def tag_embeddings(tags: DataFrame, settings: SkipGram = SkipGram()) -> DataFrame:
     """``(tag, n, vector)`` for the common tags, each id's tags being one sentence."""
-    vectors = learn_vectors(sentences(named_tags(tags), "id", "tag"), settings)
+    vectors = learn_vectors(sentences(named_tags(tags), "id", "tag", SENTENCE_WORDS), settings)
     return vectors.withColumnRenamed("word", "tag")
 
 

@@ -7,14 +7,13 @@ judged question can leak into its prediction.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.operators.joins import broadcast_if_small, lookup_side
-from forumscope.operators.linear_models import MIN_ROWS, with_estimate, with_probability
+from forumscope.operators.joins import lookup_side
+from forumscope.operators.linear_models import MAX_WEIGHTS, with_estimate, with_probability
 from forumscope.operators.ranking import top_k_per_group
-from forumscope.operators.vocabulary import count_that_fits
 from forumscope.plans.normalize import named_tags, per_tag, scored
-from forumscope.plans.tags import tag_frequency, tag_word_counts, with_tags
+from forumscope.plans.tags import tag_word_counts, with_tags
 from forumscope.plans.words import with_words
-from forumscope.sources.workspace import checkpoint, stage
+from forumscope.sources.workspace import stage
 
 FIRST_RECENT_YEAR = 2016
 
@@ -48,11 +47,10 @@ def predict_score(
     The model works on the logarithm of the score, so that a few famous questions do not rule it.
     """
     is_recent = F.col("year") >= first_recent_year
-    # Leaving out the tags too rare for a weight bounds a question's list by the size of the model.
-    # No word holds a space, so the prefix keeps a tag apart from the word of the same spelling.
-    counts = checkpoint(tag_frequency(named_tags(tags)))
-    common = broadcast_if_small(counts.where(F.col("n") >= count_that_fits(counts, MIN_ROWS)))
-    tag_tokens = tags.join(common, "tag", "left_semi").selectExpr("id", "'tag ' || tag AS tag")
+    # Hashing the tags first bounds a question's list by the size of the model. No word holds a
+    # space, so the prefix keeps the hashes apart from words.
+    token = F.concat(F.lit("tag "), F.pmod(F.xxhash64("tag"), F.lit(MAX_WEIGHTS)).cast("string"))
+    tag_tokens = named_tags(tags).withColumn("tag", token)
     described = with_tags(with_words(questions, stop_words, keep_empty=False), tag_tokens)
     described = described.withColumn("words", F.concat("words", "tags"))
 

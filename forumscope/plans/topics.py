@@ -1,6 +1,6 @@
 """Topics learned from titles, each title being a mixture of them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumscope.operators.ranking import top_k_per_group
@@ -16,9 +16,9 @@ def learn_title_topics(questions: DataFrame, stop_words: DataFrame, topics: int
     return learn_topics(with_words(questions, stop_words, keep_empty=False), topics)
 
 
-def topic_words(spark: SparkSession, model: TopicModel, k: int = 10) -> DataFrame:
+def topic_words(model: TopicModel, k: int = 10) -> DataFrame:
     """``(topic, rank, word, weight)``: each topic's ``k`` most probable words."""
-    return top_k_per_group(model.word_weights(spark), "topic", [F.desc("weight"), "word"], k)
+    return top_k_per_group(model.word_weights(), "topic", [F.desc("weight"), "word"], k)
 
 
 def topic_trend(questions: DataFrame, stop_words: DataFrame, model: TopicModel) -> DataFrame:
@@ -28,16 +28,16 @@ def topic_trend(questions: DataFrame, stop_words: DataFrame, model: TopicModel)
     ``share`` sums to 1 in each year, and ``growth`` is the share's ratio to the year before.
     ``label`` holds the topic's leading words. Titles without a known word are left out.
     """
-    titles = with_words(dated(questions), stop_words, keep_empty=False).select("year", "words")
+    titles = with_words(dated(questions), stop_words, keep_empty=False)
     totals = (
-        model.mixtures(titles)
+        model.mixtures(titles.select("id", "year", "words"))
         .select("year", F.posexplode("mixture").alias("topic", "part"))
         .groupBy("year", "topic")
         .agg(F.sum("part").alias("questions"))
     )
     leading = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     labels = (
-        topic_words(questions.sparkSession, model, LABEL_WORDS)
+        topic_words(model, LABEL_WORDS)
         .groupBy("topic")
         .agg(F.array_join(leading, " ").alias("label"))
     )

@@ -10,7 +10,7 @@ def title_topics(spark: SparkSession, data: str) -> DataFrame:
     """20 topics learned from all titles, each described by its ten most probable words."""
     forum = Forum(spark, data)
     model = topics.learn_title_topics(forum.spread_questions, forum.stop_words)
-    return topics.topic_words(spark, model)
+    return topics.topic_words(model)
 
 
 def topic_trend(spark: SparkSession, data: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 
-from forumscope.limits import MODEL_WORDS
+from forumscope.limits import MODEL_BYTES
 from forumscope.operators.word2vec import SkipGram, learn_vectors, sentence_vectors
 from forumscope.plans import embeddings as plans
 from forumscope.plans.drift import word_meaning_drift
@@ -159,17 +159,13 @@ def test_fewer_directions_than_clusters_get_one_each(spark, directions):
     assert [distance for *_, distance in clustered] == pytest.approx([0] * 6)
 
 
-def test_words_beyond_the_model_are_placed_among_their_contexts(spark):
-    draw = random.Random(2)
-    sentences = [([f"{t}{draw.randrange(5)}" for _ in range(4)],) for t in "ab" * 1500]
-    sentences += [([f"{t}-rare", f"{t}1", f"{t}2"],) for t in "ab" * 6] + [(["hermit"],)] * 5
-    with settings(spark, {MODEL_WORDS.setting: 10}):
-        rows = rows_of(learn_vectors(spark.createDataFrame(sentences, "words array<string>")))
-    units = unit_vectors({word: vector for word, _, vector in rows})
-    assert len(rows) == 13
-    assert np.isfinite(units["hermit"]).all()
-    assert units["a-rare"] @ units["a4"] > units["a-rare"] @ units["b4"] + 0.3
-    assert units["b-rare"] @ units["b4"] > units["b-rare"] @ units["a4"] + 0.3
+def test_a_model_that_does_not_fit_is_refused_rather_than_cut(spark):
+    sentences = spark.createDataFrame([(list("abcdefghijk"),)] * 5, "words array<string>")
+    with settings(spark, {MODEL_BYTES.setting: 8800}):
+        assert learn_vectors(sentences).count() == 11
+    with settings(spark, {MODEL_BYTES.setting: 8799}):
+        with pytest.raises(ValueError, match="min_count=5, 11 words need 8,800 bytes"):
+            learn_vectors(sentences)
 
 
 @pytest.mark.usefixtures("either_plan")
