@@ -4,100 +4,144 @@ In each pass every node joins the stronger neighbour that adds most to modularit
 become the next pass's nodes, as in the Louvain method (Blondel et al., 2008). Moves made at the
 same time can cancel out, so a pass counts only if modularity really rose, and after a poor pass
 only half as many nodes may move.
+
+A clique is never spelled out. If two groups hold ``n`` and ``m`` of its members, it links them with
+weight ``n x m``, so one count per clique and group gives exact weights and exact modularity.
 """
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.operators.graph import Graph, both_ways, merge_nodes, named_groups, strengths
+from forumscope.operators.graph import (
+    Graph,
+    both_ways,
+    connected_components,
+    merge_nodes,
+    named_groups,
+)
 from forumscope.sources.workspace import checkpoint, stage
 
+# A node stays with those that join it if they gain this many times what it would gain by leaving.
+FOLLOWING_TO_STAY = 4
+
 
-def communities(graph: Graph, min_gain: float = 0.01) -> DataFrame:
+def communities(graph: Graph, min_gain: float = 0.02) -> DataFrame:
     """``(node, strength, group)`` for every linked node; ``group`` is the group's smallest node.
 
-    The search ends once a pass cannot add ``min_gain`` to modularity, which is never negative.
+    The search ends once a pass neither promises nor achieves ``min_gain`` times the modularity
+    reached so far. Modularity is never negative, and no group spans unconnected parts of the graph.
     """
-    arcs = checkpoint(both_ways(graph.links))
-    nodes = strengths(arcs, graph.cliques)
-    if graph.cliques is None:
-        groups, modularity = _search(arcs, min_gain)
-    else:
-        # The search sees each clique as a star, and its result is then judged by the true weights.
-        groups, _ = _search(checkpoint(arcs.union(both_ways(_stars(graph.cliques)))), min_gain)
-        modularity = _modularity_with_cliques(arcs, graph.cliques, groups)
-    if modularity < 0:
-        # One group of all nodes has modularity 0.
-        groups = groups.withColumn("group", F.lit(groups.agg(F.min("node")).first()[0]))
-    return nodes.join(groups, "node").select("node", "strength", "group")
-
-
-def _search(arcs: DataFrame, min_gain: float) -> tuple[DataFrame, float]:
-    """The ``(node, group)`` rows that the passes arrive at, and their modularity."""
-    nodes = sizes = stage(_sizes(arcs))
-    total, modularity = _total_and_modularity(sizes)
+    members = None if graph.cliques is None else graph.cliques.withColumn("n", F.lit(1))
+    first = level = _Level(both_ways(graph.links), members)
     merges, one_in = [], 1
     for seed in itertools.count():
-        moves = stage(_best_moves(arcs, sizes, total))
-        promised = moves.agg(F.sum("gain")).first()[0] or 0.0
-        if promised / one_in < min_gain:
+        moves = stage(level.best_moves())
+        movers, promised = moves.agg(F.count("gain"), F.sum("gain")).first()
+        if movers < one_in:
             break
         drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(one_in)) == 0
         group = F.when(drawn, F.col("target")).otherwise(F.col("node"))
         merge = moves.select("node", group.alias("group"))
-        merged = checkpoint(merge_nodes(arcs, merge))
-        merged_sizes = stage(_sizes(merged))
-        gain = _total_and_modularity(merged_sizes)[1] - modularity
+        merged = level.merged(merge)
+        gain = merged.modularity - level.modularity
         if gain > 0:
             merges.append(merge)
-            arcs, sizes, modularity = merged, merged_sizes, modularity + gain
-        if gain < min_gain:
+            level = merged
+        worthwhile = min_gain * max(level.modularity, 0.0)
+        if gain <= worthwhile:
             one_in *= 2
-    return named_groups(nodes, merges).drop("size"), modularity
-
-
-def _best_moves(arcs: DataFrame, sizes: DataFrame, total: float) -> DataFrame:
-    """``(node, target, gain)``: each node's best stronger neighbour, or itself if none pays."""
-    sizes = sizes.select("node", "strength")
-    sized = arcs.join(sizes, "node").join(sizes.toDF("other", "other_strength"), "other")
-    own, other = F.col("strength"), F.col("other_strength")
-    gain = 2 * (F.col("weight") / total - (own / total) * (other / total))
-    # Moving only uphill keeps two nodes from swapping places.
-    uphill = (other > own) | ((other == own) & (F.xxhash64("other") > F.xxhash64("node")))
-    move = F.when(uphill & (gain > 0), F.struct(gain.alias("gain"), F.xxhash64("other"), "other"))
-    return sized.groupBy("node").agg(
-        F.coalesce(F.max(move)["other"], "node").alias("target"),
-        F.max(move)["gain"].alias("gain"),
-    )
-
-
-def _sizes(arcs: DataFrame) -> DataFrame:
-    """Each node's ``strength``, and the part of it ``inside``: on arcs merged into the node."""
-    return arcs.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.expr("sum(if(node = other, weight, 0)) AS inside")
-    )
-
-
-def _total_and_modularity(sizes: DataFrame) -> tuple[float, float]:
-    """The graph's total strength, and the modularity of taking each node as a group."""
-    total, inside, squares = sizes.agg(
-        F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2))
-    ).first()
-    return (float(total), inside / total - squares / total**2) if total else (1.0, 0.0)
-
-
-def _stars(cliques: DataFrame) -> DataFrame:
-    """Links from the smallest node of each clique to its other nodes."""
-    centres = stage(cliques.groupBy("clique").agg(F.min("node").alias("a")))
-    spokes = cliques.join(centres, "clique").where("a != node")
-    return spokes.selectExpr("a", "node AS b", "1 AS weight")
-
-
-def _modularity_with_cliques(arcs: DataFrame, cliques: DataFrame, groups: DataFrame) -> float:
-    """Each of a group's n members in a clique links to n - 1 nodes inside and the rest outside."""
-    members = cliques.join(groups, "node")
-    shares = members.groupBy("clique", "size", "group").agg(F.count("*").alias("n"))
-    clique_arcs = shares.selectExpr("group", "stack(2, group, n * (n - 1), null, n * (size - n))")
-    return _total_and_modularity(_sizes(merge_nodes(arcs, groups).union(clique_arcs)))[1]
+            if promised / one_in <= worthwhile:
+                break
+    groups = named_groups(first.sizes, merges) if level.modularity >= 0 else first.components()
+    return first.sizes.join(groups, "node").select("node", "strength", "group")
+
+
+class _Level:
+    """A graph whose nodes are the groups found so far.
+
+    ``members`` has ``(clique, node, size, n)`` rows, where ``n`` of the clique's ``size`` original
+    nodes are in the group. ``sizes`` has each group's ``strength`` and the part of it ``inside``.
+    """
+
+    def __init__(self, arcs: DataFrame, members: DataFrame | None):
+        self._arcs = checkpoint(arcs)
+        self._members = None if members is None else stage(members)
+        parts = self._arcs.selectExpr("node", "weight", "if(node = other, weight, 0) AS inside")
+        if members is not None:
+            parts = parts.union(self._members.selectExpr("node", "n * (size - 1)", "n * (n - 1)"))
+        sums = F.sum("weight").alias("strength"), F.sum("inside").alias("inside")
+        self.sizes = stage(parts.groupBy("node").agg(*sums))
+        total, inside, squares = self.sizes.agg(
+            F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2))
+        ).first()
+        self._total = float(total or 1)
+        self.modularity = inside / total - squares / total**2 if total else 0.0
+
+    def merged(self, merge: DataFrame) -> "_Level":
+        """The graph of the groups in ``merge``, a table of ``(node, group)``."""
+        members = self._members
+        if members is not None:
+            totals = members.join(merge, "node").groupBy("clique", "group", "size").agg(F.sum("n"))
+            members = totals.toDF("clique", "node", "size", "n")
+        return _Level(merge_nodes(self._arcs, merge), members)
+
+    def best_moves(self) -> DataFrame:
+        """``(node, target, gain)``: each node's best stronger neighbour, or itself if none pays."""
+        arcs = self._arcs
+        if self._members is not None:
+            stays = self._members.select("node", "node", F.lit(0))
+            arcs = arcs.union(stays).union(self._clique_arcs())
+            arcs = arcs.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+        best = stage(self._best_arcs(arcs).select("node", "move.other", "move.gain"))
+        following = best.where("gain > 0").groupBy("other").sum("gain").toDF("node", "following")
+        goes = F.col("gain") > F.coalesce("following", F.lit(0.0)) / FOLLOWING_TO_STAY
+        return best.join(following, "node", "left").select(
+            "node",
+            F.when(goes, F.col("other")).otherwise(F.col("node")).alias("target"),
+            F.when(goes, F.col("gain")).alias("gain"),
+        )
+
+    def components(self) -> DataFrame:
+        """The connected parts as ``(node, group)``, whose modularity cannot be negative."""
+        arcs = self._arcs if self._members is None else self._arcs.union(self._offers())
+        return connected_components(arcs.toDF("a", "b", "weight"))
+
+    def _best_arcs(self, arcs: DataFrame) -> DataFrame:
+        """``(node, move)``: the ``gain`` and the ``other`` end of each node's best arc uphill."""
+        sizes = self.sizes.select("node", "strength")
+        sized = arcs.join(sizes, "node").join(sizes.toDF("other", "other_strength"), "other")
+        own, other = F.col("strength"), F.col("other_strength")
+        gain = 2 * (F.col("weight") / self._total - (own / self._total) * (other / self._total))
+        # Moving only uphill keeps two nodes from swapping places.
+        uphill = (other > own) | ((other == own) & (F.xxhash64("other") > F.xxhash64("node")))
+        move = F.when(uphill, F.struct(gain.alias("gain"), F.xxhash64("other"), "other"))
+        return sized.groupBy("node").agg(F.max(move).alias("move"))
+
+    def _offers(self) -> DataFrame:
+        """Arcs from all groups in a clique to its most devoted, largest and strongest group."""
+
+        def best_by(measure: Column) -> Column:
+            return F.max(F.struct(measure.alias("by"), "strength", F.xxhash64("node"), "node", "n"))
+
+        n, strength = F.col("n").cast("double"), F.col("strength").cast("double")
+        hubs = (
+            self._members.join(self.sizes, "node")
+            .groupBy("clique")
+            .agg(F.array(*map(best_by, (n / strength, n, strength))).alias("hubs"))
+            .select("clique", F.explode("hubs").alias("hub"))
+            .selectExpr("clique", "hub.node AS other", "hub.n AS m")
+            .distinct()
+        )
+        return _weigh(self._members.join(stage(hubs), "clique"))
+
+    def _clique_arcs(self) -> DataFrame:
+        """Each group's best offer, weighed over all cliques that its two ends share."""
+        chosen = stage(self._best_arcs(self._offers()).select("node", "move.other"))
+        ends = self._members.selectExpr("clique", "node AS other", "n AS m")
+        return _weigh(self._members.join(chosen, "node").join(ends, ["clique", "other"]))
+
+
+def _weigh(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("node", "other").agg(F.sum(F.col("n") * F.col("m")).alias("weight"))

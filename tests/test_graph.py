@@ -6,13 +6,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from forumscope.limits import GROUP_ROWS
 from forumscope.operators.communities import communities
 from forumscope.operators.graph import Graph, connected_components
 from forumscope.operators.pagerank import pagerank
 from forumscope.plans import tag_network as plans
 from forumscope.queries import tag_network
 from forumscope.queries.sql import VIEWS
-from tests.support import rows_of, sql_rows
+from tests.support import rows_of, settings, sql_rows
 
 LINKS = f"""{VIEWS}
 SELECT a.tag, b.tag, count(*) FROM tags a JOIN tags b ON a.id = b.id AND a.tag < b.tag GROUP BY ALL
@@ -100,6 +101,28 @@ def test_communities_are_the_planted_cliques(spark):
     assert [group for _, _, group in rows] == [f"{node[0]}0" for node, _, _ in rows]
 
 
+@pytest.mark.parametrize("group_rows", [3, 256, 1000])
+@pytest.mark.parametrize(("own", "shared"), [(200, []), (299, ["z"])])
+def test_dense_baskets_are_one_community_each(spark, group_rows, own, shared):
+    contents = [[f"{name}{i:03d}" for i in range(own)] + shared for name in "abcd"]
+    rows = [(id_, tag) for id_, tags in enumerate(contents) for tag in tags]
+    with settings(spark, {GROUP_ROWS.setting: group_rows}):
+        found = rows_of(plans.tag_communities(spark.createDataFrame(rows, "id int, tag string")))
+    assert all(group == f"{tag[0]}000" for tag, _, group in found if tag not in shared)
+    links = [(*pair, 1) for tags in contents for pair in itertools.combinations(tags, 2)]
+    assert modularity(found, links) >= 0.74
+
+
+def test_families_of_two_huge_baskets_need_no_pairs(spark):
+    first, second = (
+        spark.range(start, start + 100_000).selectExpr(f"{start} AS key", "string(id) AS tag")
+        for start in (100_000, 150_000)
+    )
+    others = spark.createDataFrame([(1, "100000"), (1, "150007")], "id int, tag string")
+    families = plans.tag_families(others.union(first).union(second))
+    assert rows_of(families.groupBy("family_size").count()) == [(1, 99_999), (50_001, 50_001)]
+
+
 def test_a_single_link_is_one_community(spark):
     rows = rows_of(communities(as_graph(spark, [("a", "b", 3)])))
     assert rows == [("a", 3, "a"), ("b", 3, "a")]
