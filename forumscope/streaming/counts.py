@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forumscope.operators.joins import with_ids
 from forumscope.plans.normalize import dated, named_tags
 from forumscope.plans.trends import mentions
+from forumscope.sources.snapshots import SnapshotTable
 from forumscope.streaming.deduplicate import first_arrivals
 from forumscope.streaming.sinks import LiveTable
 
+# A log of arrivals is rewritten as one folder once it has this many.
+LOG_FOLDERS = 256
+
 
 def start_hour_activity(feed: DataFrame, target: LiveTable) -> StreamingQuery:
     """Keep ``(year, hour, n)``: the different ids that any version places in each hour of day."""
@@ -52,13 +57,42 @@ def start_term_trend(
 def start_tag_months(questions: DataFrame, tags: DataFrame, target: LiveTable) -> StreamingQuery:
     """Keep ``(year, month, tag, n)``: the questions under each tag, by the month they were asked.
 
-    The two streams are joined through Spark's state, so a tag waits for its question and a question
-    for its tags. Each match comes out once, in the batch that completes it.
+    Both streams are logged in ``folder/arrivals``, and each batch is joined with the log, so a tag
+    waits for its question and a question for its tags. Unlike a join through Spark's state, that
+    lets several tasks share the tags of a hot id. Each match counts in the batch that completes it.
     """
     months = dated(questions).select("id", "year", "month")
-    matches = months.join(first_arrivals(named_tags(tags)), "id")
+    arrivals = months.unionByName(first_arrivals(named_tags(tags)), allowMissingColumns=True)
 
     def count(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("year", "month", "tag").agg(F.count("*").alias("n"))
+        new, earlier = _log_arrivals(batch, target)
+        matches = _match(new, new)
+        if earlier is not None:
+            earlier = with_ids(earlier, new)
+            matches = matches.union(_match(new, earlier)).union(_match(earlier, new))
+        return matches.groupBy("year", "month", "tag").agg(F.count("*").alias("n"))
+
+    return target.keep_adding(arrivals, ["month", "tag"], count)
+
 
-    return target.keep_adding(matches, ["month", "tag"], count)
+def _log_arrivals(batch: DataFrame, target: LiveTable) -> tuple[DataFrame, DataFrame | None]:
+    """Store a batch, and return it with all earlier ones, if there are any.
+
+    A batch is numbered by the results stored before it, so a repeated one replaces itself. The log
+    is read in the caller's session, because a stream's own has no adaptive execution.
+    """
+    number = SnapshotTable(target.spark, target.path).version
+    log = SnapshotTable(target.spark, f"{target.folder}/arrivals")
+    numbered, is_new = batch.withColumn("batch", F.lit(number)), F.col("batch") == number
+    if not number:
+        return log.write(numbered, ["batch"]), None
+    stored = log.replace_partitions(numbered, [number])
+    if len(log.commit().folders) >= LOG_FOLDERS:
+        merged = stored.withColumn("batch", F.when(is_new, number).otherwise(0))
+        stored = log.write(merged.orderBy("batch", "id", "tag"), ["batch"])
+    return stored.where(is_new), stored.where(~is_new)
+
+
+def _match(with_questions: DataFrame, with_tags: DataFrame) -> DataFrame:
+    months = with_questions.where(F.isnull("tag")).select("id", "year", "month")
+    return months.join(named_tags(with_tags), "id")

@@ -12,10 +12,11 @@ from forumscope.plans.normalize import type_questions
 from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
+from forumscope.streaming import counts
 from forumscope.streaming.leaders import start_top_questions, start_top_tags
 from forumscope.streaming.sinks import STATE_STORE_SETTING, LiveTable
 from tests.forums import add_file, awkward_tables, feed_row, write_forum
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, physical_plan, rows_of, settings
 
 STREAMED_TABLES = {
     "stream_load_questions": ["question_lines"],
@@ -35,7 +36,8 @@ def forget_commit(output, batch_id):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_restarts_and_repeated_batches_change_nothing(spark, tmp_path, name):
+def test_restarts_and_repeated_batches_change_nothing(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(counts, "LOG_FOLDERS", 2)
     tables, query = awkward_tables(), all_queries()[name]
     data, output = tmp_path / "data", tmp_path / "output"
     arriving = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
@@ -51,6 +53,29 @@ def test_restarts_and_repeated_batches_change_nothing(spark, tmp_path, name):
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_the_streamed_tags_of_a_hot_id_are_joined_by_several_tasks(spark, tmp_path, monkeypatch):
+    questions = [(id_, "1", "2015-03-01T00:00:00Z", None, "0", "") for id_ in range(30_000)]
+    tags = [(n if n % 3 else 0, f"{n * 7919:x}" * 6) for n in range(30_000)]
+    data = write_forum(tmp_path, {"questions": questions, "question_tags": tags})
+    plans = []
+
+    def inspect(table, differences, keys, **note):
+        assert sum(row.n for row in differences.collect()) == len(tags)
+        plans.append(physical_plan(differences))
+        table.write(differences, **note)
+
+    monkeypatch.setattr("forumscope.streaming.sinks.add_to_years", inspect)
+    at_small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 1.5,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with settings(spark, at_small_scale):
+        all_queries()["stream_tag_months"].run(spark, data)
+    assert "skew=true" in plans[0]
+
+
 def stored_lists(spark, target, column):
     table = SnapshotTable(spark, target.path)
     lists = [table.read(version).select("rank", column) for version in range(1, table.version + 1)]
