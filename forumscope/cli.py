@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from forumscope.jobs.lookup import TermStore
 from forumscope.jobs.report import run_forum_report
+from forumscope.plans.trends import TREND_YEARS
 from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
@@ -40,6 +42,16 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="folder for the tables and reports")
     report.add_argument("--stop-words", help="Parquet table of stop words (default: English)")
     report.add_argument("--terms", help="Parquet table of tracked terms (default: built-in lists)")
+    report.add_argument("--by-position", action="store_true", help="do not go by the headers")
+    report.add_argument(
+        "--csv-option", action="append", nargs=2, default=[], metavar=("NAME", "VALUE")
+    )
+
+    lookup = command("lookup", _lookup)
+    lookup.add_argument("queries", nargs="+", help="words or tags")
+    lookup.add_argument("--store", required=True, help="the output of the query lookup_terms")
+    lookup.add_argument("--years", type=int, nargs="+", default=TREND_YEARS)
+    lookup.add_argument("--neighbours", type=int, default=10, help="per query (default: 10)")
 
     query = command("query", _query, reads, prints)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -60,7 +72,8 @@ def _report(args: argparse.Namespace) -> None:
     """Run the whole standard analysis on the two CSV exports."""
     spark = _session()
     lists = [path and spark.read.parquet(path) for path in (args.stop_words, args.terms)]
-    for name in run_forum_report(spark, args.questions, args.tags, args.output, *lists):
+    options = dict(args.csv_option, by_position=args.by_position)
+    for name in run_forum_report(spark, args.questions, args.tags, args.output, *lists, **options):
         print(f"{args.output}/reports/{name}")
 
 
@@ -76,6 +89,15 @@ def _query(args: argparse.Namespace) -> None:
     result.show(args.rows, truncate=False)
 
 
+def _lookup(args: argparse.Namespace) -> None:
+    """Print the yearly counts and the neighbours of words or tags from a store."""
+    spark = _session()
+    queries = spark.createDataFrame(args.queries, "string")
+    answers = TermStore(spark, args.store).look_up(queries, args.years, args.neighbours)
+    rows = 2 * len(args.queries) * len(args.years)
+    answers.orderBy("query", "kind", "year").show(rows, truncate=False)
+
+
 def _sql(args: argparse.Namespace) -> None:
     """Ask in Spark SQL about the views typed_questions and forum_tags."""
     Forum(_session(), args.data).sql(args.statement).show(args.rows, truncate=False)

@@ -1,5 +1,7 @@
 """Loading the CSV exports into stored tables."""
 
+from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forumscope.functions.fields import rejection_reason
 from forumscope.plans.normalize import PUBLISHED_COLUMNS, type_questions
-from forumscope.sources.csv_exports import QUESTIONS_CSV, TAGS_CSV
+from forumscope.sources.csv_exports import QUESTIONS_CSV, TAGS_CSV, CsvExport
 from forumscope.sources.snapshots import SnapshotTable
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -21,20 +23,33 @@ class LoadedQuestions(NamedTuple):
     quarantined: DataFrame
 
 
-def load_questions(spark: SparkSession, csv_path: str, table_path: str) -> LoadedQuestions:
+def load_questions(
+    spark: SparkSession, csv_path: str, table_path: str, **csv_options
+) -> LoadedQuestions:
     """Load the questions CSV files, setting lines with an unreadable date or score aside.
 
+    Columns are found by each file's header, under Spark's ``csv_options``. With the option
+    ``by_position=True`` they are taken in the standard order, and files need no header.
+
     Both outcomes are partitions of one table, so the files are parsed once and the two are
     committed together. A rerun replaces the table.
     """
-    checked = check_records(QUESTIONS_CSV.read(spark, csv_path))
+    checked = check_records(_records(spark, QUESTIONS_CSV, csv_path, **csv_options))
     return split_by_outcome(SnapshotTable(spark, table_path).write(checked, LOAD_PARTITIONS))
 
 
-def load_tags(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+def load_tags(spark: SparkSession, csv_path: str, table_path: str, **csv_options) -> DataFrame:
     """Load the tags CSV files as ``(id, tag)`` text, repeats and gaps kept. A rerun replaces it."""
-    tags = TAGS_CSV.read(spark, csv_path).select("id", "tag")
-    return SnapshotTable(spark, table_path).write(tags)
+    return load_export(spark, TAGS_CSV, {csv_path: csv_options}, table_path)
+
+
+def load_export(
+    spark: SparkSession, export: CsvExport, folders: Mapping[str, Mapping], table_path: str
+) -> DataFrame:
+    """Load folders of CSV files, each with its own options, into one table of unchecked text."""
+    parts = [_records(spark, export, path, **options) for path, options in folders.items()]
+    records = reduce(DataFrame.union, parts).select(*export.columns.values())
+    return SnapshotTable(spark, table_path).write(records)
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -60,3 +75,13 @@ def split_by_outcome(checked: DataFrame) -> LoadedQuestions:
         checked.where(F.col("outcome") == ACCEPTED).select(*origin, *typed),
         checked.where(F.col("outcome") == QUARANTINED).select(*origin, "raw_line", "reason"),
     )
+
+
+def _records(
+    spark: SparkSession, export: CsvExport, path: str, by_position: bool = False, **options
+) -> DataFrame:
+    if not by_position:
+        return export.read_by_header(spark, path, **options)
+    if options:
+        raise ValueError("Files that are read by position must be in the standard dialect.")
+    return export.read(spark, path)

@@ -34,19 +34,21 @@ def run_forum_report(
     output: str,
     stop_words: DataFrame | None = None,
     terms: DataFrame | None = None,
+    **csv_options,
 ) -> dict[str, DataFrame]:
     """Load both exports, store every report under ``output`` and return the reports by name.
 
-    ``output/tables`` gets the typed questions with their quarantined lines, the tags and the
-    learned vectors, and ``output/reports`` one table per report. The CSV files are parsed once, and
-    the reports read only the columns and years they need. A rerun replaces each table in one step.
+    ``output/tables`` gets the typed questions with their quarantined lines, the tags, the yearly
+    word counts and the learned vectors, and ``output/reports`` one table per report. The CSV files
+    are parsed once, as :func:`load_questions` does with ``csv_options``, and all reports on words
+    share one count. A rerun replaces each table in one step.
     """
     stop_words = stop_word_table(spark) if stop_words is None else stop_words
     terms = term_table(spark) if terms is None else terms
     (questions, _), tags = side_by_side(
         spark,
-        lambda: load_questions(spark, questions_csv, f"{output}/tables/questions"),
-        lambda: load_tags(spark, tags_csv, f"{output}/tables/tags"),
+        lambda: load_questions(spark, questions_csv, f"{output}/tables/questions", **csv_options),
+        lambda: load_tags(spark, tags_csv, f"{output}/tables/tags", **csv_options),
     )
 
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -59,6 +61,7 @@ def run_forum_report(
     def tag_vectors() -> DataFrame:
         return store("tables/tag_embeddings", partial(embeddings.tag_embeddings, tags))
 
+    counts = store("tables/word_counts", partial(words.yearly_word_counts, questions, stop_words))
     reports = {
         "similar_words": lambda: embeddings.similar_words(word_vectors()),
         "similar_tags": lambda: embeddings.similar_tags(tag_vectors()),
@@ -67,10 +70,10 @@ def run_forum_report(
         "top_questions": lambda: scores.top_questions(questions),
         "scores_in_yearly_maxima": lambda: scores.scores_in_yearly_maxima(questions),
         "hour_distribution": lambda: activity.hour_distribution(questions),
-        "top_words": lambda: words.top_words(questions, stop_words),
-        "tokens_per_year": lambda: trends.tokens_per_year(questions, stop_words),
-        "language_trend": lambda: trends.term_trend(questions, stop_words, terms, trends.LANGUAGES),
-        "editor_trend": lambda: trends.term_trend(questions, stop_words, terms, trends.EDITORS),
+        "top_words": lambda: words.top_from_counts(counts),
+        "tokens_per_year": lambda: trends.sum_per_year(counts),
+        "language_trend": lambda: trends.trend_from_counts(counts, terms, trends.LANGUAGES),
+        "editor_trend": lambda: trends.trend_from_counts(counts, terms, trends.EDITORS),
         "top_tags": lambda: top_tags(tags),
     }
     steps = [partial(store, f"reports/{name}", build) for name, build in reports.items()]

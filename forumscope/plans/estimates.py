@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forumscope.functions.text import tokenize
 from forumscope.operators.lists import drop_listed
-from forumscope.plans.normalize import asked, dated, per_tag, scored, with_asker
+from forumscope.plans.normalize import asked, dated, named_tags, per_tag, scored, with_asker
 from forumscope.plans.scores import PERCENTILES
 from forumscope.plans.trends import each_year_with_total
 from forumscope.plans.words import per_word
@@ -51,7 +51,8 @@ def approx_distinct_profile(questions: DataFrame, stop_words: DataFrame) -> Data
 def approx_askers_per_tag(questions: DataFrame, tags: DataFrame) -> DataFrame:
     """``(tag, askers)``: about how many different people ask about each tag."""
     askers = F.hll_sketch_estimate(_distinct_sketch(F.col("asker")))
-    return per_tag(asked(questions), tags).groupBy("tag").agg(askers.alias("askers"))
+    # A sketch ignores repeats, so repeated tag rows need not be removed first.
+    return asked(questions).join(named_tags(tags), "id").groupBy("tag").agg(askers.alias("askers"))
 
 
 def approx_score_quantiles(questions: DataFrame, tags: DataFrame) -> DataFrame:

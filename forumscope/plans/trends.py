@@ -45,8 +45,14 @@ def tokens_per_year(
 ) -> DataFrame:
     """``(year, n)``: all word occurrences in each of ``years``, zeros kept."""
     years = list(years)
-    counts = per_word(in_years(questions, years), stop_words).groupBy("year").count()
-    calendar = questions.sparkSession.range(1, numPartitions=1).select(each_year(years))
+    words = per_word(in_years(questions, years), stop_words)
+    return sum_per_year(words.withColumn("n", F.lit(1)), years)
+
+
+def sum_per_year(word_counts: DataFrame, years: Iterable[int] = TREND_YEARS) -> DataFrame:
+    """:func:`tokens_per_year` from ``(year, word, n)`` counts."""
+    counts = word_counts.groupBy("year").agg(F.sum("n").alias("count"))
+    calendar = word_counts.sparkSession.range(1, numPartitions=1).select(each_year(years))
     return _with_counts(calendar, counts)
 
 
@@ -70,9 +76,17 @@ def term_trend(
     years: Iterable[int] = TREND_YEARS,
 ) -> DataFrame:
     """``(year, term, n, rank)``: one list's terms by mentions in each year, ties in list order."""
-    counts = term_counts(questions, stop_words, term_list(terms, list_name), years)
-    ranks = ranked(counts, [F.desc("n"), "list_pos"], within=["year"])
-    return ranks.select("year", "term", "n", "rank")
+    return _rank_terms(term_counts(questions, stop_words, term_list(terms, list_name), years))
+
+
+def trend_from_counts(
+    word_counts: DataFrame, terms: DataFrame, list_name: str, years: Iterable[int] = TREND_YEARS
+) -> DataFrame:
+    """:func:`term_trend` from ``(year, word, n)`` counts."""
+    terms = term_list(terms, list_name)
+    counts = word_counts.selectExpr("year", "word AS term", "n AS count")
+    counts = keep_listed(counts, "term", terms.select("term"))
+    return _rank_terms(_with_counts(terms.select(each_year(years), "*"), counts))
 
 
 def term_share_trend(questions: DataFrame, stop_words: DataFrame, terms: DataFrame) -> DataFrame:
@@ -176,6 +190,11 @@ def each_year_with_total(totals: DataFrame) -> Column:
     return F.explode(F.create_map(*entries).cast("map<int, bigint>")).alias("year", "total")
 
 
+def _rank_terms(counts: DataFrame) -> DataFrame:
+    ranks = ranked(counts, [F.desc("n"), "list_pos"], within=["year"])
+    return ranks.select("year", "term", "n", "rank")
+
+
 def _mentionable(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The terms that are not stop words. Filtering the list spares filtering every title."""
     return drop_listed(terms.select("term"), "term", stop_words)

@@ -57,6 +57,11 @@ def top_words(questions: DataFrame, stop_words: DataFrame, k: int = 20) -> DataF
     return top_k(word_frequency(questions, stop_words), [F.desc("n"), "word"], k)
 
 
+def top_from_counts(word_counts: DataFrame, k: int = 20) -> DataFrame:
+    """:func:`top_words` from ``(year, word, n)`` counts."""
+    return top_k(word_counts.groupBy("word").agg(F.sum("n").alias("n")), [F.desc("n"), "word"], k)
+
+
 def title_phrases(questions: DataFrame, stop_words: DataFrame, min_count: int = 5) -> DataFrame:
     """The pairs of neighbouring words that occur at least ``min_count`` times.
 

@@ -74,7 +74,8 @@ NUMERIC_SCORE_SQL = f"{VIEWS} SELECT id, score FROM typed"
 def load_questions_csv(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load the questions CSV files into a typed table, setting unreadable lines aside."""
     files = _csv_folder(spark, data, "question_lines")
-    loaded = load_csv.load_questions(spark, files, output or new_folder(spark, "questions"))
+    table = output or new_folder(spark, "questions")
+    loaded = load_csv.load_questions(spark, files, table, by_position=True)
     return loaded.accepted.select(*normalize.PUBLISHED_COLUMNS)
 
 
@@ -85,7 +86,7 @@ SELECT id, owner_user_id, score, title, year, month, hour FROM ({ACCEPTED_RECORD
 def load_tags_csv(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Load the tags CSV files into a table of question ids and tags."""
     files = _csv_folder(spark, data, "tag_lines")
-    return load_csv.load_tags(spark, files, output or new_folder(spark, "tags"))
+    return load_csv.load_tags(spark, files, output or new_folder(spark, "tags"), by_position=True)
 
 
 LOAD_TAGS_CSV_SQL = CSV_TAGS_SQL
@@ -101,6 +102,7 @@ def forum_report(spark: SparkSession, data: str, output: str | None = None) -> D
         output or new_folder(spark, "report"),
         forum.stop_words,
         forum.terms,
+        by_position=True,
     )
     return report.overview(reports)
 

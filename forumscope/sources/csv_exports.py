@@ -1,14 +1,22 @@
 """The forum's two CSV exports, read with every field as text."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumscope.sources.files import escape_glob
+
 # In a quoted field only \" is an escape. Spark would also halve doubled backslashes, which titles
 # hold in paths and patterns, so that role goes to a noncharacter that no text contains.
 DIALECT = {"escape": "\\", "charToEscapeQuoteEscaping": chr(0xFFFE)}
 
+# Each different header in an export gets a scan of its own.
+MAX_LAYOUTS = 100
+
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -22,8 +30,7 @@ class CsvExport:
         Each line is one record, so files split across tasks and a broken quote spoils only its
         own line. The line is kept so that rejected records can be stored as they came.
         """
-        lines = spark.read.text(path).select("_metadata.file_path", "value")
-        return self.parse(lines.toDF("file_path", "raw_line"))
+        return self.parse(_lines(spark, path))
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the fields of ``raw_line`` to a table or stream of lines.
@@ -31,23 +38,44 @@ class CsvExport:
         Headers and blank lines are skipped wherever they stand. Empty or missing fields are null,
         surplus fields are dropped and nothing is trimmed.
         """
-        line = F.col("raw_line")
-        schema = ", ".join(f"{name} string" for name in self.columns.values())
-        records = lines.where((line != ",".join(self.columns)) & (F.trim(line) != ""))
-        # Expanding a one-element array parses each line once, however often its fields are used.
-        return records.select("*", F.inline(F.array(F.from_csv(line, schema, DIALECT))))
+        return _parse(lines, ",".join(self.columns), list(self.columns.values()), DIALECT)
 
     def read_by_header(self, spark: SparkSession, path: str, **options) -> DataFrame:
-        """Read files in another column order or dialect, with Spark's CSV ``options``.
+        """Like :meth:`read`, but each file's own header says where its columns are.
 
-        Titles with doubled quotes and line breaks need ``escape='"', multiLine=True``. Columns
-        that the layout does not know pass through.
+        Names match in any case. Unknown columns are dropped, and a missing one is an error.
+        ``options`` are Spark's CSV options: doubled quotes and line breaks in titles need
+        ``escape='"', multiLine=True``, and ``raw_line`` is then the record written anew.
         """
-        return self.rename(spark.read.csv(path, header=True, **options))
-
-    def rename(self, records: DataFrame) -> DataFrame:
-        """Give columns that carry the header's names their names in the library."""
-        return records.withColumnsRenamed(self.columns)
+        options = {name.lower(): str(value) for name, value in options.items()}
+        no_lines = spark.createDataFrame([], "file_path string, raw_line string")
+        tables = []
+        for header, files in _headers(spark, path):
+            names = self._column_names(spark, header, files[0], options)
+            patterns = [escape_glob(file) for file in files]
+            if options.get("multiline", "").lower() == "true":
+                reader = spark.read.schema(_text_schema(names)).options(**options)
+                records = reader.option("header", True).csv(patterns)
+                written = F.to_csv(F.struct(names), options).alias("raw_line")
+                records = records.select("_metadata.file_path", written, *names)
+            else:
+                dialect = options if "escape" in options else DIALECT | options
+                records = _parse(_lines(spark, patterns), header, names, dialect)
+            tables.append(records.select("file_path", "raw_line", *self.columns.values()))
+        return reduce(DataFrame.union, tables) if tables else self.parse(no_lines)
+
+    def _column_names(
+        self, spark: SparkSession, header: str, file: str, options: Mapping[str, str]
+    ) -> list[str]:
+        """A name for each field of a header, up to the last one that has any."""
+        places = [f"unknown_{place}" for place in range(len(header))]
+        fields = spark.range(1).select(F.from_csv(F.lit(header), _text_schema(places), options))
+        found = [(field or "").strip().lower() for field in fields.first()[0]]
+        for wanted, name in self.columns.items():
+            if wanted.lower() not in found:
+                raise ValueError(f"{file} has no column {wanted}.")
+            places[found.index(wanted.lower())] = name
+        return places[: max(place for place, field in enumerate(found) if field) + 1]
 
 
 QUESTIONS_CSV = CsvExport(
@@ -71,3 +99,35 @@ def restore_files(lines: DataFrame, path: str) -> str:
     in_order = lines.sortWithinPartitions("file_name", "line_id")
     in_order.select("file_name", "raw_line").write.partitionBy("file_name").text(path)
     return path
+
+
+def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    return spark.read.text(paths).select("_metadata.file_path", F.col("value").alias("raw_line"))
+
+
+def _text_schema(names: list[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+def _parse(lines: DataFrame, header: str, names: list[str], options: Mapping) -> DataFrame:
+    line = F.col("raw_line")
+    records = lines.where((line != header) & (F.trim(line) != ""))
+    # Expanding a one-element array parses each line once, however often its fields are used.
+    return records.select("*", F.inline(F.array(F.from_csv(line, _text_schema(names), options))))
+
+
+def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """The different first lines of the files at ``path``, each with the files that have it."""
+    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    place = F.monotonically_increasing_id().alias("place")
+    layouts = (
+        beginnings.select("_metadata.file_path", "value", place)
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file_path")))
+        .take(MAX_LAYOUTS + 1)
+    )
+    if len(layouts) > MAX_LAYOUTS:
+        raise ValueError(f"The files at {path} have more than {MAX_LAYOUTS} different headers.")
+    return [(header, [unquote(file) for file in files]) for header, files in sorted(layouts)]

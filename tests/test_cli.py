@@ -3,9 +3,13 @@
 import pytest
 
 from forumscope.cli import main
+from forumscope.jobs.lookup import TermStore
+from forumscope.queries.embeddings import lookup_terms
+from forumscope.queries.sql import VIEWS
 from forumscope.sources.snapshots import SnapshotTable
 from tests.forums import QUESTION_HEADER
-from tests.support import rows_of
+from tests.neighbours import unit_vectors
+from tests.support import rows_of, sql_rows
 
 # Made-up exports. The last question line is cut short on purpose.
 QUESTIONS = rf"""{QUESTION_HEADER}
@@ -58,6 +62,31 @@ def test_a_query_result_can_be_stored_and_shown(awkward_forum, tmp_path, capsys)
     assert capsys.readouterr().out.count("/write=1-") == 1
 
 
+def test_new_words_are_looked_up_without_training_again(
+    spark, awkward_forum, tmp_path, capsys, monkeypatch
+):
+    assert lookup_terms(spark, awkward_forum, str(tmp_path)).count() == 2 * 13 * 9
+    monkeypatch.delattr("forumscope.operators.word2vec.Word2Vec")
+    main(["lookup", "GRÖßE", "--store", str(tmp_path), "--years", "2014", "--neighbours", "2"])
+    assert "|word|GRÖßE|2014|" in capsys.readouterr().out
+
+    statement = f"""{VIEWS}
+    SELECT 'word', word, count(*) FROM words WHERE year = 2014 GROUP BY word
+    UNION ALL SELECT 'tag', tag, count(*) FROM tagged WHERE year = 2014 GROUP BY tag"""
+    counts = {(kind, name): n for kind, name, n in sql_rows(awkward_forum, statement)}
+    queries = spark.createDataFrame(["Java", "Java", "java", "sql?", "nothing"], "string")
+    rows = TermStore(spark, str(tmp_path)).look_up(queries, [2014], k=3).collect()
+    assert len(rows) == 8
+    for kind, query, _, n, neighbours, similarities in rows:
+        name = query.lower() if kind == "word" else query
+        stored = SnapshotTable(spark, f"{tmp_path}/{kind}_vectors").read()
+        units = unit_vectors(dict(stored.drop("n").collect()))
+        others = units.keys() - {name} if name in units else ()
+        best = sorted((-units[name] @ units[other], other) for other in others)[:3]
+        assert (n, neighbours) == (counts.get((kind, name), 0), [other for _, other in best])
+        assert similarities == pytest.approx([-value for value, _ in best])
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "The 20 most used tags." in capsys.readouterr().out

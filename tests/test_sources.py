@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forumscope.sources.csv_exports import QUESTIONS_CSV, TAGS_CSV
+from forumscope.sources.csv_exports import TAGS_CSV
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.sources.workspace import SHARED_FOLDER_SETTING, shared_folder, stage
@@ -36,9 +36,9 @@ def test_csv_fields_are_taken_literally(spark, tmp_path):
 
 
 def test_other_csv_layouts_are_read_by_their_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Title,Id,Body\n"Is ""vim""\nfast",1,text\n')
-    records = QUESTIONS_CSV.read_by_header(spark, str(tmp_path), escape='"', multiLine=True)
-    assert records.first().asDict() == {"title": 'Is "vim"\nfast', "id": "1", "Body": "text"}
+    (tmp_path / "a.csv").write_text('Tag;Id;Body\n"Is ""vim""\nfast";1;text\n')
+    records = TAGS_CSV.read_by_header(spark, str(tmp_path), sep=";", escape='"', multiLine=True)
+    assert rows_of(records.drop("file_path", "raw_line")) == [("1", 'Is "vim"\nfast')]
 
 
 def test_folder_names_may_hold_spaces_and_brackets(spark, tmp_path):
