@@ -3,70 +3,55 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.operators.joins import broadcast_if_small
+from forumscope.operators.joins import broadcast_if_small, with_ids
 from forumscope.plans.versions import effective_changes, latest_versions
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.sources.workspace import checkpoint
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
-
-BUCKET_ROWS = 4_000_000
-MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
+BASE, CHANGES = "base", "changes"
 
 
 class QuestionStore:
     """Raw questions in their current version, with ``exported_at`` and ``status``.
 
     The status is ``kept`` for a question as the archive had it, ``updated`` for one that the feed
-    has replaced and ``inserted`` for one that only the feed brought. The table is partitioned by a
-    hash of the id, and an upsert rewrites only the buckets that it changes.
+    has replaced and ``inserted`` for one that only the feed brought. An upsert writes only its
+    changes, reading lays them over the base, and :meth:`compact` folds them into it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = SnapshotTable(spark, path)
 
-    def start(self, archive: DataFrame, buckets: int | None = None) -> None:
+    def start(self, archive: DataFrame) -> None:
         """Fill the table from the archive, unless an earlier run has."""
-        if self._table.exists():
-            return
-        if buckets is None:
-            buckets = min(max(MIN_BUCKETS, archive.count() // BUCKET_ROWS), MAX_BUCKETS)
-        rows = archive.withColumns(
-            {"exported_at": F.lit(None).cast("timestamp_ntz"), "status": F.lit(KEPT)}
-        )
-        rows = _in_buckets(rows, buckets).hint("rebalance", "bucket")
-        self._table.write(rows, ["bucket"], buckets=buckets)
+        if not self._table.exists():
+            unfed = {"exported_at": F.lit(None).cast("timestamp_ntz"), "status": F.lit(KEPT)}
+            self._write_base(archive.withColumns(unfed))
 
     def upsert(self, feed: DataFrame) -> None:
         """Apply the feed's versions that are newer than the stored ones, all or none.
 
         Late and repeated versions change nothing, so parts of the feed may come in any order.
         """
-        buckets = self._table.commit().note["buckets"]
-        versions = checkpoint(_in_buckets(latest_versions(feed), buckets))
-        known = self._stored_rows(_buckets_of(versions), versions, "left_semi")
+        versions = checkpoint(latest_versions(feed))
+        known = with_ids(self._table.read().select("id", "exported_at", "status"), versions)
         status = F.when(F.col("old.status").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
-        changes = effective_changes(versions, known.select("id", "exported_at", "status"))
+        changes = effective_changes(versions, latest_versions(known))
         changes = checkpoint(changes.withColumn("status", status).drop("old"))
-        if touched := _buckets_of(changes):
-            merged = self._stored_rows(touched, changes, "left_anti").unionByName(changes)
-            merged = merged.hint("rebalance", "bucket")
-            self._table.replace_partitions(merged, touched, buckets=buckets)
+        if not changes.isEmpty():
+            self._table.append(changes.withColumn("layer", F.lit(CHANGES)))
 
     def read(self) -> DataFrame:
         """One row per question."""
-        return self._table.read().drop("bucket")
-
-    def _stored_rows(self, buckets: list[int], versions: DataFrame, how: str) -> DataFrame:
-        """The rows of the given buckets, joined with the ids of ``versions``."""
-        stored = self._table.read().where(F.col("bucket").isin(buckets))
-        return stored.join(broadcast_if_small(versions.select("id")), "id", how)
-
-
-def _buckets_of(rows: DataFrame) -> list[int]:
-    return [row.bucket for row in rows.select("bucket").distinct().collect()]
+        stored = self._table.read()
+        base, changes = (stored.where(F.col("layer") == layer) for layer in (BASE, CHANGES))
+        unchanged = base.join(broadcast_if_small(changes.select("id")), "id", "left_anti")
+        return unchanged.unionByName(latest_versions(changes)).drop("layer")
 
+    def compact(self) -> None:
+        """Rewrite the table in order of id, which makes reads and upserts cheap again."""
+        self._write_base(self.read().orderBy("id"))
 
-def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-    return rows.withColumn("bucket", bucket)
+    def _write_base(self, rows: DataFrame) -> None:
+        self._table.write(rows.withColumn("layer", F.lit(BASE)), ["layer"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.operators.joins import broadcast_if_small
+from forumscope.operators.joins import with_ids
 from forumscope.plans.normalize import dated
 from forumscope.plans.versions import effective_changes, latest_versions
 from forumscope.plans.words import per_word, yearly_word_counts
@@ -38,21 +38,33 @@ class WordCountStore:
     def refresh(self, feed: DataFrame) -> None:
         """Take replaced titles' words off the counts and add the new titles' words.
 
-        Only titles whose text or year changed are split into words. Late and repeated versions
-        change nothing.
+        The archive is consulted only for ids that no earlier feed had, only titles whose text or
+        year changed are split into words, and only changed versions are written. Late and repeated
+        versions change nothing.
         """
         versions = checkpoint(latest_versions(feed.select(*VERSION_COLUMNS)))
         counted_version = self._counts.commit().note["counted_version"]
-        counted = self._counted.read(counted_version) if counted_version else versions.limit(0)
-        known = self._archive.select(*VERSION_COLUMNS).unionByName(counted)
-        known = known.join(broadcast_if_small(versions.select("id")), "id", "left_semi")
+        counted, unseen = versions.limit(0), versions
+        if counted_version:
+            counted = checkpoint(with_ids(self._counted.read(counted_version), versions))
+            unseen = checkpoint(versions.select("id").join(counted, "id", "left_anti"))
+        known = with_ids(self._archive.select(*VERSION_COLUMNS), unseen).unionByName(counted)
         changes = checkpoint(effective_changes(versions, latest_versions(known)))
         if changes.isEmpty():
             return
-        self._counted.write(latest_versions(counted.unionByName(changes.drop("old"))))
+        if counted_version:
+            self._counted.append(changes.drop("old"), onto=counted_version)
+        else:
+            self._counted.write(changes.drop("old"))
         differences = self._differences(changes)
         add_to_years(self._counts, differences, ["word"], counted_version=self._counted.version)
 
+    def compact(self) -> None:
+        """Rewrite the counted versions in order of id, without those that have been replaced."""
+        if counted_version := self._counts.commit().note["counted_version"]:
+            self._counted.write(latest_versions(self._counted.read(counted_version)).orderBy("id"))
+            self._counts.append(self.read().limit(0), counted_version=self._counted.version)
+
     def read(self) -> DataFrame:
         """The counts of every year and word for which either is above 0."""
         return self._counts.read()

@@ -82,6 +82,12 @@ class SnapshotTable:
             Commit(version, rows.schema.jsonValue(), list(partition_by), folders, note)
         )
 
+    def append(self, rows: DataFrame, onto: int | None = None, **note) -> DataFrame:
+        """Add ``rows`` to a version, by default the newest, and return the whole table."""
+        base, version = self.commit(onto), self.version + 1
+        folders = base.folders + self._write_files(rows, version, base.partition_by)
+        return self._publish(Commit(version, base.schema, base.partition_by, folders, note))
+
     def replace_partitions(self, rows: DataFrame, values: Iterable[int], **note) -> DataFrame:
         """Replace the partitions with the given values by ``rows`` and return the whole table.
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from forumscope.jobs.load_csv import load_questions
+from forumscope.jobs.load_csv import load_questions, load_tags
 from forumscope.jobs.merge_feed import QuestionStore
 from forumscope.jobs.publish import republish_year
 from forumscope.jobs.word_counts import WordCountStore
@@ -79,13 +79,44 @@ def test_feed_parts_merge_in_any_order_and_only_once(spark, forum, awkward_forum
     assert tables.merge_question_feed(spark, awkward_forum, str(tmp_path)).inputFiles() == files
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_changes(spark, forum, tmp_path):
+def test_an_upsert_writes_only_its_changes(spark, tmp_path):
     store = QuestionStore(spark, str(tmp_path))
-    store.start(forum.table("questions"), buckets=5)
-    store.upsert(forum.table("question_feed").where("id = 7"))
-    assert len(SnapshotTable(spark, str(tmp_path)).superseded()) == 1
-    changed = store.read().where("status != 'kept'")
-    assert rows_of(changed.select("id", "status")) == [(7, "updated")]
+    store.start(spark.range(100_000).withColumn("title", F.lit("old")))
+    base_files = set(store.read().inputFiles())
+    feed = spark.range(0, 100_000, 200).withColumn("title", F.lit("new"))
+    store.upsert(feed.withColumn("exported_at", F.localtimestamp()))
+    files = set(store.read().inputFiles())
+    assert base_files < files
+    assert spark.read.parquet(*files - base_files).count() == 500
+    counts = store.read().groupBy("status", "title").count()
+    assert rows_of(counts) == [("kept", "old", 99_500), ("updated", "new", 500)]
+
+
+def test_compaction_between_late_parts_changes_nothing(spark, forum, awkward_forum, tmp_path):
+    questions = QuestionStore(spark, f"{tmp_path}/questions")
+    counts = WordCountStore(forum.questions, forum.stop_words, f"{tmp_path}/counts")
+    questions.start(forum.table("questions"))
+    counts.start()
+    for part in feed_parts(forum):
+        questions.upsert(part)
+        counts.refresh(type_questions(part))
+        questions.compact()
+        counts.compact()
+    assert_matches_sql(questions.read(), awkward_forum, tables.MERGE_QUESTION_FEED_SQL)
+    assert_matches_sql(counts.read(), awkward_forum, tables.REFRESH_WORD_COUNTS_SQL)
+    assert all("layer=base" in name for name in questions.read().inputFiles())
+
+
+def test_tags_are_loaded_by_each_file_s_header(spark, tmp_path):
+    exports = tmp_path / "tag exports"
+    exports.mkdir()
+    (exports / "a [1].csv").write_text("Tag,Id\njava,1\n", encoding="utf-8-sig")
+    (exports / "b.csv").write_text("\nID,Note,TAG\n2,x,sql\n")
+    loaded = load_tags(spark, str(exports), f"{tmp_path}/table")
+    assert rows_of(loaded) == [("1", "java"), ("2", "sql")]
+    (exports / "c.csv").write_text("Id,Name\n3,vim\n")
+    with pytest.raises(ValueError, match="c.csv has no column Tag"):
+        load_tags(spark, str(exports), f"{tmp_path}/table")
 
 
 def test_a_stopped_merge_leaves_a_complete_table(
