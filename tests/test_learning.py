@@ -9,11 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from forumscope.operators import linear_models
+from forumscope.operators.topic_model import learn_topics
 from forumscope.plans import predictions, topics
-from forumscope.queries import learning
+from forumscope.plans.outlook import tag_forecast
+from forumscope.queries import learning, outlook
 from forumscope.queries.sql import VIEWS
 from forumscope.sources.forum import Forum
-from tests.support import assert_same_rows, ranked_lists, rows_of, sql_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, ranked_lists, rows_of, settings, sql_rows
 
 RECENT = f"""{VIEWS}
 SELECT id, try_strptime(closed_date[:19], '%Y-%m-%dT%H:%M:%S') IS NOT NULL, score
@@ -73,6 +76,32 @@ def test_topic_trend_recovers_planted_shares(spark):
     assert sum(row.questions for row in trend.values()) == pytest.approx(800)
 
 
+def planted_titles(spark, count):
+    """Five words of one subject each. Subject c has one title in fifty, and ten others the rest."""
+    subject = "if(id % 50 = 0, 'c', 's' || pmod(xxhash64(id), 10))"
+    words = f"transform(sequence(1, 5), place -> {subject} || pmod(xxhash64(id, place), 6))"
+    return spark.range(count).selectExpr("id", f"{words} AS words")
+
+
+def test_a_small_topic_is_found_among_many_titles(spark):
+    model = learn_topics(planted_titles(spark, 40_000), topics=20)
+    lists = ranked_lists(rows_of(topics.topic_words(model, 6))).values()
+    assert [f"c{number}" for number in range(6)] in [sorted(dict(words)) for words in lists]
+
+
+def test_a_model_too_large_to_broadcast_learns_the_same_topics(spark):
+    def learned():
+        titles = planted_titles(spark, 300)
+        model = learn_topics(titles, topics=3, tolerance=0.6)
+        shares = model.mixtures(titles).select("id", F.posexplode("mixture"))
+        return rows_of(model.word_weights()), rows_of(shares)
+
+    with settings(spark, AS_IF_HUGE):
+        joined = learned()
+    for rows, expected in zip(joined, learned(), strict=True):
+        assert_same_rows(rows, expected)
+
+
 def test_topic_shares_of_odd_titles_sum_to_one(spark, awkward_forum):
     years = learning.topic_trend(spark, awkward_forum).groupBy("year")
     totals = rows_of(years.agg(F.count("*"), F.sum("share")).drop("year"))
@@ -133,12 +162,41 @@ def test_recent_outcomes_do_not_leak_into_predictions(spark, awkward_forum):
 
 
 @pytest.mark.parametrize(("closed", "expected"), [(0, 0.0), (3, 0.3)])
-def test_without_usable_words_the_base_rate_is_predicted(spark, closed, expected):
+def test_without_any_words_the_base_rate_is_predicted(spark, closed, expected):
     questions = spark.range(11).select(
         "id",
         F.when(F.col("id") < 10, 2010).otherwise(2016).alias("year"),
-        F.concat(F.lit("word"), "id").alias("title"),
+        F.lit(" ").alias("title"),
         F.when(F.col("id") < closed, F.localtimestamp()).alias("closed_at"),
     )
     judged = predictions.predict_closed(questions, spark.createDataFrame([], "word string"))
     assert rows_of(judged) == [(10, False, pytest.approx(expected))]
+
+
+def test_a_word_seen_once_gets_a_weight_and_the_fit_must_converge(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("array('w' || id) AS words", "double(id % 3 = 0) AS label")
+    judged = linear_models.with_probability(rows, rows, "chance", penalty=0.1).collect()
+    assert all((row.chance > 0.5) == row.label for row in judged)
+    monkeypatch.setattr(linear_models, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        linear_models.with_probability(rows, rows, "chance", penalty=0.1)
+
+
+def test_the_tag_forecast_beats_the_year_before(spark, sample_forum):
+    rows = rows_of(outlook.tag_forecast(spark, sample_forum))
+    statement = f"""{VIEWS}
+    SELECT tag, m::INT, count(*) FILTER (year = 2016 AND month = m),
+           count(*) FILTER (year = 2015 AND month = m)
+    FROM tagged, range(1, 10) months(m) GROUP BY tag, m HAVING min(year) < 2016"""
+    assert_same_rows([row[:4] for row in rows], sql_rows(sample_forum, statement))
+    actual, year_before, forecast = np.array([row[2:] for row in rows]).T
+    assert np.sum((forecast - actual) ** 2) <= 0.8 * np.sum((year_before - actual) ** 2)
+
+
+def test_later_questions_do_not_leak_into_the_tag_forecast(spark, awkward_forum):
+    forum = Forum(spark, awkward_forum)
+    forecasts = [
+        rows_of(tag_forecast(questions, forum.tags).drop("actual"))
+        for questions in (forum.questions, forum.questions.where("year < 2016"))
+    ]
+    assert_same_rows(*forecasts)
