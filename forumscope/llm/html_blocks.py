@@ -38,6 +38,8 @@ DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+MIN_CONTENT_SHARE = 0.2
+
 FEATURES = (
     "margin",
     "standing",
@@ -87,16 +89,28 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     ``standing`` is 1 inside the part that the page marks as its content, -1 outside it, and 0 on a
     page that marks none.
     """
-    marked = max((block.zone for block in blocks if block.link_density < 0.5), default=Zone.PLAIN)
+    marked = _content_zone(blocks)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = []
     for block, previous, following in zip(blocks, shapes, shapes[2:]):
-        standing = 0 if marked <= Zone.PLAIN else 1 if block.zone >= marked else -1
+        standing = 0 if marked == Zone.PLAIN else 1 if block.zone >= marked else -1
         own = block.zone < Zone.PLAIN, standing, block.link_density, block.words, block.is_heading
         rows.append((*own, *previous, *following))
     return rows
 
 
+def _content_zone(blocks: list[Block]) -> Zone:
+    """The narrowest marked zone that has a heading or a fair part of the prose, unlike a teaser."""
+    prose = [block for block in blocks if block.zone >= Zone.PLAIN and block.link_density < 0.5]
+    total = sum(block.words for block in prose)
+    for zone in (Zone.ARTICLE, Zone.CONTENT):
+        inside = [block for block in prose if block.zone >= zone]
+        words = sum(block.words for block in inside)
+        if words > MIN_CONTENT_SHARE * total or any(block.is_heading for block in inside):
+            return zone
+    return Zone.PLAIN
+
+
 def _zone(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
     if outer == Zone.UNSEEN or tag in UNSEEN_TAGS:
         return Zone.UNSEEN
