@@ -1,8 +1,11 @@
 """The command line, and the standard report on a forum small enough to check by hand."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from forumscope.cli import main
+from forumscope.functions.text import tokenize
 from forumscope.jobs.lookup import TermStore
 from forumscope.queries.embeddings import lookup_terms
 from forumscope.queries.sql import VIEWS
@@ -24,13 +27,18 @@ QUESTIONS = rf"""{QUESTION_HEADER}
 TAGS = "Id,Tag\n10,java\n20,sql\n60,java\n60,java\n70,sql\n30,python\n"
 
 
-def test_report_stores_hand_checked_results_and_can_be_rerun(spark, tmp_path, capsys):
+def test_report_stores_hand_checked_results_and_can_be_rerun(spark, tmp_path, capsys, monkeypatch):
+    title_scans = Mock(wraps=tokenize)
+    for module in ("words", "trends"):
+        monkeypatch.setattr(f"forumscope.plans.{module}.tokenize", title_scans)
     (tmp_path / "questions.csv").write_text(QUESTIONS)
     (tmp_path / "tags.csv").write_text(TAGS)
     inputs = [f"--questions={tmp_path}/questions.csv", f"--tags={tmp_path}/tags.csv"]
     for _ in range(2):
         main(["report", *inputs, f"--output={tmp_path}/out"])
     assert f"{tmp_path}/out/reports/top_tags" in capsys.readouterr().out
+    # Each run splits the titles once to count words and once to train.
+    assert title_scans.call_count == 4
 
     def report(name):
         return SnapshotTable(spark, f"{tmp_path}/out/reports/{name}").read()
