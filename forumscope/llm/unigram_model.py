@@ -40,14 +40,14 @@ class UnigramModel:
     def score(self, docs: DataFrame, common_tokens: int = 1 << 18) -> DataFrame:
         """Replace ``text`` by ``unigram``, a struct of ``n_tokens``, ``n_known`` and ``log10_p``.
 
-        An empty text is its end token alone, and a model fitted on nothing scores 0. The
-        ``common_tokens`` most frequent tokens are broadcast. All others are joined with their
-        counts, and none of those is frequent enough to be a hot key.
+        An empty text is its end token alone, and a model fitted on nothing scores 0. Up to
+        ``common_tokens`` of the most frequent tokens are broadcast, which keeps them from being hot
+        keys. All others are joined with their counts.
         """
         spark = docs.sparkSession
         weight = F.round(F.log10(F.col("n") + 1) / LOG_UNIT).cast("long").alias("weight")
         short = self.counts.where(F.octet_length("token") <= MAX_COMMON_BYTES)
-        common = short.orderBy(F.desc("n"), "token").limit(common_tokens).select("token", weight)
+        common = _most_frequent(short, common_tokens).select("token", weight)
         shared = spark.sparkContext.broadcast(common.toArrow())
 
         @F.arrow_udf("n_tokens bigint, weight bigint, rare array<string>")
@@ -79,6 +79,16 @@ class UnigramModel:
         return scored.withColumn(unused_name(others, "unigram"), result).drop(found, row, joined)
 
 
+def _most_frequent(counts: DataFrame, room: int) -> DataFrame:
+    """At most ``room`` top rows, cut by a histogram of the counts so that no task sorts them."""
+    level = F.floor(4 * F.log2("n"))
+    for number, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return counts.where(level > number)
+    return counts
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in token_lists(batch["text"]):
