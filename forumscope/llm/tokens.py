@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 START, END = "S", "E"
 
 # Texts are worked on in pieces of about this size, whatever the size of a batch.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 
 def token_lists(texts: pa.Array) -> Iterator[pa.ListArray]:
