@@ -13,10 +13,7 @@ from forumscope.plans.normalize import dated, named_tags
 from forumscope.plans.trends import mentions
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.streaming.deduplicate import first_arrivals
-from forumscope.streaming.sinks import LiveTable
-
-# A log of arrivals is rewritten as one folder once it has this many.
-LOG_FOLDERS = 256
+from forumscope.streaming.sinks import LOG_FOLDERS, LiveTable
 
 
 def start_hour_activity(feed: DataFrame, target: LiveTable) -> StreamingQuery:

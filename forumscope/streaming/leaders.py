@@ -1,7 +1,5 @@
 """Live top lists, stored after every batch."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,10 +8,9 @@ from forumscope.operators.ranking import top_k
 from forumscope.plans.normalize import named_tags, scored
 from forumscope.plans.tags import tag_frequency
 from forumscope.plans.versions import latest_versions
-from forumscope.sources.files import escape_glob
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.streaming.deduplicate import first_arrivals
-from forumscope.streaming.sinks import LiveTable
+from forumscope.streaming.sinks import LOG_FOLDERS, LiveTable
 
 
 def start_top_questions(
@@ -56,13 +53,8 @@ def _update_contenders(changed: DataFrame, folder: str, fewest: int, most: int)
     Every changed version is also logged. If so many contenders drop below the floor that fewer than
     ``fewest`` remain, they are drawn afresh from that log. Repeating a batch does no harm.
     """
-    spark = changed.sparkSession
-    reader = spark.read.schema(changed.schema)
-    batch_path = f"{folder}/versions/{uuid.uuid4().hex}"
-    changed.write.parquet(batch_path)
-    pool = reader.parquet(escape_glob(batch_path))
-
-    table = SnapshotTable(spark, f"{folder}/contenders")
+    pool, logged = _log_versions(changed, folder)
+    table = SnapshotTable(changed.sparkSession, f"{folder}/contenders")
     floor = None
     if table.exists():
         pool = latest_versions(pool.unionByName(table.read().drop("rank")))
@@ -72,8 +64,24 @@ def _update_contenders(changed: DataFrame, folder: str, fewest: int, most: int)
         wins_tie = (F.col("score") == score) & (F.col("id") <= id_)
         pool = pool.where((F.col("score") > score) | wins_tie)
         if pool.count() < fewest:
-            pool, floor = latest_versions(reader.parquet(f"{escape_glob(folder)}/versions/*")), None
+            pool, floor = latest_versions(logged), None
 
     best = top_k(scored(pool), [F.desc("score"), "id"], most)
     last = best.where(F.col("rank") == most).first()
     return table.write(best, floor=[last.score, last.id] if last else floor)
+
+
+def _log_versions(changed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Add a batch to the log, and return it as stored together with the whole log.
+
+    A long log is rewritten with only each id's latest version, so that reading it costs in
+    proportion to the questions and not to the age of the stream.
+    """
+    log = SnapshotTable(changed.sparkSession, f"{folder}/versions")
+    number = log.version
+    numbered = changed.withColumn("batch", F.lit(number))
+    logged = log.append(numbered) if number else log.write(numbered, ["batch"])
+    added = logged.where(F.col("batch") == number)
+    if len(log.commit().folders) >= LOG_FOLDERS:
+        logged = log.write(latest_versions(logged).withColumn("batch", F.lit(number)), ["batch"])
+    return added.drop("batch"), logged.drop("batch")

@@ -21,6 +21,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream's log of batches is rewritten as one folder once it has this many.
+LOG_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class LiveTable:

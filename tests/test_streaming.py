@@ -12,7 +12,7 @@ from forumscope.plans.normalize import type_questions
 from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
-from forumscope.streaming import counts
+from forumscope.streaming import counts, leaders
 from forumscope.streaming.leaders import start_top_questions, start_top_tags
 from forumscope.streaming.sinks import STATE_STORE_SETTING, LiveTable
 from tests.forums import add_file, awkward_tables, feed_row, write_forum
@@ -37,7 +37,8 @@ def forget_commit(output, batch_id):
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_restarts_and_repeated_batches_change_nothing(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(counts, "LOG_FOLDERS", 2)
+    for module in (counts, leaders):
+        monkeypatch.setattr(module, "LOG_FOLDERS", 2)
     tables, query = awkward_tables(), all_queries()[name]
     data, output = tmp_path / "data", tmp_path / "output"
     arriving = {table: tables.pop(table) for table in STREAMED_TABLES[name]}
@@ -82,8 +83,13 @@ def stored_lists(spark, target, column):
     return [[value for _, value in rows_of(rows)] for rows in lists]
 
 
-@pytest.mark.parametrize("runners_up", [1, 1000])
-def test_questions_return_to_the_list_when_others_fall(spark, tmp_path, runners_up):
+@pytest.mark.parametrize(
+    ("runners_up", "log_folders", "logged"), [(1, 256, 14), (1000, 256, 14), (1, 2, 6)]
+)
+def test_questions_return_to_the_list_when_others_fall(
+    spark, tmp_path, monkeypatch, runners_up, log_folders, logged
+):
+    monkeypatch.setattr(leaders, "LOG_FOLDERS", log_folders)
     deliveries = [
         [feed_row(id_, str(10 - id_), second=1) for id_ in range(1, 7)],
         [feed_row(1, "-1", second=3), feed_row(2, "NA", second=3)],
@@ -103,6 +109,7 @@ def test_questions_return_to_the_list_when_others_fall(spark, tmp_path, runners_
     finally:
         query.stop()
     assert stored_lists(spark, target, "id") == [[], [1, 2], [3, 4], [3, 4], [3, 6], [1]]
+    assert SnapshotTable(spark, f"{target.folder}/versions").read().count() == logged
 
 
 def test_a_tag_climbs_onto_the_list_with_its_earlier_uses(spark, tmp_path):
