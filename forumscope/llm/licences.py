@@ -26,6 +26,11 @@ FUNCTION_WORDS = (
     "a an and are as at be by for from he in is it no of on or that the this to was with".split()
 )
 
+# A line feed ends a paragraph unless it only wraps it: the line before is of the usual width of a
+# wrapped one and ends no sentence, and the line after has more than comment marks.
+WRAPPED_LINE = r"(?<![^\n])[^\n]{39,99}[^.!?\s]\r?\n"
+PARAGRAPH_BREAK = rf"\n(?!(?<={WRAPPED_LINE})[^\n\p{{L}}\d]*+[\p{{L}}\d])"
+
 # The values that calibration chooses from.
 SHARPNESSES = [0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
 UNKNOWN_BIASES = [-1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
@@ -86,12 +91,12 @@ class LicenceScanner:
             stage(_gram_sets(templates).select("family", F.col("grams").alias("wording"))),
         )
 
-    def classify(self, docs: DataFrame, separator: str = "\n") -> DataFrame:
+    def classify(self, docs: DataFrame, separator: str = PARAGRAPH_BREAK) -> DataFrame:
         """``(doc, paragraph, family, probability, similarity)``, paragraphs counted from 0.
 
-        ``separator`` is the pattern between paragraphs. ``similarity`` is the largest share of a
-        template of the family that the paragraph holds. A paragraph without any known n-gram is
-        unknown and has no row.
+        ``separator`` is the pattern between paragraphs; by default each line is one, unless it is
+        wrapped as in a file header. ``similarity`` is the largest share of a template of the family
+        that the paragraph holds. A paragraph without any known n-gram is unknown and has no row.
         """
         numbered = F.posexplode(F.split("text", separator)).alias("paragraph", "text")
         paragraphs = keyed_texts(docs).select("doc", numbered)
@@ -130,7 +135,7 @@ class LicenceScanner:
         docs: DataFrame,
         min_probability: float = 0.5,
         min_similarity: float = 0.75,
-        separator: str = "\n",
+        separator: str = PARAGRAPH_BREAK,
     ) -> DataFrame:
         """``(doc_id, licence, families, notices)`` for every document.
 
