@@ -38,8 +38,18 @@ DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# The titles that stand over readers' comments, in English, German, French and Spanish.
+COMMENTS_TITLE = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments|kommentare|commentaires|comentarios)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:comment|responses?|reply|replies)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 MIN_CONTENT_SHARE = 0.2
 
+# Before a paragraph this long, a count of comments belongs to the byline and opens no section.
+PARAGRAPH_WORDS = 20
+
 FEATURES = (
     "margin",
     "standing",
@@ -89,6 +99,7 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     ``standing`` is 1 inside the part that the page marks as its content, -1 outside it, and 0 on a
     page that marks none.
     """
+    blocks = _mark_comments(blocks)
     marked = _content_zone(blocks)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = []
@@ -99,6 +110,26 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
     return rows
 
 
+def _mark_comments(blocks: list[Block]) -> list[Block]:
+    """Move readers' comments to the margin where only their title gives them away.
+
+    They run from that title to the end of the page. A marked article is never cut, since it may
+    well have a section about comments.
+    """
+    start, after_prose = len(blocks), False
+    for place, block in enumerate(blocks):
+        if block.zone < Zone.PLAIN or block.link_density >= 0.5:
+            continue
+        if after_prose and block.zone < Zone.ARTICLE and COMMENTS_TITLE.fullmatch(block.text):
+            start = place
+            break
+        after_prose |= block.words >= PARAGRAPH_WORDS
+    return blocks[:start] + [
+        block if block.zone == Zone.ARTICLE else block._replace(zone=Zone.MARGIN)
+        for block in blocks[start:]
+    ]
+
+
 def _content_zone(blocks: list[Block]) -> Zone:
     """The narrowest marked zone that has a heading or a fair part of the prose, unlike a teaser."""
     prose = [block for block in blocks if block.zone >= Zone.PLAIN and block.link_density < 0.5]

@@ -24,6 +24,10 @@ PAGES = {
     f"<form><div>{MENU}</div><div id='content'>{BODY}</div><div>{OTHER}</div></form>": TEXT,
     f"<div id='content'>{BODY}</div>{MENU}<div class='post'><a>An older story</a></div>": TEXT,
     f"<div id='content'>{BODY}<div class='story'>A box</div></div>": f"{TEXT}\nA box",
+    f"<div>{MENU}</div><div>{BODY}</div><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}": TEXT,
+    f"<main>{BODY}<div><b>Kommentare (1)</b></div><p>{OTHER}</p></main>": TEXT,
+    f"<main><p>2 comments</p>{BODY}</main>": f"2 comments\n{TEXT}",
+    f"<article>{BODY}<h2>Comments</h2><p>{OTHER}</article>": f"{TEXT}\nComments\n{OTHER}",
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{MENU}<td>Made in 2009</table>": TEXT,
     f"<article>{BODY}<p hidden>{OTHER}<div style='display: none'>{OTHER}</div>{MENU}": TEXT,
     "<article><p> a &amp;\n\t<b>b</b>old &#233;&lt;p&gt;<!-- <p>no --><p><b>x<br>y</i></article>": (
