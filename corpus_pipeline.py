@@ -5,9 +5,13 @@ and works on all that the stage before it kept. Null and empty texts go in the f
 rows in the third, and further columns are passed on.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumscope.cli import SESSION_SETTINGS
 from forumscope.llm.corpus import read_table
 from forumscope.llm.decontamination import decontaminate
 from forumscope.llm.jaccard import JaccardJoin
@@ -15,8 +19,9 @@ from forumscope.llm.line_dedup import cut_common_lines
 from forumscope.llm.mixing import cyclic_weights, mix
 from forumscope.llm.quality_rules import keep_passing
 from forumscope.llm.queries import MIX_SCALE, SOURCE_WEIGHTS
+from forumscope.llm.stages import run_stages
 from forumscope.llm.text import WORD
-from forumscope.sources.workspace import stage
+from forumscope.sources.workspace import new_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +63,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents in ``sf_dir`` through all stages, storing each result as Parquet."""
-    docs = read_table(spark, sf_dir, "documents", spread=True)
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir, new_folder(spark, "pipeline"))[-1].docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Build a training mix, and print how many rows each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder of the results; reuse it to resume")
+    args = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_SETTINGS)
+    for result in run_stages(builder.getOrCreate(), STAGES, args.data, args.output):
+        print(f"{result.name:<16} {result.rows:>14} {result.path}")
+
+
+if __name__ == "__main__":
+    main()
