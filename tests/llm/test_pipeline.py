@@ -7,7 +7,7 @@ import corpus_pipeline
 from forumscope.llm import queries
 from forumscope.llm.corpus import read_table
 from forumscope.sources.workspace import stage
-from tests.llm.corpora import ODD_TEXTS, prose, write_tables
+from tests.llm.corpora import ODD_TEXTS, numbered, prose, write_tables
 from tests.support import rows_of
 
 
@@ -39,6 +39,17 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert mixed.where("source = 'b'").count() == 2 * current.where("source = 'b'").count()
 
 
+def test_the_command_reports_each_stage_and_repeats_no_work(spark, tmp_path, capsys):
+    docs = numbered(["too short", prose(0, 40), prose(0, 40), prose(1, 40), prose(2, 40)])
+    folder = write_tables(tmp_path, documents=docs, benchmark=[(0, prose(2, 12))])
+    for _ in range(2):
+        corpus_pipeline.main([f"--data={folder}", f"--output={folder}/out"])
+    printed = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert printed[:5] == printed[5:]
+    assert [int(rows) for _, rows, _ in printed[:5]] == [4, 4, 3, 2, 3]
+    assert set(rows_of(spark.read.parquet(printed[-1][2]).select("doc_id"))) == {(1,), (3,)}
+
+
 @pytest.mark.parametrize(
     "query",
     [
