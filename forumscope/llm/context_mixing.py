@@ -28,8 +28,8 @@ from forumscope.llm.bit_mixer import (
     context_slots,
     scrambled,
 )
+from forumscope.llm.corpus import stage_in_small_batches
 from forumscope.llm.tokens import PIECE_BYTES, START, token_lists
-from forumscope.sources.workspace import stage
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -69,7 +69,7 @@ class ContextModel:
         counted = docs.select("text").mapInArrow(
             partial(_count_grams, order=max(orders)), "gram bigint, n bigint"
         )
-        grams = stage(counted.groupBy("gram").agg(F.sum("n").alias("n")))
+        grams = stage_in_small_batches(counted.groupBy("gram").agg(F.sum("n").alias("n")))
         counters = docs.sparkSession.sparkContext.broadcast(_counters(grams, orders, table_bits))
         return cls(orders, counters, _mixer_parameters(grams, orders, counters))
 

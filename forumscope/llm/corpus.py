@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumscope.operators.joins import broadcast_if_small
+from forumscope.sessions import default_settings
 from forumscope.sources.files import Folder, escape_glob, needs_spreading
 from forumscope.sources.workspace import stage
 
+# A batch is held several times over outside the heap, in the JVM and in its Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, data: str, name: str, spread: bool = False) -> DataFrame:
     """The table ``<data>/<name>.parquet``.
@@ -24,6 +28,12 @@ def read_table(spark: SparkSession, data: str, name: str, spread: bool = False)
     return rows
 
 
+def stage_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Store the result of a pass that hands texts to Python, a few megabytes at a time."""
+    with default_settings(rows.sparkSession, SMALL_BATCHES):
+        return stage(rows)
+
+
 def document_key() -> Column:
     """``doc``: a document's id and a hash of its text. It is never null, so it always joins."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -10,9 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumscope.llm.corpus import unused_name
+from forumscope.llm.corpus import stage_in_small_batches, unused_name
 from forumscope.llm.tokens import token_lists
-from forumscope.sources.workspace import stage
 
 # Longer tokens are always joined, which bounds the bytes of the broadcast ones.
 MAX_COMMON_BYTES = 32
@@ -33,7 +32,7 @@ class UnigramModel:
     def fit(cls, docs: DataFrame) -> "UnigramModel":
         """Count the tokens of every row, repeated rows included."""
         counted = docs.select("text").mapInArrow(_count_tokens, "token string, n bigint")
-        counts = stage(counted.groupBy("token").agg(F.sum("n").alias("n")))
+        counts = stage_in_small_batches(counted.groupBy("token").agg(F.sum("n").alias("n")))
         total, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
         return cls(counts, total or 0, vocabulary)
 
@@ -57,7 +56,7 @@ class UnigramModel:
         others = docs.drop("text")
         found, row = unused_name(docs, "found"), unused_name(docs, "row")
         columns = {found: look_up("text"), row: F.monotonically_increasing_id()}
-        rows = stage(docs.withColumns(columns).drop("text"))
+        rows = stage_in_small_batches(docs.withColumns(columns).drop("text"))
         joined = unused_name(rows, "joined")
         rare = (
             rows.select(row, F.explode(f"{found}.rare").alias("token"))
