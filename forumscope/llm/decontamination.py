@@ -10,7 +10,7 @@ from forumscope.sources.workspace import stage
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2
+    corpus: DataFrame | PhraseIndex, benchmark: DataFrame, window: int = 10, slop: int = 2
 ) -> DataFrame:
     """Report for every document where it quotes the ``(item_id, text)`` benchmark.
 
@@ -22,8 +22,12 @@ def find_contamination(
     - ``item_ids``: the items quoted, each once. An item without an id hits words but is not listed;
     - ``near_item_ids``: further items with a window whose words all stand within ``slop`` words of
       their places, as they do after a small edit.
+
+    ``corpus`` is the documents, or their written index, which spares reading the texts again for
+    each new benchmark. A null text has no words, and a repeated row is reported as often as it
+    occurs. Against an empty benchmark, no document has a hit.
     """
-    index, phrases, owners = _prepare(docs, benchmark, window)
+    index, phrases, owners = _prepare(corpus, benchmark, window)
     matches = stage(index.search(phrases, slop))
     quoted = F.collect_set(F.when(F.col("exact"), F.col("item_id")))
     items = (
@@ -48,7 +52,7 @@ def decontaminate(
 
 
 def _prepare(
-    docs: DataFrame, benchmark: DataFrame, window: int
+    corpus: DataFrame | PhraseIndex, benchmark: DataFrame, window: int
 ) -> tuple[PhraseIndex, DataFrame, DataFrame]:
     """The index, the different windows as phrases, and ``(phrase_id, item_id)`` for each window."""
     items = benchmark.select("item_id", terms(F.col("text")).alias("item")).where("size(item) > 0")
@@ -57,7 +61,11 @@ def _prepare(
     windows = items.select("item_id", F.explode(cut).alias("terms")).distinct()
     windows = stage(windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " ")))))
     phrases = windows.select("phrase_id", "terms").distinct()
-    index = PhraseIndex.build(docs, windows.select(F.explode("terms").alias("term")))
+    vocabulary = windows.select(F.explode("terms").alias("term"))
+    if isinstance(corpus, PhraseIndex):
+        index = corpus.narrowed(vocabulary)
+    else:
+        index = PhraseIndex.build(corpus, vocabulary)
     return index, phrases, windows.select("phrase_id", "item_id")
 
 

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumscope.llm.corpus import keyed_texts
 from forumscope.llm.text import lower_ascii, words
 from forumscope.operators.joins import broadcast_if_small
+from forumscope.sources.files import escape_glob
 from forumscope.sources.workspace import stage
 
 # Digits, lower-case letters and everything beyond ASCII.
@@ -37,11 +38,30 @@ class PhraseIndex:
         """
         ended = F.array_append(terms(F.col("text")), END)
         postings = keyed_texts(docs).select("doc", F.posexplode(ended).alias("position", "term"))
-        if vocabulary is not None:
-            end = docs.sparkSession.range(1).select(F.lit(END))
-            wanted = stage(vocabulary.select("term").union(end).distinct())
-            postings = postings.join(broadcast_if_small(wanted), "term", "left_semi")
-        return cls(stage(postings))
+        return cls(stage(postings)) if vocabulary is None else cls(postings).narrowed(vocabulary)
+
+    @classmethod
+    def write(cls, docs: DataFrame, path: str) -> "PhraseIndex":
+        """Keep the lists of all terms in the new folder ``path``, for phrases not yet known.
+
+        The files are in order of term and document, so a common term's list spans many of them.
+        """
+        order = ["term", "doc", "position"]
+        in_order = cls.build(docs).postings.repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order.write.parquet(path)
+        return cls.read(docs.sparkSession, path)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "PhraseIndex":
+        """The index that :meth:`write` left in ``path``, in this session or an earlier one."""
+        return cls(spark.read.parquet(escape_glob(path)))
+
+    def narrowed(self, vocabulary: DataFrame) -> "PhraseIndex":
+        """A stored copy with only the lists of ``vocabulary``, a table of ``term``."""
+        end = self.postings.sparkSession.range(1).select(F.lit(END))
+        wanted = stage(vocabulary.select("term").union(end).distinct())
+        lists = self.postings.join(broadcast_if_small(wanted), "term", "left_semi")
+        return PhraseIndex(stage(lists))
 
     def lengths(self) -> DataFrame:
         """``(doc, n_words)`` for every indexed row."""

@@ -3,6 +3,9 @@
 import hashlib
 import re
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from forumscope.llm import queries
 from forumscope.llm.decontamination import decontaminate, find_contamination
 from forumscope.llm.examples import literal_table
@@ -77,6 +80,27 @@ def test_a_full_index_answers_any_phrase_within_its_slop(spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_written_index_serves_a_later_benchmark_without_the_texts(spark, tmp_path):
+    path, rows = str(tmp_path / "index"), numbered([f"a b {ITEM}", "clean text", None])
+    docs = documents(spark, [*rows, rows[0]])
+    PhraseIndex.write(docs, path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        PhraseIndex.write(docs, path)
+
+    later = spark.newSession()
+    benchmark = literal_table(later, [("quiz", ITEM)], "item_id string, text string")
+    report = find_contamination(PhraseIndex.read(later, path), benchmark)
+    quoting = (0, 27, [(2, 26)], ["quiz"])
+    assert_same_rows(
+        rows_of(report.select("doc.doc_id", "n_words", "spans", "item_ids")),
+        [quoting, quoting, (1, 2, [], []), (2, 0, [], [])],
+    )
+
+
+def test_an_index_of_no_documents_can_be_read_again(spark, tmp_path):
+    assert PhraseIndex.write(documents(spark, []), str(tmp_path / "index")).lengths().isEmpty()
+
+
 def test_an_empty_benchmark_hits_nothing(spark, tmp_path):
     docs = numbered([ITEM, None])
     result = queries.decontamination(spark, write_tables(tmp_path, documents=docs))
