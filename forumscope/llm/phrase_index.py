@@ -116,7 +116,9 @@ class PhraseIndex:
             F.size("terms").alias("length"),
             F.posexplode("terms").alias("offset", "term"),
         )
-        counted = slots.join(self.postings.groupBy("term").count(), "term", "left")
+        # Joined straight from their aggregation, the counts would draw every "the" into one task.
+        counts = stage(self.postings.groupBy("term").count())
+        counted = slots.join(broadcast_if_small(counts), "term", "left")
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         return stage(counted.withColumn("rarity", F.row_number().over(by_rarity)).drop("count"))
 
