@@ -12,6 +12,9 @@ import numpy as np
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFTS = np.arange(7, -1, -1)
 
+# How many bytes begin with the same 0 to 8 bits.
+PREFIX_SPANS = 256 >> np.arange(9)
+
 # Added to either count of a predictor, so that it is never certain.
 PRIOR_COUNT = np.float32(0.3)
 
@@ -37,15 +40,27 @@ def bits_and_nodes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> SHIFTS) & 1, marked >> (SHIFTS + 1)
 
 
-def context_slots(grams: np.ndarray, orders: Sequence[int], table_bits: int) -> np.ndarray:
-    """The counter slot of each order, gram and bit, by a hash of context and partial byte."""
-    nodes = bits_and_nodes(grams)[1]
-    slots = np.empty((len(orders), *nodes.shape), np.int64)
-    for place, order in enumerate(orders):
-        contexts = grams & ((1 << 8 * (order + 1)) - 256) | (order << 56)
-        hashes = scrambled((contexts[:, None] | nodes).view(np.uint64))
-        slots[place] = hashes >> np.uint64(64 - table_bits)
-    return slots
+def gram_keys(grams: np.ndarray, orders: Sequence[int]) -> np.ndarray:
+    """The key of each order and gram: the order, that many bytes of context, and the byte."""
+    return np.array([grams & ((1 << 8 * (order + 1)) - 1) | (order << 56) for order in orders])
+
+
+def prefix_counts(keys: np.ndarray, occurrences: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How often each wanted key's context went on with the first 0 to 8 bits of its byte.
+
+    ``keys`` are sorted, and include all counted keys that share a context with a wanted one.
+    """
+    totals = np.concatenate([[0], occurrences.cumsum()])
+    first = wanted & -PREFIX_SPANS[:, None]
+    ends = keys.searchsorted(first + PREFIX_SPANS[:, None])
+    return (totals[ends] - totals[keys.searchsorted(first)]).T
+
+
+class Counters(NamedTuple):
+    """The sorted ``keys`` of some grams, and the prefix counts ``seen`` for each."""
+
+    keys: np.ndarray
+    seen: np.ndarray
 
 
 class Opinions(NamedTuple):
@@ -58,16 +73,17 @@ class Opinions(NamedTuple):
 
 
 def consult(
-    counters: np.ndarray, orders: Sequence[int], grams: np.ndarray, leave_out: bool = False
+    counters: Counters, orders: Sequence[int], grams: np.ndarray, leave_out: bool = False
 ) -> Opinions:
-    """Ask every order's predictor about each bit. ``counters`` has a slot's zeros and ones.
+    """Ask every order's predictor about each bit. ``counters`` must have the grams' keys.
 
     ``leave_out`` takes the bit itself out of the counts, so that a training text looks like a new
     one and the mixer does not learn to trust contexts that were seen only there.
     """
     bits, nodes = bits_and_nodes(grams)
-    seen = counters.take(context_slots(grams, orders, len(counters).bit_length() - 1), axis=0)
-    zeros, ones = seen[..., 0], seen[..., 1]
+    seen = counters.seen[counters.keys.searchsorted(gram_keys(grams, orders))]
+    ones = np.where(bits, seen[..., 1:], seen[..., :-1] - seen[..., 1:])
+    zeros = seen[..., :-1] - ones
     if leave_out:
         zeros, ones = zeros - (1 - bits), ones - bits
     levels = np.minimum(np.log2(2 + 2 * (zeros + ones)).astype(np.int64) // 2, LEVELS - 1)

@@ -1,35 +1,40 @@
 """A byte-level language model by logistic context mixing, trained on a whole corpus.
 
-Every bit of a text is predicted from several hashed contexts. A mixer combines the predictions with
+Every bit of a text is predicted from several contexts. A mixer combines the predictions with
 weights that their confidence selects, and an adaptive map refines the result.
 
 Training is three Spark aggregations: the byte n-grams of all texts are counted, those counts are
 summed into the predictors, and mixers learn online on shards of the n-grams and are averaged.
 Scoring leaves the model as it is, so a score does not depend on partitioning or on other texts.
+
+The predictors are a table of exact counts that grows with the corpus. No two contexts share a
+count, and no task holds more of the table than one shard of n-grams needs.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumscope.llm.bit_mixer import (
+    PREFIX_SPANS,
     STEP_GRAMS,
+    Counters,
     Mixer,
-    bits_and_nodes,
     consult,
-    context_slots,
+    prefix_counts,
     scrambled,
 )
-from forumscope.llm.corpus import stage_in_small_batches
+from forumscope.llm.corpus import stage_in_small_batches, unused_name
 from forumscope.llm.tokens import PIECE_BYTES, START, token_lists
+from forumscope.llm.unigram_model import most_frequent
+from forumscope.sources.workspace import stage
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,26 +47,30 @@ PADDING = 7
 SHARD_GRAMS = 1 << 16
 BLOCK_GRAMS = 1 << 12
 
+# About this many counted and wanted keys meet in memory at a time.
+BUCKET_KEYS = 1 << 17
+
+# The most grams whose costs are broadcast, at 16 bytes each. The others' costs are joined.
+COMMON_GRAMS = 1 << 20
+
 # Costs are summed as whole multiples of this many bits, so that the order of a sum is irrelevant.
 BIT_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The predictors' broadcast ``counters`` and the ``parameters`` of their mixer."""
+    """The ``(gram, n)`` rows of a corpus, their ``(key, n)`` sums for all orders, and a mixer."""
 
     orders: tuple[int, ...]
-    counters: Broadcast
+    grams: DataFrame
+    counts: DataFrame
     parameters: np.ndarray
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 4), table_bits: int = 22
-    ) -> "ContextModel":
+    def fit(cls, docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 4)) -> "ContextModel":
         """Learn from every byte of every ``text``, repeated rows included.
 
-        ``orders`` are the lengths of the contexts in bytes. They share ``2 ** table_bits`` slots of
-        eight bytes, which fixes the size of the model whatever the size of the corpus.
+        ``orders`` are the lengths of the contexts in bytes.
         """
         orders = tuple(orders)
         if not orders or not all(0 <= order <= MAX_ORDER for order in orders):
@@ -70,70 +79,137 @@ class ContextModel:
             partial(_count_grams, order=max(orders)), "gram bigint, n bigint"
         )
         grams = stage_in_small_batches(counted.groupBy("gram").agg(F.sum("n").alias("n")))
-        counters = docs.sparkSession.sparkContext.broadcast(_counters(grams, orders, table_bits))
-        return cls(orders, counters, _mixer_parameters(grams, orders, counters))
+        counts = stage(grams.select(_keys(orders), "n").groupBy("key").agg(F.sum("n").alias("n")))
+        return cls(orders, grams, counts, _mixer_parameters(grams, counts, orders))
 
-    def score(self, text: Column | str = "text") -> Column:
-        """A struct of the text's ``bits``, ``bits_per_byte`` and ``log10_p``.
+    def score(self, docs: DataFrame, common_grams: int = COMMON_GRAMS) -> DataFrame:
+        """Replace ``text`` by ``mixed``, a struct of ``bits``, ``bits_per_byte`` and ``log10_p``.
 
         The bytes are those of the words with A to Z in lower case, each followed by one space, and
         then an end mark; an empty text is that mark alone. A model fitted on nothing spends eight
-        bits on every byte.
+        bits on every byte. ``common_grams`` bounds the broadcast and does not change a score.
         """
-        orders, counters, parameters = self.orders, self.counters, self.parameters
-
-        @F.arrow_udf("bits double, bits_per_byte double, log10_p double")
-        def code_length(texts: pa.Array) -> pa.Array:
-            mixer = Mixer(len(orders), parameters)
-            pieces = [_code(piece, orders, counters.value, mixer) for piece in token_lists(texts)]
-            bits, n_bytes = np.concatenate(pieces, axis=1)
-            return pa.StructArray.from_arrays(
-                [bits, bits / n_bytes, -bits * math.log10(2)], ["bits", "bits_per_byte", "log10_p"]
-            )
-
-        return code_length(text)
+        name = unused_name(docs, "mixed")
+        return self.complete(docs.withColumn(name, self.look_up(common_grams)).drop("text"), name)
 
+    def look_up(self, common_grams: int = COMMON_GRAMS) -> Column:
+        """The half of :meth:`score` that reads ``text``, for a pass shared with other work.
 
-def _counters(grams: DataFrame, orders: tuple[int, ...], table_bits: int) -> np.ndarray:
-    """The zeros and ones seen in each slot."""
-
-    def count_bits(batches: Batches) -> Batches:
-        totals = np.zeros(2 << table_bits, np.int64)
-        for batch in batches:
-            values, occurrences = batch["gram"].to_numpy(), batch["n"].to_numpy()
-            bits = bits_and_nodes(values)[0]
-            for slots in context_slots(values, orders, table_bits):
-                np.add.at(totals, (2 * slots + bits).ravel(), occurrences.repeat(8))
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "n": totals[cells]})
-
-    cells = grams.mapInArrow(count_bits, "cell int, n bigint").groupBy("cell")
-    filled = cells.agg(F.sum("n").cast("float").alias("n")).toArrow()
-    counters = np.zeros(2 << table_bits, np.float32)
-    counters[filled["cell"].to_numpy()] = filled["n"].to_numpy()
-    return counters.reshape(-1, 2)
+        The costs of up to ``common_grams`` of the most frequent grams are broadcast, which keeps
+        them from being hot keys. All others are listed for :meth:`complete`.
+        """
+        common = self._costs(most_frequent(self.grams, common_grams)).toArrow().sort_by("gram")
+        arrays = common["gram"].to_numpy(), common["units"].to_numpy()
+        shared = self.grams.sparkSession.sparkContext.broadcast(arrays)
+        order = max(self.orders)
+
+        @F.arrow_udf("n_bytes bigint, units bigint, rare array<bigint>")
+        def code_common(texts: pa.Array) -> pa.Array:
+            pieces = [_code(piece, order, *shared.value) for piece in token_lists(texts)]
+            return pa.concat_arrays(pieces)
+
+        return code_common("text")
+
+    def complete(self, rows: DataFrame, name: str) -> DataFrame:
+        """Turn the column ``name``, made by :meth:`look_up`, into the struct of :meth:`score`."""
+        row, joined = unused_name(rows, "row"), unused_name(rows, "joined")
+        rows = stage_in_small_batches(rows.withColumn(row, F.monotonically_increasing_id()))
+        found = F.col(name)
+        rare = rows.select(row, F.explode(found["rare"]).alias("gram"))
+        costs = stage(self._costs(stage(rare.select("gram").distinct())))
+        sums = rare.join(costs, "gram").groupBy(row).agg(F.sum("units").alias(joined))
+        bits = (found["units"] + F.coalesce(joined, F.lit(0))) * BIT_UNIT
+        result = F.struct(
+            bits.alias("bits"),
+            (bits / found["n_bytes"]).alias("bits_per_byte"),
+            (-bits * math.log10(2)).alias("log10_p"),
+        )
+        scored = rows.withColumn(name, found.dropFields("rare")).join(sums, row, "left")
+        return scored.withColumn(name, result).drop(row, joined)
+
+    def _costs(self, grams: DataFrame) -> DataFrame:
+        """``(gram, units)``: what it takes to code each of the different ``grams``."""
+        orders, parameters = self.orders, self.parameters
+
+        def price(shard: pa.Table, counters: Counters) -> pa.Table:
+            values, mixer = shard["gram"].to_numpy(), Mixer(len(orders), parameters)
+            blocks = np.split(values, range(BLOCK_GRAMS, len(values), BLOCK_GRAMS))
+            costs = np.concatenate([mixer.cost(consult(counters, orders, part)) for part in blocks])
+            return pa.table({"gram": values, "units": np.rint(costs / BIT_UNIT).astype(np.int64)})
+
+        return _map_shards(grams, self.counts, orders, price, "gram bigint, units bigint")
+
+
+def _keys(orders: tuple[int, ...]) -> Column:
+    """One row for each ``key`` that ``bit_mixer.gram_keys`` gives the ``gram``."""
+    keys = [
+        F.col("gram").bitwiseAND((1 << 8 * (order + 1)) - 1).bitwiseOR(order << 56)
+        for order in sorted(set(orders))
+    ]
+    return F.explode(F.array(*keys)).alias("key")
+
+
+def _map_shards(
+    grams: DataFrame,
+    counts: DataFrame,
+    orders: tuple[int, ...],
+    function: Callable[[pa.Table, Counters], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to equal, random shards of stored ``grams``, each with its counters.
+
+    Keys meet the counts of their context in buckets. A context has at most 256 keys, and each is
+    asked for once however many shards want it, so a frequent context is no hot key.
+    """
+
+    def answer(wanted: pa.Table, counted: pa.Table) -> pa.Table:
+        wanted, counted = wanted.sort_by("key"), counted.sort_by("key")
+        keys, occurrences = counted["key"].to_numpy(), counted["n"].to_numpy()
+        seen = prefix_counts(keys, occurrences, wanted["key"].to_numpy()).ravel()
+        lists = pa.ListArray.from_arrays(np.arange(0, len(seen) + 1, len(PREFIX_SPANS)), seen)
+        askers = wanted["shards"].cast(lists.type)
+        return pa.table({"key": wanted["key"], "shards": askers, "seen": lists})
+
+    def apply(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("key")
+        seen = pc.list_flatten(answers["seen"]).to_numpy().reshape(-1, len(PREFIX_SPANS))
+        return function(shard, Counters(answers["key"].to_numpy(), seen))
+
+    n_grams = grams.count()
+    shards = max(math.ceil(n_grams / SHARD_GRAMS), 1)
+    buckets = max(math.ceil((n_grams * len(orders) + counts.count()) / BUCKET_KEYS), 1)
+    bucket = F.pmod(F.xxhash64(F.shiftright("key", 8)), F.lit(buckets))
+    sharded = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
+    answers = (
+        sharded.select(_keys(orders), "shard")
+        .groupBy("key")
+        .agg(F.collect_set("shard").alias("shards"))
+        .withColumn("bucket", bucket)
+        .groupBy("bucket")
+        .cogroup(counts.withColumn("bucket", bucket).groupBy("bucket"))
+        .applyInArrow(answer, "key bigint, shards array<bigint>, seen array<bigint>")
+        .select(F.explode("shards").alias("shard"), "key", "seen")
+    )
+    left, right = (side.repartition(shards, "shard") for side in (sharded, answers))
+    return left.groupBy("shard").cogroup(right.groupBy("shard")).applyInArrow(apply, schema)
 
 
-def _mixer_parameters(grams: DataFrame, orders: tuple[int, ...], counters: Broadcast) -> np.ndarray:
+def _mixer_parameters(grams: DataFrame, counts: DataFrame, orders: tuple[int, ...]) -> np.ndarray:
     """The mean of the mixers that learn online from equal, random shards of all grams."""
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(shard: pa.Table, counters: Counters) -> pa.Table:
         values, occurrences = shard["gram"].to_numpy(), shard["n"].to_numpy()
         stream = scrambled(values.view(np.uint64)).argsort()
         mixer = Mixer(len(orders))
         history = np.zeros_like(mixer.parameters)
         for start in range(0, len(stream), STEP_GRAMS):
             step = stream[start : start + STEP_GRAMS]
-            opinions = consult(counters.value, orders, values[step], leave_out=True)
+            opinions = consult(counters, orders, values[step], leave_out=True)
             mixer.learn(opinions, occurrences[step], history)
         return pa.table({"place": np.arange(len(history)), "value": mixer.parameters})
 
-    shards = max(math.ceil(grams.count() / SHARD_GRAMS), 1)
     means = (
-        grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-        .repartition(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(learn, "place bigint, value double")
+        _map_shards(grams, counts, orders, learn, "place bigint, value double")
         .groupBy("place")
         .agg(F.avg(F.col("value").cast("decimal(20, 9)")))
     )
@@ -171,18 +247,26 @@ def _count_grams(batches: Batches, order: int) -> Batches:
 
 
 def _code(
-    tokens: pa.ListArray, orders: tuple[int, ...], counters: np.ndarray, mixer: Mixer
-) -> np.ndarray:
-    """Two rows: the bits and the bytes of each text."""
+    tokens: pa.ListArray, order: int, common: np.ndarray, costs: np.ndarray
+) -> pa.StructArray:
+    """Each text's bytes, the summed costs of its grams in the sorted ``common``, and its others."""
     content, offsets = _byte_stream(tokens)
     totals = np.zeros(len(tokens), np.int64)
-    for start, grams in _grams(content, offsets[-1], max(orders)):
+    rare, rare_offsets = [], np.zeros(len(offsets), np.int64)
+    for start, grams in _grams(content, offsets[-1], order):
         encoded = pc.dictionary_encode(grams)
-        distinct = encoded.dictionary.to_numpy()
-        blocks = np.split(distinct, range(BLOCK_GRAMS, len(distinct), BLOCK_GRAMS))
-        costs = np.concatenate([mixer.cost(consult(counters, orders, block)) for block in blocks])
-        units = np.rint(costs / BIT_UNIT).astype(np.int64) * _is_text(distinct)
+        distinct, indices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+        places = common.searchsorted(distinct)
+        known = places < len(common)
+        known[known] = common[places[known]] == distinct[known]
+        units = np.zeros(len(distinct), np.int64)
+        units[known] = costs[places[known]]
         cuts = (offsets - start).clip(0, len(grams))
         inside = np.flatnonzero(np.diff(cuts))
-        totals[inside] += np.add.reduceat(units[encoded.indices.to_numpy()], cuts[inside])
-    return np.array([totals * BIT_UNIT, np.diff(offsets) - PADDING])
+        totals[inside] += np.add.reduceat(units[indices], cuts[inside])
+        missing = np.flatnonzero((~known & _is_text(distinct))[indices])
+        rare.append(grams[missing])
+        rare_offsets += missing.searchsorted(cuts)
+    n_bytes = np.diff(offsets).astype(np.int64) - PADDING
+    rare_lists = pa.ListArray.from_arrays(rare_offsets, np.concatenate(rare))
+    return pa.StructArray.from_arrays([n_bytes, totals, rare_lists], ["n_bytes", "units", "rare"])

@@ -133,7 +133,8 @@ def lm_scoring(spark: SparkSession, data: str) -> DataFrame:
     docs = _documents(spark, data).select("doc_id", "text", (_fold(7) == 2).alias("held_out"))
     training = docs.where("NOT held_out")
     unigrams, mixing = UnigramModel.fit(training), ContextModel.fit(training)
-    return unigrams.score(docs.withColumn("mixed", mixing.score())).select(
+    scored = unigrams.score(docs.withColumn("mixed", mixing.look_up()))
+    return mixing.complete(scored, "mixed").select(
         "doc_id",
         "held_out",
         "unigram.n_tokens",

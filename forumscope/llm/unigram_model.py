@@ -46,7 +46,7 @@ class UnigramModel:
         spark = docs.sparkSession
         weight = F.round(F.log10(F.col("n") + 1) / LOG_UNIT).cast("long").alias("weight")
         short = self.counts.where(F.octet_length("token") <= MAX_COMMON_BYTES)
-        common = _most_frequent(short, common_tokens).select("token", weight)
+        common = most_frequent(short, common_tokens).select("token", weight)
         shared = spark.sparkContext.broadcast(common.toArrow())
 
         @F.arrow_udf("n_tokens bigint, weight bigint, rare array<string>")
@@ -78,7 +78,7 @@ class UnigramModel:
         return scored.withColumn(unused_name(others, "unigram"), result).drop(found, row, joined)
 
 
-def _most_frequent(counts: DataFrame, room: int) -> DataFrame:
+def most_frequent(counts: DataFrame, room: int) -> DataFrame:
     """At most ``room`` top rows, cut by a histogram of the counts so that no task sorts them."""
     level = F.floor(4 * F.log2("n"))
     for number, size in sorted(counts.groupBy(level).count().collect(), reverse=True):

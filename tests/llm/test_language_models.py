@@ -4,13 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from forumscope.llm import context_mixing, queries
-from forumscope.llm.bit_mixer import Mixer, consult
+from forumscope.llm.bit_mixer import Counters, Mixer, consult, gram_keys, prefix_counts
 from forumscope.llm.context_mixing import ContextModel
 from forumscope.llm.corpus import read_table
 from forumscope.llm.tokens import token_lists
@@ -46,7 +47,15 @@ def unseen_texts(spark, sample_forum):
 
 
 def cost(model, grams, parameters):
-    return Mixer(4, parameters).cost(consult(model.counters.value, model.orders, grams))
+    counts = model.counts.toArrow().sort_by("key")
+    keys = np.unique(gram_keys(grams, model.orders))
+    seen = prefix_counts(counts["key"].to_numpy(), counts["n"].to_numpy(), keys)
+    return Mixer(4, parameters).cost(consult(Counters(keys, seen), model.orders, grams))
+
+
+def prefixes_of(gram, order):
+    tail = int(gram) % 256 ** (order + 1)
+    return [(order, length, tail >> 8 - length) for length in range(9)]
 
 
 def test_the_baseline_equals_a_direct_count(spark, tmp_path):
@@ -81,14 +90,15 @@ def test_tokens_beyond_the_broadcast_are_joined(spark):
 
 def test_models_of_nothing_spend_eight_bits_a_byte(spark):
     docs, nothing = documents(spark, numbered(ODD_TEXTS)), documents(spark, [])
-    mixed = docs.withColumn("m", ContextModel.fit(nothing).score())
-    scored = UnigramModel.fit(nothing).score(mixed)
+    mixing = ContextModel.fit(nothing)
+    mixed = docs.withColumn("m", mixing.look_up())
+    scored = mixing.complete(UnigramModel.fit(nothing).score(mixed), "m")
     assert set(rows_of(scored.select("m.bits_per_byte", "unigram.log10_p"))) == {(8.0, 0.0)}
 
 
 def test_a_score_is_the_sum_of_its_bytes_costs(spark, model, unseen_texts):
     texts = [*ODD_TEXTS, *unseen_texts[:10]]
-    scored = documents(spark, numbered(texts)).select("doc_id", model.score().alias("mixed"))
+    scored = model.score(documents(spark, numbered(texts))).select("doc_id", "mixed")
     for doc_id, (bits, bits_per_byte, log10_p) in scored.collect():
         costs = cost(model, grams_of(texts[doc_id]), model.parameters)
         assert (bits, bits_per_byte) == pytest.approx((costs.sum(), costs.mean()))
@@ -97,10 +107,41 @@ def test_a_score_is_the_sum_of_its_bytes_costs(spark, model, unseen_texts):
 
 def test_texts_longer_than_a_piece_are_read_whole(model, unseen_texts, monkeypatch):
     [tokens] = token_lists(pa.array(unseen_texts[:5]))
-    arguments = tokens, model.orders, model.counters.value, Mixer(4, model.parameters)
+    common = np.unique(grams_of(unseen_texts[0]))
+    arguments = tokens, max(model.orders), common, np.arange(len(common)) + 1
     whole = context_mixing._code(*arguments)
     monkeypatch.setattr(context_mixing, "PIECE_BYTES", 61)
-    assert context_mixing._code(*arguments) == pytest.approx(whole)
+    assert context_mixing._code(*arguments) == whole
+
+
+def test_an_unseen_context_borrows_no_counts(spark, model):
+    # Made-up noise of control characters, which the training texts do not have.
+    chance = random.Random(0)
+    noise = "".join(chance.choices([chr(code) for code in range(14, 27)], k=2000))
+    docs = documents(spark, numbered([noise[:1], noise]))
+    unrefined = replace(model, parameters=Mixer(4).parameters)
+    bits = dict(unrefined.score(docs).select("doc_id", "mixed.bits").collect())
+    assert bits[1] - bits[0] == 8 * (len(noise) - 1)
+
+
+@pytest.mark.parametrize("common_grams", [0, 100])
+def test_grams_beyond_the_broadcast_get_their_exact_counts(spark, monkeypatch, common_grams):
+    monkeypatch.setattr(context_mixing, "SHARD_GRAMS", 300)
+    monkeypatch.setattr(context_mixing, "BUCKET_KEYS", 200)
+    texts = [*(prose(seed, 40) for seed in range(8)), *ODD_TEXTS]
+    docs = documents(spark, numbered(texts))
+    fitted = ContextModel.fit(docs.where("doc_id < 4"))
+    orders, mixer = fitted.orders, Mixer(4, fitted.parameters)
+    learned = np.concatenate([grams_of(text) for text in texts[:4]])
+    direct = Counter(p for gram in learned for order in orders for p in prefixes_of(gram, order))
+
+    def bits_of(text):
+        keys = np.unique(gram_keys(grams_of(text), orders))
+        seen = np.array([[direct[p] for p in prefixes_of(key, int(key) >> 56)] for key in keys])
+        return mixer.cost(consult(Counters(keys, seen), orders, grams_of(text))).sum()
+
+    bits = dict(fitted.score(docs, common_grams).select("doc_id", "mixed.bits").collect())
+    assert bits == pytest.approx({doc_id: bits_of(text) for doc_id, text in enumerate(texts)})
 
 
 def test_the_bytes_after_any_context_have_probability_one(model):
