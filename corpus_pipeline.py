@@ -30,8 +30,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that ten or more documents share, and drop documents left without a word."""
-    remaining = cut_common_lines(docs).documents().where(F.col("text").rlike(WORD))
+    """Cut the lines that ten or more documents share, and drop documents left without a word.
+
+    The smallest id of a group of identical texts keeps the lines that only copies made common.
+    """
+    cuts = cut_common_lines(docs, keep_originals=True)
+    remaining = cuts.documents().where(F.col("text").rlike(WORD))
     if "n_chars" in docs.columns:
         return remaining.withColumn("n_chars", F.length("text").cast("long"))
     return remaining

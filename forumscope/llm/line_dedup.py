@@ -40,9 +40,14 @@ class LineCuts:
         )
 
 
-def cut_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> LineCuts:
+def cut_common_lines(
+    docs: DataFrame, min_documents: int = 10, batches: int = 4, keep_originals: bool = False
+) -> LineCuts:
     """Cut every line that at least ``min_documents`` documents have out of all of them.
 
+    With ``keep_originals``, copies alone never wipe out a text: the smallest id of each group of
+    identical texts loses only the lines that ``min_documents`` different texts have.
+
     The corpus enters the runs in ``batches`` equal parts. More parts make each shuffle smaller and
     do not change the result.
     """
@@ -51,6 +56,8 @@ def cut_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4)
     runs = LineRuns(spark, new_folder(spark, "line-runs"), min_documents)
     for batch in range(batches):
         runs.add(batch, hashed.where(F.pmod(F.xxhash64("doc"), F.lit(batches)) == batch))
+    if keep_originals:
+        return _cuts_sparing_originals(docs, hashed, runs.common(), min_documents)
     return _cuts(docs, hashed, runs.common())
 
 
@@ -76,11 +83,36 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences(hashed: DataFrame, wanted: DataFrame) -> DataFrame:
+    return hashed.join(broadcast_if_small(stage(wanted)), "line_hash", "left_semi")
+
+
 def _cuts(docs: DataFrame, hashed: DataFrame, common: DataFrame) -> LineCuts:
-    dropped = hashed.join(broadcast_if_small(stage(common)), "line_hash", "left_semi")
+    dropped = _occurrences(hashed, common)
     return LineCuts(docs, dropped.groupBy("doc").agg(F.collect_set("number").alias("dropped")))
 
 
+def _cuts_sparing_originals(
+    docs: DataFrame, hashed: DataFrame, common: DataFrame, min_texts: int
+) -> LineCuts:
+    dropped = stage(_occurrences(hashed, common))
+    texts = dropped.select("line_hash", "doc.text_hash").distinct().groupBy("line_hash").count()
+    copied = stage(texts.where(F.col("count") < min_texts))
+    marked = dropped.join(broadcast_if_small(copied), "line_hash", "left")
+    cuts = stage(
+        marked.groupBy("doc").agg(
+            F.collect_set("number").alias("dropped"),
+            F.collect_set(F.when(F.isnull("count"), F.col("number"))).alias("widespread"),
+        )
+    )
+    groups = cuts.groupBy("doc.text_hash").agg(
+        F.min("doc.doc_id").alias("doc_id"), (F.count("*") > 1).alias("spared")
+    )
+    originals = groups.select(F.struct("doc_id", "text_hash").alias("doc"), "spared")
+    lost = F.when(F.col("spared"), F.col("widespread")).otherwise(F.col("dropped"))
+    return LineCuts(docs, cuts.join(originals, "doc", "left").select("doc", lost.alias("dropped")))
+
+
 def _remaining(dropped: Column) -> Column:
     def rejoin(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)

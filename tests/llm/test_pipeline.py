@@ -7,7 +7,7 @@ import corpus_pipeline
 from forumscope.llm import queries
 from forumscope.llm.corpus import read_table
 from forumscope.sources.workspace import stage
-from tests.llm.corpora import ODD_TEXTS, numbered, prose, write_tables
+from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, write_tables
 from tests.support import rows_of
 
 
@@ -16,6 +16,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = [(n, prose(n, 40), ("a", "b", None)[n % 3]) for n in range(12)]
     clean += [(12, prose(12, 20_000), "a"), (13, original, "a"), (None, prose(14, 40), "b")]
     docs = [(doc_id, f"{text}\nSent from my phone", source) for doc_id, text, source in clean]
+    much_copied = (29, prose(102, 30), "b")
+    clean.append(much_copied)
+    docs.append(much_copied)
     removed = {
         "quality_rules": [(20 + n, junk, str(n)) for n, junk in enumerate(["x " * 50, *ODD_TEXTS])],
         "line_dedup": [(30 + n, prose(102, 30), "b") for n in range(10)],
@@ -39,6 +42,15 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert mixed.where("source = 'b'").count() == 2 * current.where("source = 'b'").count()
 
 
+def test_a_text_with_many_copies_survives_once(spark, either_plan):
+    body, footer = f"{prose(0, 30)}\n\n{prose(1, 30)}", "Sent from my phone"
+    others = [(n, prose(n, 30)) for n in range(20, 29)]
+    texts = [*((doc_id, body) for doc_id in (None, 9, *range(3, 13))), *others]
+    docs = documents(spark, [(doc_id, f"{text}\n{footer}", "web") for doc_id, text in texts])
+    kept = corpus_pipeline.drop_common_lines(spark, docs, "")
+    assert rows_of(kept.select("doc_id", "text")) == [(3, body), *others]
+
+
 def test_the_command_reports_each_stage_and_repeats_no_work(spark, tmp_path, capsys):
     docs = numbered(["too short", prose(0, 40), prose(0, 40), prose(1, 40), prose(2, 40)])
     folder = write_tables(tmp_path, documents=docs, benchmark=[(0, prose(2, 12))])
