@@ -7,6 +7,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+NO_HEADING = 7
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
@@ -76,13 +77,23 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """The visible text between two block-level tags."""
+    """The visible text between two block-level tags.
+
+    ``level`` is that of its heading, or ``NO_HEADING``. ``shared_depth`` and ``shared_tag``
+    describe the innermost element that holds both this block and the one before it.
+    """
 
     text: str
     words: int
     link_density: float
     zone: Zone
-    is_heading: bool
+    level: int
+    shared_depth: int
+    shared_tag: str
+
+    @property
+    def is_heading(self) -> bool:
+        return self.level != NO_HEADING
 
 
 def split_blocks(html: str | None) -> list[Block]:
@@ -113,21 +124,49 @@ def describe(blocks: list[Block]) -> list[tuple[float, ...]]:
 def _mark_comments(blocks: list[Block]) -> list[Block]:
     """Move readers' comments to the margin where only their title gives them away.
 
-    They run from that title to the end of the page. A marked article is never cut, since it may
-    well have a section about comments.
+    A marked article is never cut, since it may well have a section about comments.
     """
-    start, after_prose = len(blocks), False
+    marked, end, after_prose = [], 0, False
     for place, block in enumerate(blocks):
-        if block.zone < Zone.PLAIN or block.link_density >= 0.5:
-            continue
-        if after_prose and block.zone < Zone.ARTICLE and COMMENTS_TITLE.fullmatch(block.text):
-            start = place
-            break
-        after_prose |= block.words >= PARAGRAPH_WORDS
-    return blocks[:start] + [
-        block if block.zone == Zone.ARTICLE else block._replace(zone=Zone.MARGIN)
-        for block in blocks[start:]
-    ]
+        if place >= end and block.zone >= Zone.PLAIN and block.link_density < 0.5:
+            if after_prose and block.zone < Zone.ARTICLE and COMMENTS_TITLE.fullmatch(block.text):
+                end = _comments_end(blocks, place)
+            after_prose |= block.words >= PARAGRAPH_WORDS
+        is_comment = place < end and block.zone != Zone.ARTICLE
+        marked.append(block._replace(zone=Zone.MARGIN) if is_comment else block)
+    return marked
+
+
+def _comments_end(blocks: list[Block], start: int) -> int:
+    """The place of the first block after the comments whose title is at ``start``.
+
+    They end with the element that holds the title, or at the next heading of the same or a higher
+    level. A table cell beside other cells is a label, and opens no section.
+    """
+    title = blocks[start]
+    if not title.is_heading and any(near.shared_tag == "tr" for near in blocks[start : start + 2]):
+        return start
+    depth = max(_depth_shared_with_text(blocks, start, step) for step in (-1, 1))
+    for place in range(start + 1, len(blocks)):
+        block = blocks[place]
+        is_next_section = block.is_heading and block.level <= title.level
+        if block.shared_depth < depth or (is_next_section and block.zone != Zone.MARGIN):
+            return place
+    return len(blocks)
+
+
+def _depth_shared_with_text(blocks: list[Block], place: int, step: int) -> int:
+    """How deep the element is that holds a block and the nearest unlinked text on one side.
+
+    This looks past elements that merely wrap a title, alone or with links.
+    """
+    depths = []
+    while 0 <= place + step < len(blocks):
+        depths.append(blocks[max(place, place + step)].shared_depth)
+        place += step
+        if blocks[place].link_density < 0.5:
+            return min(depths)
+    return 0
 
 
 def _content_zone(blocks: list[Block]) -> Zone:
@@ -175,6 +214,8 @@ class _BlockParser(HTMLParser):
         self._pieces: list[str] = []
         self._letters = Counter()
         self._link_letters = 0
+        self._depth_since_text = 1
+        self._shared = (1, "")
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -196,6 +237,11 @@ class _BlockParser(HTMLParser):
         zone = self._path[-1][1]
         if zone != Zone.UNSEEN:
             letters = len(data.strip())
+            if letters:
+                if not self._letters.total():
+                    depth = self._depth_since_text
+                    self._shared = depth, self._path[depth - 1][0]
+                self._depth_since_text = len(self._path)
             self._pieces.append(data)
             self._letters[zone] += letters
             self._link_letters += letters if self._open["a"] else 0
@@ -215,6 +261,7 @@ class _BlockParser(HTMLParser):
         remaining = self._open[tag] - 1
         while self._open[tag] > max(remaining, 0):
             self._open[self._path.pop()[0]] -= 1
+        self._depth_since_text = min(self._depth_since_text, len(self._path))
 
     def _end_block(self) -> None:
         if not self._pieces:
@@ -222,8 +269,9 @@ class _BlockParser(HTMLParser):
         if words := "".join(self._pieces).split():
             zone = max(self._letters, key=self._letters.get)
             density = self._link_letters / self._letters.total()
-            is_heading = any(map(self._open.get, HEADINGS))
-            self.blocks.append(Block(" ".join(words), len(words), density, zone, is_heading))
+            levels = (int(tag[1]) for tag in filter(self._open.get, HEADINGS))
+            markup = zone, min(levels, default=NO_HEADING), *self._shared
+            self.blocks.append(Block(" ".join(words), len(words), density, *markup))
         self._pieces.clear()
         self._letters.clear()
         self._link_letters = 0

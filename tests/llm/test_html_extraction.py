@@ -53,6 +53,25 @@ def test_pages_give_their_articles(spark, tmp_path):
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize("holder", ["main", "div id='content'", "div"])
+def test_the_text_goes_on_after_a_title_of_comments(spark, tmp_path, holder):
+    last = prose(3, 40)
+    middles = [
+        f"<section><h2>Comments</h2><p>{OTHER}</p></section>",
+        f"<div><div><b>Comments</b></div><p>{OTHER}</p></div>",
+        f"<div><h2>Comments</h2><div class='comment'>{OTHER}</div></div>",
+        f"<h2>Comments</h2><h3>A reader</h3><p>{OTHER}</p><h2>More</h2>",
+        f"<h3>Comments</h3><p>{OTHER}</p><h2>More</h2>",
+        "<table><tr><th>Name</th><th>Comments</th></tr><tr><td>a</td><td>b</td></tr></table>",
+        "<table><tr><th>Name<th>Comments<tr><td>a<td>",
+    ]
+    ending = f"<p>{last}</p><h2>2 Comments</h2><p>{OTHER}</p>"
+    pages = [(n, None, f"<{holder}>{BODY}{middle}{ending}") for n, middle in enumerate(middles)]
+    rows = queries.html_extraction(spark, write_tables(tmp_path, pages=pages)).collect()
+    found = {row.page_id: [part in row.text for part in (SECOND, last, OTHER)] for row in rows}
+    assert found == dict.fromkeys(range(len(middles)), [True, True, False])
+
+
 def test_blocks_of_held_out_pages_are_classified_well(spark):
     tree = fit_block_tree(html_examples.default_examples(spark))
     held_out = html_examples.default_examples(spark, seed=1)
