@@ -2,7 +2,8 @@
 
 A multinomial logistic regression over words and word pairs names each paragraph's licence family
 or calls it unknown. A prediction counts once the paragraph is found to hold most of one of that
-family's templates. The model is a table, so a scan is made of joins and aggregations alone.
+family's templates. A paragraph with several notices is also classified once for each of them. The
+model is a table, so a scan is made of joins and aggregations alone.
 """
 
 from dataclasses import dataclass
@@ -91,12 +92,17 @@ class LicenceScanner:
             stage(_gram_sets(templates).select("family", F.col("grams").alias("wording"))),
         )
 
-    def classify(self, docs: DataFrame, separator: str = PARAGRAPH_BREAK) -> DataFrame:
+    def classify(
+        self, docs: DataFrame, separator: str = PARAGRAPH_BREAK, min_similarity: float = 0.75
+    ) -> DataFrame:
         """``(doc, paragraph, family, probability, similarity)``, paragraphs counted from 0.
 
         ``separator`` is the pattern between paragraphs; by default each line is one, unless it is
         wrapped as in a file header. ``similarity`` is the largest share of a template of the family
         that the paragraph holds. A paragraph without any known n-gram is unknown and has no row.
+
+        A paragraph that holds ``min_similarity`` of templates of several families has a further row
+        for each such template, classified without the words of the other notices.
         """
         numbered = F.posexplode(F.split("text", separator)).alias("paragraph", "text")
         paragraphs = keyed_texts(docs).select("doc", numbered)
@@ -114,9 +120,10 @@ class LicenceScanner:
         best = F.array_max("logits")
         family = F.element_at(F.lit(self.families), F.array_position("logits", best).cast("int"))
         predicted = (
-            found.select("doc", "paragraph", F.explode("grams").alias("gram"))
+            _readings(found, self.templates, min_similarity)
+            .select("doc", "paragraph", "reading", F.explode("grams").alias("gram"))
             .join(broadcast_if_small(self.weights), "gram", "left")
-            .groupBy("doc", "paragraph")
+            .groupBy("doc", "paragraph", "reading")
             .agg(F.array(*logits).alias("logits"), F.collect_list("gram").alias("grams"))
             .where(best.isNotNull())
             .withColumns({"family": family, "probability": F.exp(best - _log_sum_exp("logits"))})
@@ -139,11 +146,15 @@ class LicenceScanner:
     ) -> DataFrame:
         """``(doc_id, licence, families, notices)`` for every document.
 
-        ``notices`` are the confirmed paragraphs in order, ``families`` their different families,
-        and ``licence`` the likeliest one, or ``unknown`` if there is none.
+        ``notices`` are the confirmed families of each paragraph in order, ``families`` the
+        different ones, and ``licence`` the likeliest one, or ``unknown`` if there is none.
         """
-        confirmed = self.classify(docs, separator).where(
-            (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
+        confirmed = (
+            self.classify(docs, separator, min_similarity)
+            .where(F.col("probability") >= min_probability)
+            .where(F.col("similarity") >= min_similarity)
+            .groupBy("doc", "paragraph", "family")
+            .agg(*(F.max(name).alias(name) for name in ("probability", "similarity")))
         )
         notice = F.struct("paragraph", "family", "probability", "similarity")
         per_document = confirmed.groupBy("doc").agg(
@@ -173,6 +184,51 @@ def _grams(paragraphs: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _readings(found: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """``(doc, paragraph, reading, grams)``: each paragraph whole, then its notices if several."""
+    keys = "doc", "paragraph", "grams"
+    uses = templates.distinct().withColumn("gram", F.explode("wording"))
+    is_match = F.col("count") / F.array_size("wording") >= min_similarity
+    held = F.array_intersect("wording", "grams").alias("held")
+    match = F.when(is_match, F.struct("family", "wording", held))
+    several = F.size(F.array_distinct("matches.family")) > 1
+    alone = F.when(several, F.transform("matches", _notice_alone)).otherwise(F.array())
+    readings = F.posexplode(F.concat(F.array("grams"), alone)).alias("reading", "grams")
+    return (
+        found.withColumn("gram", F.explode("grams"))
+        .join(broadcast_if_small(uses), "gram", "left")
+        .groupBy(*keys, "family", "wording")
+        .count()
+        .groupBy(*keys)
+        .agg(F.collect_list(match).alias("matches"))
+        .select("doc", "paragraph", readings)
+    )
+
+
+def _notice_alone(match: Column) -> Column:
+    """A paragraph's ``grams`` without the words that only its other notices' ``matches`` have.
+
+    A partial match that shares half its grams with another is taken for the same notice, and the
+    classifier chooses between them: the Lesser GPL's name holds most of the GPL's.
+    """
+
+    def is_same_notice(other: Column) -> Column:
+        sizes = F.size(match["held"]), F.size(other["held"])
+        overlaps = 2 * F.size(F.array_intersect(match["held"], other["held"])) >= F.least(*sizes)
+        is_partial = sizes[0] < F.size(match["wording"])
+        return (other["family"] == match["family"]) | (is_partial & overlaps)
+
+    def without(foreign: Column) -> Column:
+        return F.filter("grams", lambda gram: ~F.arrays_overlap(_with_words(gram), foreign))
+
+    own = F.flatten(F.filter("matches", is_same_notice)["held"])
+    return let(F.array_except(F.flatten("matches.held"), own), without)
+
+
+def _with_words(gram: Column) -> Column:
+    return F.array_append(F.split(gram, " "), gram)
+
+
 def _gram_sets(labelled: DataFrame) -> DataFrame:
     grams = _grams(labelled.where("family IS NOT NULL"), "family", "text")
     return grams.groupBy("family", "text").agg(F.collect_set("gram").alias("grams"))
