@@ -16,7 +16,12 @@ from forumscope.operators.baskets import sentences
 from forumscope.operators.lists import drop_listed
 from forumscope.operators.neighbour_index import Accuracy, all_neighbours
 from forumscope.operators.vector_search import nearest
-from forumscope.operators.word2vec import SENTENCE_WORDS, SkipGram, learn_vectors, sentence_vectors
+from forumscope.operators.word2vec import (
+    SENTENCE_WORDS,
+    SkipGram,
+    learn_vectors,
+    packed_sentence_vectors,
+)
 from forumscope.plans.normalize import named_tags
 from forumscope.plans.words import with_words
 from forumscope.sources.workspace import checkpoint
@@ -84,8 +89,8 @@ def related_questions(
     Questions without a word in ``vectors`` take no part.
     """
     titles = with_words(questions, stop_words, keep_empty=False)
-    points = sentence_vectors(titles, vectors, _dimensions(vectors))
-    return all_neighbours(points, k, accuracy).withColumnRenamed("neighbour", "related_id")
+    points, unpack = packed_sentence_vectors(titles, vectors, _dimensions(vectors))
+    return all_neighbours(points, k, accuracy, unpack).withColumnRenamed("neighbour", "related_id")
 
 
 def tag_clusters(vectors: DataFrame, clusters: int = 20, seed: int = 1) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 
-from forumscope.limits import MODEL_BYTES
+from forumscope.limits import CELL_ROWS, MODEL_BYTES
+from forumscope.operators import neighbour_index
 from forumscope.operators.word2vec import SkipGram, learn_vectors, sentence_vectors
 from forumscope.plans import embeddings as plans
 from forumscope.plans.drift import word_meaning_drift
@@ -16,6 +18,7 @@ from forumscope.queries import embeddings
 from forumscope.queries.sql import VIEWS
 from forumscope.queries.tag_network import TAG_COOCCURRENCE_SQL
 from forumscope.sources.snapshots import SnapshotTable
+from forumscope.sources.workspace import shared_folder
 from tests.neighbours import judge, unit_vectors
 from tests.support import ranked_lists, rows_of, settings, sql_rows
 
@@ -177,6 +180,36 @@ def test_sentence_vectors_count_repeats_and_skip_unknown_words(spark):
     assert rows_of(sentence_vectors(sentences, vectors, 2)) == [(1, [2.0, 2.0]), (4, [0.0, 6.0])]
 
 
+def test_sentence_vectors_are_joined_from_a_model_too_large_for_a_task(spark):
+    vectors = [("a", [0.3, 0.0]), ("b", [0.0, 0.7])]
+    vectors = spark.createDataFrame(vectors, "word string, vector array<double>")
+    sentences = spark.createDataFrame([(1, ["a", "?", "b"]), (2, ["?"])], ["id", "words"])
+    with settings(spark, {MODEL_BYTES.setting: 0}):
+        joined = rows_of(sentence_vectors(sentences, vectors, 2))
+    assert joined == rows_of(sentence_vectors(sentences, vectors, 2)) == [(1, [0.15, 0.35])]
+
+
+def test_related_questions_store_less_than_one_copy_of_their_vectors(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    matrix = np.repeat(draw.normal(size=(40, 400)), 10, axis=0) + draw.normal(0, 0.1, (400, 400))
+    titles = {id_: id_ % 40 * 10 + draw.integers(10, size=4) for id_ in range(2000)}
+    titles.update(dict.fromkeys(range(0, 2000, 40), titles[0]))
+    vectors = [(f"w{word}", vector) for word, vector in enumerate(matrix.tolist())]
+    questions = [(id_, " ".join(f"w{word}" for word in title)) for id_, title in titles.items()]
+    monkeypatch.setattr(neighbour_index, "FANOUT", 3)
+    earlier = set(Path(shared_folder(spark)).rglob("part-*"))
+    with settings(spark, {CELL_ROWS.setting: 32}):
+        related = plans.related_questions(
+            spark.createDataFrame(questions, "id bigint, title string"),
+            spark.createDataFrame([], "word string"),
+            spark.createDataFrame(vectors, "word string, vector array<double>"),
+        )
+    means = {id_: matrix[title].mean(axis=0) for id_, title in titles.items()}
+    assert judge(rows_of(related), means, 5).loss <= 0.01
+    stored = set(Path(shared_folder(spark)).rglob("part-*")) - earlier
+    assert sum(file.stat().st_size for file in stored) < len(titles) * matrix[0].nbytes / 4
+
+
 def test_drift_finds_the_word_that_changed_its_company(spark):
     draw = random.Random(4)
     questions = [(None, "swift bird0"), (2010, None), (2015, "")]
