@@ -1,21 +1,27 @@
-"""Regularised linear models on the presence of tokens, fitted by Spark ML.
+"""Regularised linear models on the presence of tokens.
 
 Rows carry their tokens in an array column ``words``, and training rows also a numeric ``label``.
 Every token is hashed to a weight, so no vocabulary is gathered, a model's size is bounded and
 scoring needs no shuffle.
+
+Each step of a fit is one Spark pass over all training rows. Steps are chosen by L-BFGS, scaled by
+how often the tokens occur alone and together, which keeps them few at any size. Spark ML's own
+fits take many more, send every unused weight to the driver in each, and may search through the
+whole model for each row that they score.
 """
 
+from collections import deque
 from collections.abc import Callable
-from functools import partial
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forumscope.functions.matrices import by_length
+from forumscope.operators.passes import EncodedRows
 from forumscope.sources.workspace import stage
 
 # A model has several weights per training token, within these bounds, so that few tokens collide.
@@ -25,44 +31,180 @@ MIN_WEIGHTS, MAX_WEIGHTS = 1 << 14, 1 << 22
 # A fit ends when it has converged. Reaching this many steps first is an error.
 MAX_STEPS = 2000
 
+# It has converged when a further step promises less than this share of the loss it started with.
+TOLERANCE = 1e-12
+
+# Steps allow for how this many of the commonest tokens occur together. That changes no optimum.
+COMMON_TOKENS = 1024
+
+# The number of earlier steps that L-BFGS learns the curvature from.
+HISTORY = 10
+
+Scaling = Callable[[np.ndarray], np.ndarray]
+
 
 def with_probability(
     training: DataFrame, rows: DataFrame, name: str, penalty: float = 10.0
 ) -> DataFrame:
     """Add ``name`` to ``rows``: the chance of label 1 rather than 0, by logistic regression."""
-    probability = vector_to_array("probability")[1]
-    return _fit_and_apply(LogisticRegression, penalty, training, rows, name, probability)
+    return _fit_and_apply(training, rows, name, penalty, logistic=True)
 
 
 def with_estimate(
     training: DataFrame, rows: DataFrame, name: str, penalty: float = 30.0
 ) -> DataFrame:
-    """Add ``name`` to ``rows``: the expected label, by ridge regression."""
-    ridge = partial(LinearRegression, solver="l-bfgs")
-    return _fit_and_apply(ridge, penalty, training, rows, name, F.col("prediction"))
+    """Add ``name`` to ``rows``: the expected label, by ridge regression.
+
+    As in Spark ML, the penalty is divided by the standard deviation of the labels.
+    """
+    return _fit_and_apply(training, rows, name, penalty, logistic=False)
 
 
 def _fit_and_apply(
-    estimator: Callable[..., Estimator],
-    penalty: float,
-    training: DataFrame,
-    rows: DataFrame,
-    name: str,
-    result: Column,
+    training: DataFrame, rows: DataFrame, name: str, penalty: float, logistic: bool
 ) -> DataFrame:
     training = stage(training.select(F.array_distinct("words").alias("words"), "label"))
-    count, mean, labels_differ = training.agg(
-        F.count("*"), F.avg("label"), F.min("label") < F.max("label")
+    count, mean, spread, labels_differ = training.agg(
+        F.count("*"), F.avg("label"), F.stddev("label"), F.min("label") < F.max("label")
     ).first()
     tokens = training.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
     if not (labels_differ and tokens):
         return rows.withColumn(name, F.lit(mean or 0.0))
-    weights = min(max(WEIGHTS_PER_TOKEN * tokens, MIN_WEIGHTS), MAX_WEIGHTS)
-    encoder = HashingTF(numFeatures=weights, binary=True, inputCol="words", outputCol="features")
-    # Spark averages the loss, so dividing by the count makes the penalty a fixed prior on the
-    # weights that more data outweighs. Standardising would inflate the rare tokens.
-    learner = estimator(regParam=penalty / count, standardization=False, maxIter=MAX_STEPS)
-    model = learner.fit(encoder.transform(training))
-    if model.summary.totalIterations >= MAX_STEPS:
-        raise RuntimeError(f"The fit has not converged in {MAX_STEPS} steps. Raise the penalty.")
-    return model.transform(encoder.transform(rows)).select(*rows.columns, result.alias(name))
+    size = min(max(WEIGHTS_PER_TOKEN * tokens, MIN_WEIGHTS), MAX_WEIGHTS)
+    encoder = HashingTF(numFeatures=size, binary=True, inputCol="words", outputCol="features")
+    slots = F.unwrap_udt("features")["indices"]
+    examples = encoder.transform(training).select(slots.alias("slots"), "label")
+    penalty = penalty if logistic else penalty / spread
+    model = rows.sparkSession.sparkContext.broadcast(
+        _fit(examples, size, count, mean, penalty, logistic)
+    )
+
+    @F.arrow_udf("double")
+    def margin(lists: pa.Array) -> pa.Array:
+        weights, intercept = model.value
+        owners, held = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+        return pa.array(np.bincount(owners, weights[held], len(lists)) + intercept)
+
+    result = 1 / (1 + F.exp(-margin(slots))) if logistic else margin(slots)
+    return encoder.transform(rows).select(*rows.columns, result.alias(name))
+
+
+def _fit(
+    examples: DataFrame, size: int, count: int, mean: float, penalty: float, logistic: bool
+) -> tuple[np.ndarray, float]:
+    """The weights of all ``size`` slots and the intercept, from ``(slots, label)`` rows.
+
+    Losses are summed, so the penalty is a fixed prior on the weights that more data outweighs.
+    """
+
+    def encode(batch):
+        return batch["slots"].flatten(), batch["slots"].value_lengths(), batch["label"]
+
+    def count_slots(batches, size):
+        uses = np.zeros(size)
+        for slots, _, _ in batches:
+            np.add.at(uses, slots, 1.0)
+        return [uses]
+
+    encoded = EncodedRows(examples, encode, (np.int32, np.int32, float))
+    (uses,) = encoded.totals(count_slots, size, [np.float32])
+    used = np.flatnonzero(uses)
+    shared = examples.sparkSession.sparkContext.broadcast(used)
+
+    def sum_errors(batches, point):
+        weights, gradient, loss, bias = np.zeros(size), np.zeros(size), 0.0, 0.0
+        weights[shared.value] = point[:-1]
+        for slots, lengths, labels in batches:
+            owners = np.repeat(np.arange(len(labels)), lengths)
+            margins = np.bincount(owners, weights[slots], len(labels)) + point[-1]
+            if logistic:
+                softened = np.logaddexp(0, margins)
+                errors, losses = np.exp(margins - softened) - labels, softened - labels * margins
+            else:
+                errors, losses = margins - labels, (margins - labels) ** 2 / 2
+            np.add.at(gradient, slots, errors[owners])
+            loss, bias = loss + losses.sum(), bias + errors.sum()
+        return loss, np.append(gradient[shared.value], bias)
+
+    def objective(point):
+        (loss,), gradient = encoded.totals(sum_errors, point, (float, np.float32))
+        weights = np.append(point[:-1], 0)
+        return loss + penalty * (weights @ weights) / 2, gradient + penalty * weights
+
+    # A point holds the weights of the used slots, then the intercept. All other weights are 0.
+    intercept, curvature = (np.log(mean / (1 - mean)), mean * (1 - mean)) if logistic else (mean, 1)
+    scale = _scaling(encoded, uses, count, curvature, penalty)
+    best = _minimise(objective, np.append(np.zeros(len(used)), intercept), scale)
+    shared.destroy()
+    weights = np.zeros(size)
+    weights[used] = best[:-1]
+    return weights, best[-1]
+
+
+def _scaling(
+    encoded: EncodedRows, uses: np.ndarray, count: int, curvature: float, penalty: float
+) -> Scaling:
+    """About the inverse Hessian: whole for the common slots and the intercept, else diagonal."""
+    size, used = len(uses), np.flatnonzero(uses)
+    common = np.argsort(-uses[used], kind="stable")[:COMMON_TOKENS]
+    width = len(common)
+
+    def count_pairs(batches, chosen):
+        ranks, pairs = np.full(size, -1), np.zeros(width * width)
+        ranks[chosen] = np.arange(width)
+        for slots, lengths, _ in batches:
+            owners, held = np.repeat(np.arange(len(lengths)), lengths), ranks[slots]
+            owners, held = owners[held >= 0], held[held >= 0]
+            for _, places in by_length(np.bincount(owners), 1):
+                block = held[places]
+                for first in block:
+                    np.add.at(pairs, (first * width + block).ravel(), 1.0)
+        return [pairs]
+
+    pairs = encoded.totals(count_pairs, used[common], [float])[0].reshape(width, width)
+    together = np.block([[pairs, pairs.diagonal()[:, None]], [pairs.diagonal(), count]])
+    hessian = curvature * together + np.diag([penalty] * width + [0])
+    inverse = np.linalg.pinv(hessian, hermitian=True)
+    diagonal = curvature * np.append(uses[used], count) + penalty
+    coupled = np.append(common, len(used))
+
+    def scale(gradient):
+        scaled = gradient / diagonal
+        scaled[coupled] = inverse @ gradient[coupled]
+        return scaled
+
+    return scale
+
+
+def _minimise(objective: Callable, point: np.ndarray, scale: Scaling) -> np.ndarray:
+    """Where a convex ``objective``, which gives its value and gradient, is lowest."""
+    value, gradient = objective(point)
+    negligible, history, length = TOLERANCE * value, deque(maxlen=HISTORY), 1.0
+    for _ in range(MAX_STEPS):
+        direction = _direction(gradient, history, scale)
+        if -(gradient @ direction) <= negligible:
+            return point + direction
+        step = length * direction
+        new_value, new_gradient = objective(point + step)
+        if not np.isfinite(new_value):
+            raise ValueError("Every label must be a finite number.")
+        if new_value > value + 1e-4 * (gradient @ step):
+            length /= 2
+            continue
+        change = new_gradient - gradient
+        if step @ change > 0:
+            history.append((step.astype(np.float32), change.astype(np.float32), step @ change))
+        point, value, gradient, length = point + step, new_value, new_gradient, 1.0
+    raise RuntimeError(f"The fit has not converged in {MAX_STEPS} steps. Raise the penalty.")
+
+
+def _direction(gradient: np.ndarray, history: deque, scale: Scaling) -> np.ndarray:
+    """The L-BFGS step (Nocedal, 1980), from earlier steps and how they changed the gradient."""
+    direction, parts = -gradient, []
+    for step, change, product in reversed(history):
+        parts.append(step @ direction / product)
+        direction -= parts[-1] * change
+    direction = scale(direction)
+    for step, change, product in history:
+        direction += (parts.pop() - change @ direction / product) * step
+    return direction
