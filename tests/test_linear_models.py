@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 
 from forumscope.operators import linear_models
+from tests.support import physical_plan
 
 
 def phrased_rows(spark):
@@ -38,3 +39,17 @@ def test_a_logistic_fit_reaches_the_optimum_in_few_passes(spark, monkeypatch):
         hessian = design.T * (chances * (1 - chances)) @ design + ridge
         weights -= np.linalg.solve(hessian, design.T @ (chances - labels) + ridge @ weights)
     assert results == pytest.approx(chances, abs=2e-6)
+
+
+def test_ridge_estimates_are_optimal_and_looked_up_by_slot(spark, monkeypatch):
+    monkeypatch.setattr(linear_models, "MAX_STEPS", 12)
+    monkeypatch.setattr(linear_models, "COMMON_TOKENS", 30)
+    rows = phrased_rows(spark)
+    judged = linear_models.with_estimate(rows, rows, "result")
+    plan = physical_plan(judged)
+    design, labels, results = design_of(judged)
+    ridge = ridge_of(design, 30 / labels.std(ddof=1))
+    weights = np.linalg.solve(design.T @ design + ridge, design.T @ labels)
+    assert results == pytest.approx(design @ weights, abs=2e-6)
+    assert "ArrowEvalPython" in plan
+    assert "Exchange" not in plan
