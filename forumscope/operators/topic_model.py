@@ -6,7 +6,8 @@ operations, and Spark adds their counts up by word. Spark ML's own LDA iterates
 itself, which takes many times as long on texts of a few words.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forumscope.functions.matrices import known_words, sum_rows, to_lists, to_matrix, topic_shares
+from forumscope.functions.matrices import (
+    count_topics,
+    known_words,
+    to_lists,
+    to_matrix,
+    topic_shares,
+)
 from forumscope.functions.vectors import sum_vector
 from forumscope.operators.joins import fits_broadcast
+from forumscope.operators.passes import EncodedRows
 from forumscope.operators.vocabulary import vocabulary
 from forumscope.sources.workspace import stage
 
@@ -37,12 +45,12 @@ class TopicModel:
     def __init__(self, counts: DataFrame, topics: int, is_small: bool):
         self._spark, self._topics = counts.sparkSession, topics
         smoothed = counts.withColumn("counts", F.transform("counts", lambda n: n + WORD_PRIOR))
-        self._shared = self._table = None
+        self._words = self._weights = self._table = None
         if is_small:
             table = smoothed.toArrow()
             matrix = to_matrix(table["counts"])
-            lookup = pd.Index(table["word"].to_pandas()), matrix / matrix.sum(axis=0)
-            self._shared = self._spark.sparkContext.broadcast(lookup)
+            self._words = pd.Index(table["word"].to_pandas())
+            self._weights = matrix / matrix.sum(axis=0)
             self.fit: float = pc.sum(table["fit"]).as_py()
         else:
             stored = stage(smoothed)
@@ -54,7 +62,7 @@ class TopicModel:
         """``(topic, word, weight)``: the probability of every word in every topic."""
         rows = self._table
         if rows is None:
-            words, weights = self._shared.value
+            words, weights = self._words, self._weights
             columns = {"word": pa.array(words, pa.string()), "weights": to_lists(weights)}
             rows = self._spark.createDataFrame(pa.table(columns))
         weights = rows.select("word", F.posexplode("weights").alias("topic", "weight"))
@@ -68,37 +76,66 @@ class TopicModel:
         others = texts.drop("words")
         names = others.columns
 
-        def mix(batch, rows, words, shares, fits):
-            known, lengths = np.unique(rows, return_counts=True)
-            mixture = to_lists(sum_rows(shares, rows, len(batch))[known] / lengths[:, None])
+        def mix(batch, lengths, words, weights):
+            sums = np.zeros((len(batch), weights.shape[1]))
+            for rows, _, shares, _ in topic_shares(lengths, words, weights, TOPIC_PRIOR):
+                sums[rows] = shares.sum(axis=1).T
+            known = np.flatnonzero(lengths)
+            mixture = to_lists(sums[known] / lengths[known, None])
             return batch.select(names).take(known).append_column("mixture", mixture)
 
         schema = others.withColumn("mixture", F.lit(None).cast("array<double>")).schema
         return self._divide(texts, mix, schema)
 
-    def improved(self, texts: DataFrame) -> "TopicModel":
-        """The model after one more pass over all texts."""
-
-        def count(batch, rows, words, shares, fits):
-            encoded = words.dictionary_encode()
-            targets, size = encoded.indices.to_numpy(), len(encoded.dictionary)
-            counts, fit = to_lists(sum_rows(shares, targets, size)), np.bincount(targets, fits)
-            return pa.record_batch({"word": encoded.dictionary, "counts": counts, "fit": fit})
-
-        totals = (
-            self._divide(texts, count, "word string, counts array<double>, fit double")
-            .groupBy("word")
-            .agg(sum_vector("counts", self._topics).alias("counts"), F.sum("fit").alias("fit"))
-        )
-        model = TopicModel(totals, self._topics, self._table is None)
-        if self._shared is not None:
-            self._shared.unpersist()
-        return model
+    def improvements(self, texts: DataFrame) -> Iterator["TopicModel"]:
+        """The model after each further pass over all texts, without end."""
+        return self._broadcast_passes(texts) if self._table is None else self._joined_passes(texts)
+
+    def _broadcast_passes(self, texts: DataFrame) -> Iterator["TopicModel"]:
+        """Words are looked up once for all passes, and a task reports once for all its batches."""
+        index = self._spark.sparkContext.broadcast(self._words)
+
+        def encode(batch):
+            rows, words = known_words(batch["words"], index.value)
+            return np.bincount(rows), words
+
+        def count(batches, weights):
+            counts, fit = count_topics(batches, weights, TOPIC_PRIOR)
+            return counts, fit.sum()
+
+        encoded, model = EncodedRows(texts.select("words"), encode, (np.int32, np.int32)), self
+        while True:
+            counts, (fit,) = encoded.totals(count, model._weights, (float, float))
+            smoothed, model = counts.reshape(-1, self._topics) + WORD_PRIOR, copy(model)
+            model._weights, model.fit = smoothed / smoothed.sum(axis=0), float(fit)
+            yield model
+
+    def _joined_passes(self, texts: DataFrame) -> Iterator["TopicModel"]:
+        def count(batch, lengths, _, weights):
+            words = batch["words"].flatten().field("word").dictionary_encode()
+            targets = words.indices.to_numpy()
+            firsts = np.unique(targets, return_index=True)[1]
+            counts, fit = count_topics([(lengths, targets)], weights[firsts], TOPIC_PRIOR)
+            columns = {"word": words.dictionary, "counts": to_lists(counts), "fit": fit}
+            return pa.record_batch(columns)
+
+        model = self
+        while True:
+            totals = (
+                model._divide(texts, count, "word string, counts array<double>, fit double")
+                .groupBy("word")
+                .agg(sum_vector("counts", self._topics).alias("counts"), F.sum("fit").alias("fit"))
+            )
+            model = TopicModel(totals, self._topics, is_small=False)
+            yield model
 
     def _divide(self, texts: DataFrame, report: Callable, schema: StructType | str) -> DataFrame:
-        """Divide each known word among the topics, and let ``report`` sum up every batch."""
-        shared = self._shared
-        if shared is None:
+        """Let ``report`` sum up every batch from its texts' lengths, known words and weights."""
+        shared = None
+        if self._table is None:
+            lookup = self._words, np.asfortranarray(self._weights)
+            shared = self._spark.sparkContext.broadcast(lookup)
+        else:
             others = texts.drop("words").columns
             uses = texts.select(*others, F.explode("words").alias("word"))
             weighted = F.collect_list(F.struct("word", "weights")).alias("words")
@@ -108,14 +145,13 @@ class TopicModel:
             for batch in batches:
                 if shared is None:
                     rows = pc.list_parent_indices(batch["words"]).to_numpy()
-                    words, weights = batch["words"].flatten().flatten()
-                    likelihoods = to_matrix(weights)
+                    words = np.arange(len(rows))
+                    weights = to_matrix(batch["words"].flatten().field("weights"))
                 else:
                     index, weights = shared.value
-                    rows, places = known_words(batch["words"], index)
-                    words, likelihoods = pa.array(index[places], pa.string()), weights[places]
+                    rows, words = known_words(batch["words"], index)
                 if len(rows):
-                    yield report(batch, rows, words, *topic_shares(rows, likelihoods, TOPIC_PRIOR))
+                    yield report(batch, np.bincount(rows), words, weights)
 
         return texts.mapInArrow(divide, schema)
 
@@ -138,9 +174,10 @@ def learn_topics(
     start = stage(vocabulary(texts, min_count).select("word", counts, F.lit(0.0).alias("fit")))
     if start.isEmpty():
         return TopicModel(start, topics, is_small=False)
-    model = TopicModel(start, topics, fits_broadcast(start)).improved(texts)
+    models = TopicModel(start, topics, fits_broadcast(start)).improvements(texts)
+    model = next(models)
     first_fit = model.fit
     while True:
-        last_fit, model = model.fit, model.improved(texts)
+        last_fit, model = model.fit, next(models)
         if model.fit - last_fit <= tolerance * abs(model.fit - first_fit):
             return model
