@@ -1,10 +1,16 @@
 """Getting to know the input: its size, its keys and its faults."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumscope.limits import TASK_ROWS
 from forumscope.plans.normalize import dated, with_asker
 
+# A task gets about this many slices of a table, so that hashing loads the tasks evenly.
+SLICES_PER_TASK = 64
+
 
 def distinct_values(column: str) -> Column:
     """Aggregate: the exact number of different values, null being one of them."""
@@ -41,9 +47,12 @@ def distinct_years(questions: DataFrame) -> DataFrame:
 def input_audit(questions: DataFrame, tags: DataFrame) -> DataFrame:
     """``(check_name, checked, failed)`` for eight checks. A row may fail several.
 
-    Both tables are reduced to counts per id and stacked, so each is read once and broken links
-    show in both directions without a join.
+    Both tables are reduced to counts per id and stacked, so each is parsed once and broken links
+    show in both directions without a join. There are almost as many keys as rows, so rows are dealt
+    out before they are grouped, to as many tasks as keep each one's keys within ``taskRows``.
     """
+    cores = questions.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil((questions.count() + tags.count()) / TASK_ROWS.of(questions)))
     field_checks = {
         "bad_date": F.isnull("year"),
         "bad_score": F.isnull("score"),
@@ -55,21 +64,27 @@ def input_audit(questions: DataFrame, tags: DataFrame) -> DataFrame:
         F.lit(1).alias("questions"),
         *(failed.cast("int").alias(name) for name, failed in field_checks.items()),
     )
+    # An id with very many tags is spread over all slices, and leaves each of them as one row.
     tag_counts = (
-        tags.groupBy("id", "tag")
+        tags.withColumn("slice", F.pmod(F.xxhash64("id", "tag"), F.lit(tasks * SLICES_PER_TASK)))
+        .repartition(tasks, "slice")
+        .groupBy("slice", "id", "tag")
+        .count()
+        .groupBy("slice", "id")
         .agg(
-            F.count("*").alias("tags"),
-            F.count_if(_is_empty("tag")).alias("missing_tag"),
-            (F.count("*") - 1).alias("repeated_tag"),
+            F.sum("count").alias("tags"),
+            F.sum(F.when(_is_empty("tag"), F.col("count"))).alias("missing_tag"),
+            F.sum(F.col("count") - 1).alias("repeated_tag"),
         )
-        .drop("tag")
+        .drop("slice")
     )
     stacked = question_counts.unionByName(tag_counts, allowMissingColumns=True)
     broken_links = {
         "untagged": F.when(F.col("tags") == 0, F.col("questions")),
         "orphan_tag": F.when(F.col("questions") == 0, F.col("tags")),
     }
-    per_id = stacked.groupBy("id").agg(*_sums(stacked)).withColumns(broken_links)
+    by_id = stacked.repartition(tasks, "id").groupBy("id")
+    per_id = by_id.agg(*_sums(stacked)).withColumns(broken_links)
 
     checks = {
         "questions": [*field_checks, "untagged"],

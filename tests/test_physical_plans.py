@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from forumscope.plans import activity, trends
+from forumscope.plans import activity, profile, trends
 from forumscope.plans.normalize import per_tag
 from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
@@ -74,3 +74,18 @@ def test_the_tags_of_a_hot_id_are_joined_by_several_tasks(spark):
         counted = per_tag(spark.range(60_000), tags).agg(F.count("tag"), F.max("tag"))
         assert counted.collect()[0][0] == 60_000
     assert "skew=true" in physical_plan(counted)
+
+
+@pytest.mark.parametrize("count", [1000, 3000])
+def test_the_audit_groups_rows_only_in_tasks_of_bounded_size(spark, count):
+    questions = spark.range(count).selectExpr(
+        "id % 900 AS id", "2010 AS year", "1D AS score", "'a' AS title", "'7' AS owner_user_id"
+    )
+    tags = spark.range(count).selectExpr("if(id % 2 = 0, 0, NULL) AS id", "string(id % 10) AS tag")
+    with settings(spark, {"spark.forumscope.taskRows": 200}):
+        audit = profile.input_audit(questions, tags)
+    shuffles = re.findall(r"Exchange hashpartitioning.*, (\d+)\), (\w+)", physical_plan(audit))
+    assert shuffles == [(str(count // 100), "REPARTITION_BY_NUM")] * 2
+    faults = {row.check_name: row.failed for row in audit.collect() if row.failed}
+    untagged = count - len(range(0, count, 900))
+    assert faults == {"untagged": untagged, "orphan_tag": count // 2, "repeated_tag": count - 10}
