@@ -4,10 +4,10 @@ Rows carry their tokens in an array column ``words``, and training rows also a n
 Every token is hashed to a weight, so no vocabulary is gathered, a model's size is bounded and
 scoring needs no shuffle.
 
-Each step of a fit is one Spark pass over all training rows. Steps are chosen by L-BFGS, scaled by
-how often the tokens occur alone and together, which keeps them few at any size. Spark ML's own
-fits take many more, send every unused weight to the driver in each, and may search through the
-whole model for each row that they score.
+Each step of a fit is one Spark pass. Steps are chosen by conjugate gradients for ridge regression
+and by L-BFGS for logistic regression, and scaled by how often the tokens occur alone and together.
+Spark ML's own fits take many more, send every unused weight to the driver in each, and may search
+through the whole model for each row that they score.
 """
 
 from collections import deque
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from forumscope.functions.matrices import by_length
 from forumscope.operators.passes import EncodedRows
+from forumscope.operators.vocabulary import vocabulary
 from forumscope.sources.workspace import stage
 
 # A model has several weights per training token, within these bounds, so that few tokens collide.
@@ -34,8 +35,10 @@ MAX_STEPS = 2000
 # It has converged when a further step promises less than this share of the loss it started with.
 TOLERANCE = 1e-12
 
-# Steps allow for how this many of the commonest tokens occur together. That changes no optimum.
-COMMON_TOKENS = 1024
+# Steps allow for how the commonest tokens occur together, which changes no optimum. Within these
+# bounds, that is all tokens whose rows outweigh the penalty this many times.
+MIN_COMMON_TOKENS, COMMON_TOKENS = 1024, 3072
+COMMON_EVIDENCE = 16
 
 # The number of earlier steps that L-BFGS learns the curvature from.
 HISTORY = 10
@@ -47,36 +50,42 @@ def with_probability(
     training: DataFrame, rows: DataFrame, name: str, penalty: float = 10.0
 ) -> DataFrame:
     """Add ``name`` to ``rows``: the chance of label 1 rather than 0, by logistic regression."""
-    return _fit_and_apply(training, rows, name, penalty, logistic=True)
+    return _fit_and_apply(training, rows, name, penalty, logistic=True, is_stored=False)
 
 
 def with_estimate(
-    training: DataFrame, rows: DataFrame, name: str, penalty: float = 30.0
+    training: DataFrame, rows: DataFrame, name: str, penalty: float = 30.0, is_stored: bool = False
 ) -> DataFrame:
     """Add ``name`` to ``rows``: the expected label, by ridge regression.
 
-    As in Spark ML, the penalty is divided by the standard deviation of the labels.
+    As in Spark ML, the penalty is divided by the standard deviation of the labels. The training
+    rows are read several times, so they are copied first unless their table ``is_stored``.
     """
-    return _fit_and_apply(training, rows, name, penalty, logistic=False)
+    return _fit_and_apply(training, rows, name, penalty, logistic=False, is_stored=is_stored)
 
 
 def _fit_and_apply(
-    training: DataFrame, rows: DataFrame, name: str, penalty: float, logistic: bool
+    training: DataFrame, rows: DataFrame, name: str, penalty: float, logistic: bool, is_stored: bool
 ) -> DataFrame:
-    training = stage(training.select(F.array_distinct("words").alias("words"), "label"))
-    count, mean, spread, labels_differ = training.agg(
-        F.count("*"), F.avg("label"), F.stddev("label"), F.min("label") < F.max("label")
+    training = training.select("words", "label")
+    training = training if is_stored else stage(training)
+    mean, spread, labels_differ = training.agg(
+        F.avg("label"), F.stddev("label"), F.min("label") < F.max("label")
     ).first()
-    tokens = training.select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
+    counts = stage(vocabulary(training, min_count=1))
+    tokens = counts.agg(F.approx_count_distinct("word")).first()[0]
     if not (labels_differ and tokens):
         return rows.withColumn(name, F.lit(mean or 0.0))
     size = min(max(WEIGHTS_PER_TOKEN * tokens, MIN_WEIGHTS), MAX_WEIGHTS)
     encoder = HashingTF(numFeatures=size, binary=True, inputCol="words", outputCol="features")
     slots = F.unwrap_udt("features")["indices"]
     examples = encoder.transform(training).select(slots.alias("slots"), "label")
+    hashed = encoder.transform(counts.select(F.array("word").alias("words"), "n"))
+    uses = hashed.groupBy(slots[0].alias("slot")).agg(F.sum("n").alias("n"))
+    used = uses.orderBy(F.desc("n"), "slot").select("slot").toArrow()["slot"].to_numpy()
     penalty = penalty if logistic else penalty / spread
     model = rows.sparkSession.sparkContext.broadcast(
-        _fit(examples, size, count, mean, penalty, logistic)
+        _fit(examples, size, used, mean, penalty, logistic)
     )
 
     @F.arrow_udf("double")
@@ -90,104 +99,174 @@ def _fit_and_apply(
 
 
 def _fit(
-    examples: DataFrame, size: int, count: int, mean: float, penalty: float, logistic: bool
+    examples: DataFrame, size: int, used: np.ndarray, mean: float, penalty: float, logistic: bool
 ) -> tuple[np.ndarray, float]:
     """The weights of all ``size`` slots and the intercept, from ``(slots, label)`` rows.
 
     Losses are summed, so the penalty is a fixed prior on the weights that more data outweighs.
+    A point of the fit holds the intercept and then the weights of the ``used`` slots. Those come
+    commonest first, which keeps most lookups within a core's cache. All other weights are 0.
     """
+    places = np.zeros(size, np.int32)
+    places[used] = np.arange(len(used)) + 1
+    shared = examples.sparkSession.sparkContext.broadcast(places)
 
     def encode(batch):
-        return batch["slots"].flatten(), batch["slots"].value_lengths(), batch["label"]
-
-    def count_slots(batches, size):
-        uses = np.zeros(size)
-        for slots, _, _ in batches:
-            np.add.at(uses, slots, 1.0)
-        return [uses]
-
-    encoded = EncodedRows(examples, encode, (np.int32, np.int32, float))
-    (uses,) = encoded.totals(count_slots, size, [np.float32])
-    used = np.flatnonzero(uses)
-    shared = examples.sparkSession.sparkContext.broadcast(used)
+        lengths = batch["slots"].value_lengths().to_numpy()
+        held = shared.value[batch["slots"].flatten().to_numpy()]
+        return np.insert(held, np.cumsum(lengths) - lengths, 0), lengths + 1, batch["label"]
 
     def sum_errors(batches, point):
-        weights, gradient, loss, bias = np.zeros(size), np.zeros(size), 0.0, 0.0
-        weights[shared.value] = point[:-1]
-        for slots, lengths, labels in batches:
-            owners = np.repeat(np.arange(len(labels)), lengths)
-            margins = np.bincount(owners, weights[slots], len(labels)) + point[-1]
+        # NumPy's add.at is many times slower with the type object of an unpickled array.
+        point, gradient, loss = point.astype(float), np.zeros(len(point)), 0.0
+        for held, lengths, labels in batches:
+            held = held.astype(np.intp)
+            margins = np.add.reduceat(point.take(held), np.cumsum(lengths) - lengths)
             if logistic:
                 softened = np.logaddexp(0, margins)
                 errors, losses = np.exp(margins - softened) - labels, softened - labels * margins
             else:
                 errors, losses = margins - labels, (margins - labels) ** 2 / 2
-            np.add.at(gradient, slots, errors[owners])
-            loss, bias = loss + losses.sum(), bias + errors.sum()
-        return loss, np.append(gradient[shared.value], bias)
+            np.add.at(gradient, held, np.repeat(errors, lengths))
+            loss += losses.sum()
+        return loss, gradient
 
     def objective(point):
         (loss,), gradient = encoded.totals(sum_errors, point, (float, np.float32))
-        weights = np.append(point[:-1], 0)
+        if not np.isfinite(loss):
+            raise ValueError("Every label must be a finite number.")
+        weights = np.append(0, point[1:])
         return loss + penalty * (weights @ weights) / 2, gradient + penalty * weights
 
-    # A point holds the weights of the used slots, then the intercept. All other weights are 0.
+    encoded = EncodedRows(examples, encode, (np.int32, np.int32, float))
     intercept, curvature = (np.log(mean / (1 - mean)), mean * (1 - mean)) if logistic else (mean, 1)
-    scale = _scaling(encoded, uses, count, curvature, penalty)
-    best = _minimise(objective, np.append(np.zeros(len(used)), intercept), scale)
-    shared.destroy()
+    start = np.append(intercept, np.zeros(len(used)))
+    block, diagonal = _hessian_parts(encoded, len(start), curvature, penalty)
+    scale = _scaling(block, diagonal)
+    if logistic:
+        best = _minimise(objective, start, scale)
+    else:
+        best = _minimise_quadratic(objective, _ridge_hessian(encoded, block, penalty), start, scale)
     weights = np.zeros(size)
-    weights[used] = best[:-1]
-    return weights, best[-1]
-
-
-def _scaling(
-    encoded: EncodedRows, uses: np.ndarray, count: int, curvature: float, penalty: float
-) -> Scaling:
-    """About the inverse Hessian: whole for the common slots and the intercept, else diagonal."""
-    size, used = len(uses), np.flatnonzero(uses)
-    common = np.argsort(-uses[used], kind="stable")[:COMMON_TOKENS]
-    width = len(common)
-
-    def count_pairs(batches, chosen):
-        ranks, pairs = np.full(size, -1), np.zeros(width * width)
-        ranks[chosen] = np.arange(width)
-        for slots, lengths, _ in batches:
-            owners, held = np.repeat(np.arange(len(lengths)), lengths), ranks[slots]
-            owners, held = owners[held >= 0], held[held >= 0]
-            for _, places in by_length(np.bincount(owners), 1):
-                block = held[places]
-                for first in block:
-                    np.add.at(pairs, (first * width + block).ravel(), 1.0)
+    weights[used] = best[1:]
+    return weights, best[0]
+
+
+def _hessian_parts(
+    encoded: EncodedRows, size: int, curvature: float, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first Hessian's block for the intercept and the common slots, and its whole diagonal."""
+
+    def count_uses(batches, size):
+        uses = np.zeros(size)
+        for held, _, _ in batches:
+            np.add.at(uses, held, 1.0)
+        return [uses]
+
+    def count_pairs(batches, width):
+        """The rows that each two common places share, as a lower triangle, line by line."""
+        lines = np.cumsum(np.arange(width)) - np.arange(width)
+        pairs = np.zeros(width * (width - 1) // 2)
+        for held, lengths, _ in batches:
+            owners, is_common = np.repeat(np.arange(len(lengths)), lengths), held < width
+            common = held[is_common]
+            for _, places in by_length(np.bincount(owners[is_common]), 1):
+                block = np.sort(common[places], axis=0)
+                for last in range(1, len(block)):
+                    np.add.at(pairs, (lines[block[last]] + block[:last]).ravel(), 1.0)
         return [pairs]
 
-    pairs = encoded.totals(count_pairs, used[common], [float])[0].reshape(width, width)
-    together = np.block([[pairs, pairs.diagonal()[:, None]], [pairs.diagonal(), count]])
-    hessian = curvature * together + np.diag([penalty] * width + [0])
-    inverse = np.linalg.pinv(hessian, hermitian=True)
-    diagonal = curvature * np.append(uses[used], count) + penalty
-    coupled = np.append(common, len(used))
+    evidence = curvature * encoded.totals(count_uses, size, [float])[0]
+    common = np.count_nonzero(evidence[1:] >= COMMON_EVIDENCE * penalty)
+    width = 1 + min(max(common, MIN_COMMON_TOKENS), COMMON_TOKENS, size - 1)
+    diagonal, hessian = np.append(evidence[0], evidence[1:] + penalty), np.zeros((width, width))
+    below = np.tri(width, k=-1, dtype=bool)
+    hessian[below] = hessian.T[below] = curvature * encoded.totals(count_pairs, width, [float])[0]
+    np.fill_diagonal(hessian, diagonal[:width])
+    return hessian, diagonal
+
+
+def _scaling(block: np.ndarray, diagonal: np.ndarray) -> Scaling:
+    """About the inverse Hessian: whole for the intercept and the common slots, else diagonal."""
+    width = len(block)
+    # The slight excess leaves an inverse even for tokens that never part and have no penalty.
+    inverse = np.linalg.inv(block + np.diag(1e-6 * diagonal[:width]))
 
     def scale(gradient):
         scaled = gradient / diagonal
-        scaled[coupled] = inverse @ gradient[coupled]
+        scaled[:width] = inverse @ gradient[:width]
         return scaled
 
     return scale
 
 
+def _ridge_hessian(encoded: EncodedRows, block: np.ndarray, penalty: float) -> Scaling:
+    """The exact product of a ridge regression's Hessian with a direction.
+
+    ``block`` already sums up the pairs of common slots in all rows. A pass adds the other pairs,
+    which only the rows with a rarer slot have.
+    """
+    width = len(block)
+
+    def with_rare_slots(arrays):
+        held, lengths, labels = arrays
+        kept = np.maximum.reduceat(held, np.cumsum(lengths) - lengths) >= width
+        return held[np.repeat(kept, lengths)], lengths[kept], labels[kept]
+
+    def sum_rare_pairs(batches, direction):
+        direction, product = direction.astype(float), np.zeros(len(direction))
+        for held, lengths, _ in batches:
+            held, starts = held.astype(np.intp), np.cumsum(lengths) - lengths
+            parts, is_rare = direction.take(held), held >= width
+            whole = np.repeat(np.add.reduceat(parts, starts), lengths)
+            rare = np.repeat(np.add.reduceat(parts * is_rare, starts), lengths)
+            np.add.at(product, held, np.where(is_rare, whole, rare))
+        return [product]
+
+    rare_rows = encoded.recoded(with_rare_slots)
+
+    def multiply(direction):
+        known = np.append(block @ direction[:width], penalty * direction[width:])
+        return known + rare_rows.totals(sum_rare_pairs, direction, [np.float32])[0]
+
+    return multiply
+
+
+def _minimise_quadratic(
+    objective: Callable, hessian: Scaling, point: np.ndarray, scale: Scaling
+) -> np.ndarray:
+    """Where a quadratic ``objective`` is lowest, by conjugate gradients.
+
+    Every step ends at the lowest point of its line, so no pass is spent on one that overshoots.
+    """
+    value, gradient = objective(point)
+    direction, promise, is_measured = 0.0, np.inf, True
+    for _ in range(MAX_STEPS):
+        scaled = scale(gradient)
+        last_promise, promise = promise, gradient @ scaled
+        if promise > TOLERANCE * value:
+            direction = promise / last_promise * direction - scaled
+            change = hessian(direction)
+            length, is_measured = promise / (direction @ change), False
+            point, gradient = point + length * direction, gradient + length * change
+        elif is_measured:
+            return point
+        else:
+            # Updates gather rounding errors, so only a gradient summed over all rows ends the fit.
+            gradient, promise, is_measured = objective(point)[1], np.inf, True
+    raise _not_converged()
+
+
 def _minimise(objective: Callable, point: np.ndarray, scale: Scaling) -> np.ndarray:
     """Where a convex ``objective``, which gives its value and gradient, is lowest."""
     value, gradient = objective(point)
     negligible, history, length = TOLERANCE * value, deque(maxlen=HISTORY), 1.0
     for _ in range(MAX_STEPS):
         direction = _direction(gradient, history, scale)
-        if -(gradient @ direction) <= negligible:
+        if -(gradient @ direction) <= negligible and gradient @ scale(gradient) <= negligible:
             return point + direction
         step = length * direction
         new_value, new_gradient = objective(point + step)
-        if not np.isfinite(new_value):
-            raise ValueError("Every label must be a finite number.")
         if new_value > value + 1e-4 * (gradient @ step):
             length /= 2
             continue
@@ -195,7 +274,11 @@ def _minimise(objective: Callable, point: np.ndarray, scale: Scaling) -> np.ndar
         if step @ change > 0:
             history.append((step.astype(np.float32), change.astype(np.float32), step @ change))
         point, value, gradient, length = point + step, new_value, new_gradient, 1.0
-    raise RuntimeError(f"The fit has not converged in {MAX_STEPS} steps. Raise the penalty.")
+    raise _not_converged()
+
+
+def _not_converged() -> RuntimeError:
+    return RuntimeError(f"The fit has not converged in {MAX_STEPS} steps. Raise the penalty.")
 
 
 def _direction(gradient: np.ndarray, history: deque, scale: Scaling) -> np.ndarray:
@@ -205,6 +288,10 @@ def _direction(gradient: np.ndarray, history: deque, scale: Scaling) -> np.ndarr
         parts.append(step @ direction / product)
         direction -= parts[-1] * change
     direction = scale(direction)
+    if history:
+        # Rare tokens that share rows each correct the same error, so that a full step overshoots.
+        _, change, product = history[-1]
+        direction *= product / (change @ scale(change))
     for step, change, product in history:
         direction += (parts.pop() - change @ direction / product) * step
     return direction

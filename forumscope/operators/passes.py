@@ -5,7 +5,9 @@ few numeric arrays once. In a pass, every task sums up its batches and Spark add
 piece by piece, so the driver receives one total however many tasks there are.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +21,34 @@ Arrays = Sequence[np.ndarray]
 PIECE_SIZE = 1 << 16
 PIECE_SCHEMA = "part bigint, start bigint, numbers binary"
 
+# A task is given between these many rows, if there are enough.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 4_000_000
+
 
 class EncodedRows:
-    """All ``rows``, as the flat arrays of the given ``kinds`` that ``encode`` makes of a batch."""
+    """All ``rows``, as the flat arrays of the given ``kinds`` that ``encode`` makes of a batch.
+
+    Every task of a pass handles a whole model, and the pass waits for the slowest. So the batches
+    are dealt out evenly to few tasks that fill the cores, however ``rows`` are stored.
+    """
 
     def __init__(
         self, rows: DataFrame, encode: Callable[[pa.RecordBatch], Arrays], kinds: Sequence[type]
     ):
-        names = [f"array{number}" for number in range(len(kinds))]
+        schema = ", ".join(f"array{number} binary" for number in range(len(kinds)))
+        pack = _packer(kinds)
+        packed = rows.mapInArrow(lambda batches: map(pack, map(encode, batches)), schema)
+        self._batches, self._kinds = checkpoint(packed.repartition(_pass_tasks(rows))), kinds
+
+    def recoded(self, recode: Callable[[Arrays], Arrays]) -> "EncodedRows":
+        """A stored copy, with each batch's arrays as ``recode`` returns them, in the same kinds."""
+        pack, unpacked, other = _packer(self._kinds), _unpacker(self._kinds), copy(self)
 
-        def pack(batches):
-            for batch in batches:
-                arrays = zip(encode(batch), kinds, strict=True)
-                yield pa.record_batch([[np.asarray(*pair).tobytes()] for pair in arrays], names)
+        def repack(batches):
+            return map(pack, map(recode, unpacked(batches)))
 
-        schema = ", ".join(f"{name} binary" for name in names)
-        self._batches, self._kinds = checkpoint(rows.mapInArrow(pack, schema)), kinds
+        other._batches = checkpoint(self._batches.mapInArrow(repack, self._batches.schema))
+        return other
 
     def totals(
         self,
@@ -46,13 +60,8 @@ class EncodedRows:
 
         They are added in double precision, and come back flat and in the given ``kinds``.
         """
-        shared, stored = self._batches.sparkSession.sparkContext.broadcast(model), self._kinds
-
-        def unpacked(batches):
-            for batch in batches:
-                for row in zip(*batch.columns, strict=True):
-                    pairs = zip(row, stored, strict=True)
-                    yield [np.frombuffer(value.as_py(), kind) for value, kind in pairs]
+        shared = self._batches.sparkSession.sparkContext.broadcast(model)
+        unpacked = _unpacker(self._kinds)
 
         def sum_task(batches):
             for part, sums in enumerate(summarise(unpacked(batches), shared.value)):
@@ -73,3 +82,27 @@ class EncodedRows:
             np.frombuffer(b"".join(row["numbers"] for row in added if row["part"] == part), kind)
             for part, kind in enumerate(kinds)
         ]
+
+
+def _packer(kinds: Sequence[type]) -> Callable[[Arrays], pa.RecordBatch]:
+    def pack(arrays):
+        columns = [[np.asarray(*pair).tobytes()] for pair in zip(arrays, kinds, strict=True)]
+        return pa.record_batch(columns, [f"array{number}" for number in range(len(kinds))])
+
+    return pack
+
+
+def _unpacker(kinds: Sequence[type]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Arrays]]:
+    def unpacked(batches):
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                pairs = zip(row, kinds, strict=True)
+                yield [np.frombuffer(value.as_py(), kind) for value, kind in pairs]
+
+    return unpacked
+
+
+def _pass_tasks(rows: DataFrame) -> int:
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / (cores * MAX_TASK_ROWS))
+    return max(1, min(waves * cores, count // MIN_TASK_ROWS))

@@ -51,12 +51,13 @@ def predict_score(
     # space, so the prefix keeps the hashes apart from words.
     token = F.concat(F.lit("tag "), F.pmod(F.xxhash64("tag"), F.lit(MAX_WEIGHTS)).cast("string"))
     tag_tokens = named_tags(tags).withColumn("tag", token)
-    described = with_tags(with_words(questions, stop_words, keep_empty=False), tag_tokens)
-    described = described.withColumn("words", F.concat("words", "tags"))
+    described = with_words(with_tags(questions, tag_tokens), stop_words, keep_empty=False)
+    tokens = F.concat("words", "tags").alias("words")
+    described = stage(described.select("id", "year", "score", tokens))
 
     log_score = F.signum("score") * F.least(F.log1p(F.abs("score")), F.lit(MAX_LOG_SCORE))
     training = scored(described.where(~is_recent)).withColumn("label", log_score)
-    judged = with_estimate(training, described.where(is_recent), "estimate")
+    judged = with_estimate(training, described.where(is_recent), "estimate", is_stored=True)
     predicted = F.signum("estimate") * F.expm1(F.least(F.abs("estimate"), F.lit(MAX_LOG_SCORE)))
     return judged.select("id", "score", predicted.alias("predicted"))
 

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
 
-from forumscope.operators import linear_models
+from forumscope.operators import linear_models, passes
+from forumscope.queries import learning
 from tests.support import physical_plan
 
 
@@ -53,3 +54,40 @@ def test_ridge_estimates_are_optimal_and_looked_up_by_slot(spark, monkeypatch):
     assert results == pytest.approx(design @ weights, abs=2e-6)
     assert "ArrowEvalPython" in plan
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize(("logistic", "steps"), [(False, 30), (True, 100)])
+def test_rare_tokens_that_share_rows_cost_few_passes(spark, monkeypatch, logistic, steps):
+    monkeypatch.setattr(linear_models, "MAX_STEPS", steps)
+    monkeypatch.setattr(linear_models, "COMMON_TOKENS", 1)
+    phrase = "transform(sequence(0, 20 + id % 30), place -> 'p' || id % 30 || '-' || place)"
+    label = "double(pmod(xxhash64(id), 20) < 6 + pmod(xxhash64(id % 30), 8))"
+    rows = spark.range(1500).selectExpr(f"{phrase} AS words", f"{label} AS label")
+    fit = linear_models.with_probability if logistic else linear_models.with_estimate
+    design, labels, results = design_of(fit(rows, rows, "result"))
+    weights = np.zeros(design.shape[1])
+    ridge = ridge_of(design, 10 if logistic else 30 / labels.std(ddof=1))
+    for _ in range(8):
+        expected = 1 / (1 + np.exp(-design @ weights)) if logistic else design @ weights
+        hessian = design.T * (expected * (1 - expected) if logistic else 1) @ design + ridge
+        weights -= np.linalg.solve(hessian, design.T @ (expected - labels) + ridge @ weights)
+    assert results == pytest.approx(expected, abs=2e-6)
+
+
+def test_scoring_does_not_gather_the_tags_again(spark, awkward_forum):
+    plan = physical_plan(learning.predict_score(spark, awkward_forum))
+    assert "Exchange" not in plan
+    assert "collect_set" not in plan
+
+
+@pytest.mark.parametrize(("pieces", "task_rows", "waves"), [(1, 50_000, 1), (9, 30_000, 2)])
+def test_passes_fill_the_cores_however_rows_are_split(spark, monkeypatch, pieces, task_rows, waves):
+    def count(batches, _):
+        return 1, sum(len(ids) for (ids,) in batches)
+
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", task_rows)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(cores * 40_000, numPartitions=pieces)
+    encoded = passes.EncodedRows(rows, lambda batch: [batch["id"]], [np.int64])
+    (tasks,), (seen,) = encoded.totals(count, None, (float, float))
+    assert (tasks, seen) == (waves * cores, cores * 40_000)
