@@ -49,8 +49,10 @@ class TopicModel:
         if is_small:
             table = smoothed.toArrow()
             matrix = to_matrix(table["counts"])
-            self._words = pd.Index(table["word"].to_pandas())
-            self._weights = matrix / matrix.sum(axis=0)
+            # With the common words side by side, most lookups stay within a core's cache.
+            order = np.argsort(-matrix.sum(axis=1))
+            self._words = pd.Index(table["word"].take(order).to_pandas())
+            self._weights = matrix[order] / matrix.sum(axis=0)
             self.fit: float = pc.sum(table["fit"]).as_py()
         else:
             stored = stage(smoothed)
@@ -133,8 +135,7 @@ class TopicModel:
         """Let ``report`` sum up every batch from its texts' lengths, known words and weights."""
         shared = None
         if self._table is None:
-            lookup = self._words, np.asfortranarray(self._weights)
-            shared = self._spark.sparkContext.broadcast(lookup)
+            shared = self._spark.sparkContext.broadcast((self._words, self._weights))
         else:
             others = texts.drop("words").columns
             uses = texts.select(*others, F.explode("words").alias("word"))
