load_exports_by_header: read only the start of a file for its header

Symptom: Loading CSV exports by header read every file twice.
Evidence: On 1.2 million questions and their tags, four text scans read and sorted 4.7 million lines just to keep each file's first; parsing each header took a further job.
Fix: Open each file through Spark's codecs, stop at its first non-blank line and parse that line without a job. Writing the stand-in files, four passes over the input, is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 797 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 4.85 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 403 -> 0 MB; at 6 GB of input CPU 2385 -> 1894 s, shuffle 0.00 -> 0.00 GB, spill 2.40 -> 0.00 GB, read 41.98 -> 29.34 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 906 -> 0 MB; with hot keys, at 1 GB of input CPU 718 -> 487 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 4.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 470 -> 0 MB.

@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumscope.sources.files import escape_glob
+from forumscope.sources.files import escape_glob, first_lines, text_files
 
 # In a quoted field only \" is an escape. Spark would also halve doubled backslashes, which titles
 # hold in paths and patterns, so that role goes to a noncharacter that no text contains.
@@ -69,7 +68,9 @@ class CsvExport:
     ) -> list[str]:
         """A name for each field of a header, up to the last one that has any."""
         places = [f"unknown_{place}" for place in range(len(header))]
-        fields = spark.range(1).select(F.from_csv(F.lit(header), _text_schema(places), options))
+        # Spark evaluates an inline table without starting a job.
+        one_row = spark.sql("VALUES (0)")
+        fields = one_row.select(F.from_csv(F.lit(header), _text_schema(places), options))
         found = [(field or "").strip().lower() for field in fields.first()[0]]
         for wanted, name in self.columns.items():
             if wanted.lower() not in found:
@@ -118,16 +119,10 @@ def _parse(lines: DataFrame, header: str, names: list[str], options: Mapping) ->
 
 def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
     """The different first lines of the files at ``path``, each with the files that have it."""
-    beginnings = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    place = F.monotonically_increasing_id().alias("place")
-    layouts = (
-        beginnings.select("_metadata.file_path", "value", place)
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("file_path")))
-        .take(MAX_LAYOUTS + 1)
-    )
-    if len(layouts) > MAX_LAYOUTS:
-        raise ValueError(f"The files at {path} have more than {MAX_LAYOUTS} different headers.")
-    return [(header, [unquote(file) for file in files]) for header, files in sorted(layouts)]
+    files, layouts = text_files(spark, path), {}
+    for file, header in zip(files, first_lines(spark, files), strict=True):
+        if header is not None:
+            layouts.setdefault(header, []).append(file)
+        if len(layouts) > MAX_LAYOUTS:
+            raise ValueError(f"The files at {path} have more than {MAX_LAYOUTS} different headers.")
+    return sorted(layouts.items())

@@ -3,12 +3,20 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 # Parquet cannot be split below a row group, which is about this large by default.
 ROW_GROUP_BYTES = 128 << 20
 
+# Opening a file in a remote store is mostly waiting, so this many are opened at a time.
+OPEN_FILES = 16
+
 
 def escape_glob(path: str) -> str:
     """The pattern that matches exactly ``path``."""
@@ -67,3 +75,42 @@ def needs_spreading(rows: DataFrame, folder: Folder, name: str) -> bool:
     """Whether ``rows``, stored as ``name``, are too few to give every core a row group."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return len(rows.inputFiles()) < cores and folder.size(name) < cores * ROW_GROUP_BYTES // 2
+
+
+def text_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark's text reader takes from a file, folder or pattern, sorted."""
+    lines = spark.read.text(path)
+    if lines.columns == ["value"]:
+        files = lines.inputFiles()
+    else:
+        # A scan passes over loose files beside partition folders, but inputFiles names them too.
+        listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path")
+        files = [row.file_path for row in listing.collect()]
+    return [unquote(file) for file in sorted(files)]
+
+
+def first_lines(spark: SparkSession, files: Sequence[str]) -> Iterator[str | None]:
+    """Each text file's first line that holds more than spaces, or None if it has no such line.
+
+    A scan cannot stop early in every file, so the files are opened directly, through Spark's
+    codecs, and only their beginnings are read.
+    """
+    jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+    io, hadoop_path = jvm.java.io, jvm.org.apache.hadoop.fs.Path
+
+    def first_line(file: str) -> str | None:
+        try:
+            with closing(codecs.createInputStream(settings, hadoop_path(file))) as stream:
+                reader = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
+                line = (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
+                while line is not None and not line.strip(" "):
+                    line = reader.readLine()
+                return line
+        except Py4JJavaError:
+            # Spark's reader names a damaged or vanished file, or skips it if the session says so.
+            row = spark.read.text(escape_glob(file)).where("trim(value) != ''").first()
+            return row.value if row else None
+
+    with ThreadPoolExecutor(OPEN_FILES) as pool:
+        yield from pool.map(first_line, files)

@@ -1,5 +1,7 @@
 """Reading CSV exports, and storing tables and intermediate results."""
 
+import bz2
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forumscope.sources.csv_exports import TAGS_CSV
+from forumscope.sources.csv_exports import MAX_LAYOUTS, TAGS_CSV
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.sources.workspace import SHARED_FOLDER_SETTING, shared_folder, stage
 from tests.forums import write_forum
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def test_csv_fields_are_taken_literally(spark, tmp_path):
@@ -41,6 +43,67 @@ def test_other_csv_layouts_are_read_by_their_header(spark, tmp_path):
     assert rows_of(records.drop("file_path", "raw_line")) == [("1", 'Is "vim"\nfast')]
 
 
+def tags_by_header(spark, path):
+    return rows_of(TAGS_CSV.read_by_header(spark, str(path)).select("id", "tag"))
+
+
+def test_headers_are_found_without_reading_the_records(spark, tmp_path):
+    # A made-up export whose end is cut off, so that reading all of it fails.
+    text = "Tag,Id\n" + "".join(f"java,{id_}\n" for id_ in range(200_000))
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode())[:-100])
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    records = TAGS_CSV.read_by_header(spark, str(tmp_path))
+    assert set(tracker.getJobIdsForGroup()) <= earlier_jobs
+    assert records.select("id", "tag").first() == ("0", "java")
+
+
+def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
+    # Made-up files with odd beginnings, missing fields and repeated records.
+    files = {
+        "empty.csv": b"",
+        "empty.csv.gz": b"",
+        "blank.csv": b"\n  \r\n",
+        "header only.csv": b"Id,Tag",
+        "_hidden.csv": b"No,Columns\n",
+        "marked.csv": "\n \nTag,Id,Größe\né,1\né,1\n".encode("utf-8-sig"),
+        "100%20+.csv": b"\rId,Tag\r2,\r,c\r",
+        "latin.csv": "Note,Id,Tag\r\nGröße,3,sql\r\n".encode("latin-1"),
+        "packed.csv.gz": gzip.compress(b"TAG,ID\nvim,4\n"),
+        "packed.csv.bz2": bz2.compress(b"tag,id\nphp,5\n"),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    expected = [(None, "c"), ("1", "é"), ("1", "é"), ("2", None), ("3", "sql")]
+    assert tags_by_header(spark, tmp_path) == [*expected, ("4", "vim"), ("5", "php")]
+    assert tags_by_header(spark, tmp_path / "*.csv") == expected
+    assert tags_by_header(spark, tmp_path / "blank.csv") == []
+
+
+def test_loose_files_beside_partition_folders_are_not_exports(spark, tmp_path):
+    (tmp_path / "year=2015").mkdir()
+    (tmp_path / "year=2015" / "a b.csv").write_text("Id,Tag\n1,java\n")
+    (tmp_path / "notes.txt").write_text("One folder a year\n")
+    assert tags_by_header(spark, tmp_path) == [("1", "java")]
+
+
+def test_a_damaged_export_is_named_unless_the_session_skips_it(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Id,Tag\n1,java\n")
+    # Made up, and not compressed despite its name.
+    (tmp_path / "b.csv.gz").write_text("Id,Tag\n2,sql\n")
+    with pytest.raises(Exception, match=r"FAILED_READ_FILE.*b\.csv\.gz"):
+        tags_by_header(spark, tmp_path)
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}):
+        assert tags_by_header(spark, tmp_path) == [("1", "java")]
+
+
+def test_too_many_different_headers_are_refused(spark, tmp_path):
+    for number in range(MAX_LAYOUTS + 1):
+        (tmp_path / f"{number}.csv").write_text(f"Id,Tag,Extra{number}\n")
+    with pytest.raises(ValueError, match="different headers"):
+        TAGS_CSV.read_by_header(spark, str(tmp_path))
+
+
 def test_folder_names_may_hold_spaces_and_brackets(spark, tmp_path):
     folder = write_forum(tmp_path / "forum [old]", {"question_tags": [(1, "java")]})
     tags = Forum(spark, folder).tags
