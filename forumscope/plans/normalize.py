tag_keywords: shuffle less to join titles with their tags

Symptom: Finding each tag's keywords shuffled 315 MB for 51 MB of input.
Evidence: The join by id took 192 MB of that: 91 MB of word arrays, and the tag rows twice, 50 MB to drop repeats and 51 MB to meet the titles.
Fix: Drop repeated tags within the join's own shuffle and sort, and send a title's words as one text. Ids with very many tag rows are found first and keep the join that several tasks can share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 698 -> 644 s, shuffle 2.76 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.69 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 386 -> 436 MB; at 6 GB of input CPU 2681 -> 2567 s, shuffle 16.88 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 4.14 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 485 -> 674 s, shuffle 2.34 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.16 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -1,6 +1,6 @@
 """Typing raw questions, and the views of questions and tags that most analyses start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumscope.functions.fields import asker, parse_score, parse_timestamp, rejection_reason
@@ -75,11 +75,23 @@ def named_tags(tags: DataFrame) -> DataFrame:
     return tags.where(F.col("tag").isNotNull()).select("id", "tag")
 
 
-def distinct_tags(tags: DataFrame) -> DataFrame:
-    """Each non-null tag once for every id that it is on."""
-    return named_tags(tags).distinct()
+def distinct_tags(tags: DataFrame, few_per_id: bool = False) -> DataFrame:
+    """Each non-null tag once for every id that it is on.
+
+    ``few_per_id`` promises that no id has too many rows for one task. Repeats are then dropped
+    within the shuffle and sort that a join on the id needs anyway.
+    """
+    named = named_tags(tags)
+    if not few_per_id:
+        return named.distinct()
+    previous = F.lag("tag").over(Window.partitionBy("id").orderBy("tag"))
+    marked = named.withColumn("is_repeat", previous.eqNullSafe(F.col("tag")))
+    return marked.where(~F.col("is_repeat")).drop("is_repeat")
 
 
-def per_tag(questions: DataFrame, tags: DataFrame) -> DataFrame:
-    """Each question once for each of its different tags, with the ``tag``."""
-    return questions.join(distinct_tags(tags), "id")
+def per_tag(questions: DataFrame, tags: DataFrame, few_per_id: bool = False) -> DataFrame:
+    """Each question once for each of its different tags, with the ``tag``.
+
+    With ``few_per_id``, as in :func:`distinct_tags`, the tags are shuffled once instead of twice.
+    """
+    return questions.join(distinct_tags(tags, few_per_id), "id")

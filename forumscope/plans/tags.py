@@ -96,7 +96,14 @@ def tag_keywords(
     """
     n = F.col("n")
     titles = with_words(questions, stop_words, keep_empty=False).select("id", "words")
-    counts = checkpoint(tag_word_counts(per_tag(titles, tags)).where(n >= min_count))
+    ordinary, crowded = split_crowded(tags, "id", GROUP_ROWS.of(tags))
+    tagged = _tagged_titles(titles, ordinary, few_per_id=True)
+    if crowded is not None:
+        # Ids with very many tag rows get a join of their own, which several tasks can share.
+        chosen = questions.join(lookup_side(crowded.select("id").distinct()), "id", "left_semi")
+        chosen = with_words(chosen, stop_words, keep_empty=False)
+        tagged = tagged.union(_tagged_titles(chosen, crowded, few_per_id=False))
+    counts = checkpoint(tag_word_counts(tagged).where(n >= min_count))
     tag_totals = counts.where(F.isnull("word")).select("tag", n.alias("with_tag"))
     word_totals = (
         titles.select(F.explode(F.array_distinct("words")).alias("word"))
@@ -111,3 +118,13 @@ def tag_keywords(
         .select("tag", "word", "n", jaccard.alias("jaccard"))
     )
     return top_k_per_group(pairs, "tag", [F.desc("jaccard"), "word"], k)
+
+
+def _tagged_titles(titles: DataFrame, tags: DataFrame, few_per_id: bool) -> DataFrame:
+    """``(tag, words)``: each title's non-empty words, once for each of its different tags.
+
+    No word holds a space, so the words cross the shuffle as one text, at half the size of an array.
+    """
+    texts = titles.select("id", F.array_join("words", " ").alias("text"))
+    words = F.array_remove(F.split("text", " "), "")
+    return per_tag(texts, tags, few_per_id).select("tag", words.alias("words"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forumscope.plans import activity, profile, trends
 from forumscope.plans.normalize import per_tag
+from forumscope.plans.tags import tag_keywords
 from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
 from tests.support import physical_plan, settings
@@ -76,6 +77,43 @@ def test_the_tags_of_a_hot_id_are_joined_by_several_tasks(spark):
     assert "skew=true" in physical_plan(counted)
 
 
+def keyword_counting_plan(spark, monkeypatch, tag_rows):
+    """The plan that has counted the pairs of tag and word, over 60,000 like titles."""
+    plans = []
+
+    def inspect(counts):
+        counts.collect()
+        plans.append(physical_plan(counts).partition("== Initial Plan ==")[0])
+        return counts
+
+    monkeypatch.setattr("forumscope.plans.tags.checkpoint", inspect)
+    questions = spark.range(60_000).withColumn("title", F.lit("Sort the list"))
+    tag_keywords(questions, tag_rows, spark.sql("SELECT 'the' AS word"))
+    return plans[0]
+
+
+def test_keywords_shuffle_tags_once_and_titles_as_text(spark, monkeypatch):
+    tags = spark.range(3000).selectExpr("id div 3 AS id", "string(id % 7) AS tag")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = keyword_counting_plan(spark, monkeypatch, tags)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert shuffles == ["tag, word", "id", "id"]
+    assert "split(text" in plan.partition("SortMergeJoin")[0]
+
+
+def test_keywords_share_a_hot_id_among_tasks(spark, monkeypatch):
+    tags = spark.range(60_000).selectExpr("if(id % 3 > 0, id, 0) AS id", "md5(string(id)) AS tag")
+    at_small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with settings(spark, at_small_scale):
+        assert "skew=true" in keyword_counting_plan(spark, monkeypatch, tags)
+
+
 @pytest.mark.parametrize("count", [1000, 3000])
 def test_the_audit_groups_rows_only_in_tasks_of_bounded_size(spark, count):
     questions = spark.range(count).selectExpr(
