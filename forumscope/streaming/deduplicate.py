@@ -1,6 +1,7 @@
 """Dropping redelivered rows from a stream."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
@@ -8,12 +9,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each different row once, however far apart its copies arrive.
 
     Spark's streaming deduplication shuffles every copy of a row to one task. Each task therefore
-    first drops the copies within its own Arrow batches.
+    first drops the copies within its own Arrow batches. The other rows must all reach the state,
+    but compress better on the way if equal and equally long texts stand together.
     """
+    texts = [name for name, kind in stream.dtypes if kind == "string"]
+    others = [name for name in stream.columns if name not in texts]
+
+    def alike_together(rows: pa.Table) -> pa.Table:
+        keys = {f"length of {name}": pc.binary_length(rows[name]) for name in texts}
+        keys |= {name: rows[name] for name in texts + others}
+        return rows.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
     def thin_out(batches):
         for batch in batches:
             copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from copies.aggregate([]).cast(batch.schema).to_batches()
+            yield from alike_together(copies.aggregate([]).cast(batch.schema)).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

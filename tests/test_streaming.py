@@ -13,6 +13,7 @@ from forumscope.queries.catalog import all_queries
 from forumscope.sources.forum import Forum
 from forumscope.sources.snapshots import SnapshotTable
 from forumscope.streaming import counts, leaders
+from forumscope.streaming.deduplicate import first_arrivals
 from forumscope.streaming.leaders import start_top_questions, start_top_tags
 from forumscope.streaming.sinks import STATE_STORE_SETTING, LiveTable
 from tests.forums import add_file, awkward_tables, feed_row, write_forum
@@ -122,6 +123,25 @@ def test_a_tag_climbs_onto_the_list_with_its_earlier_uses(spark, tmp_path):
     assert rows_of(target.read()) == [(1, "b", 3)]
 
 
+def test_alike_rows_enter_the_shuffle_together(spark, monkeypatch):
+    rows = [(2, "sql"), (2, "java"), (1, "android"), (1, "sql"), (1, "php"), (2, "sql")]
+    tags = spark.createDataFrame(rows, "id bigint, tag string").coalesce(1)
+    monkeypatch.setattr(type(tags), "dropDuplicates", lambda unshuffled: unshuffled)
+    expected = [(1, "php"), (1, "sql"), (2, "sql"), (2, "java"), (1, "android")]
+    assert first_arrivals(tags).collect() == expected
+
+
+@pytest.mark.parametrize("large_types", [False, True])
+def test_rows_with_nulls_and_odd_texts_arrive_once(spark, large_types):
+    rows = [(None, None), (None, "a"), (1, None), (1, ""), (1, "a"), (1, "a "), (1, "é")]
+    tags = spark.createDataFrame(rows * 3, "id bigint, tag string").coalesce(2)
+    with settings(spark, {"spark.sql.execution.arrow.useLargeVarTypes": large_types}):
+        assert rows_of(first_arrivals(tags)) == rows
+        assert rows_of(first_arrivals(tags.where("tag IS NULL"))) == [(None, None), (1, None)]
+        assert rows_of(first_arrivals(tags.select("id"))) == [(None,), (1,)]
+        assert rows_of(first_arrivals(tags.where("id = 2"))) == []
+
+
 def test_a_stream_without_its_progress_refuses_to_count_again(spark, awkward_forum, tmp_path):
     query = all_queries()["stream_hour_activity"]
     query.run(spark, awkward_forum, str(tmp_path / "first"))
